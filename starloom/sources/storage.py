@@ -4,7 +4,10 @@ Each build writes a new version folder ``<root>/<table>/v-<stamp>-<id>`` and
 only then points the catalog table at it, so a reader sees either the previous
 version or the new one. A stopped build leaves at most an unreferenced folder;
 rerunning it writes a fresh version. Older version folders are left in place
-for readers that are still scanning them; retention is the operator's choice.
+for readers that may still be scanning them; retention is the operator's
+choice. Several tables built together are all written before any of them is
+published, which keeps the window in which their versions differ to the few
+catalog updates at the end.
 """
 
 from __future__ import annotations
@@ -24,22 +27,24 @@ def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
 
 
+def qualified(table: str, database: str | None = None) -> str:
+    return f"{database}.{table}" if database else table
+
+
 def new_version_path(root: str, table: str) -> str:
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"{root.rstrip('/')}/{table}/v-{stamp}-{uuid.uuid4().hex[:8]}"
 
 
-def replace_table(df: DataFrame, table: str, root: str | None = None,
-                  database: str | None = None) -> DataFrame:
-    """Write ``df`` as a new version of ``table`` and swap the catalog entry to it.
-
-    Returns the stored table as a DataFrame.
-    """
-    spark = df.sparkSession
-    root = root or warehouse_root(spark)
-    name = f"{database}.{table}" if database else table
-    path = new_version_path(root, table)
+def write_version(df: DataFrame, table: str, root: str | None = None) -> str:
+    """Write ``df`` to a new version folder of ``table`` and return its path."""
+    path = new_version_path(root or warehouse_root(df.sparkSession), table)
     df.write.mode("errorifexists").parquet(path)
+    return path
+
+
+def publish_version(spark: SparkSession, name: str, path: str) -> DataFrame:
+    """Point catalog table ``name`` at the version folder ``path``; returns the table."""
     stored_schema = spark.read.parquet(path).schema
     if spark.catalog.tableExists(name) and spark.table(name).schema == stored_schema:
         spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
@@ -51,10 +56,16 @@ def replace_table(df: DataFrame, table: str, root: str | None = None,
     return spark.table(name)
 
 
+def replace_table(df: DataFrame, table: str, root: str | None = None,
+                  database: str | None = None) -> DataFrame:
+    """Write ``df`` as a new version of ``table`` and swap the catalog entry to it."""
+    path = write_version(df, table, root)
+    return publish_version(df.sparkSession, qualified(table, database), path)
+
+
 def table_location(spark: SparkSession, table: str) -> str:
     """Folder the catalog entry of ``table`` currently points at."""
-    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").collect()
-    for row in rows:
+    for row in spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(table)}").collect():
         if row.col_name == "Location":
             return row.data_type
     raise LookupError(f"no location recorded for {table}")
