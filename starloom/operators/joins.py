@@ -87,22 +87,42 @@ def measure_size(df: DataFrame) -> MeasuredSize:
     return MeasuredSize(rows=int(row["rows"]), bytes=int(row["rows"]) * fixed + int(row["bytes"]))
 
 
-def fits_broadcast(df: DataFrame, budget: int | None = None) -> bool:
-    """True when ``df`` is measured to fit the broadcast budget."""
-    return measure_size(df).bytes <= (budget if budget is not None else broadcast_budget(df))
+def fixed_row_bytes(df: DataFrame) -> int:
+    """Smallest in-memory size of one row of ``df``: its fixed-width columns plus overhead."""
+    return _ROW_OVERHEAD + sum(_width(f.dataType) or 0 for f in df.schema.fields)
+
+
+def fits_broadcast(df: DataFrame, budget: int | None = None,
+                   rows_floor: DataFrame | None = None) -> bool:
+    """True when ``df`` is measured to fit the broadcast budget.
+
+    A row-count probe runs first: a lookup with more rows than the budget
+    could hold even at its smallest row size is rejected without being
+    measured. The probe stops counting after that many rows. ``rows_floor``
+    is an optional cheaper DataFrame that provably has no more rows than
+    ``df`` (for example the scan that ``df`` left-joins onto), probed instead.
+    """
+    budget = budget if budget is not None else broadcast_budget(df)
+    max_rows = budget // fixed_row_bytes(df)
+    probe = rows_floor if rows_floor is not None else df
+    if probe.limit(max_rows + 1).count() > max_rows:
+        return False
+    return measure_size(df).bytes <= budget
 
 
 def lookup_join(base: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left",
-                *, budget: int | None = None, task_rows: int | None = None) -> DataFrame:
+                *, budget: int | None = None, task_rows: int | None = None,
+                rows_floor: DataFrame | None = None) -> DataFrame:
     """Join ``base`` to ``lookup`` on equal ``on`` columns (present on both sides).
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. NULL keys
     never match, so with ``left`` they keep the row with NULL lookup columns;
-    a key present n times in ``lookup`` yields n rows.
+    a key present n times in ``lookup`` yields n rows. ``rows_floor`` is
+    passed to :func:`fits_broadcast`.
     """
     on = list(on)
     budget = budget if budget is not None else broadcast_budget(base)
-    if measure_size(lookup).bytes <= budget:
+    if fits_broadcast(lookup, budget, rows_floor):
         return base.join(F.broadcast(lookup), on, how)
     return salted_join(base, lookup, on, how, budget=budget, task_rows=task_rows)
 
@@ -145,6 +165,17 @@ def salted_join(base: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return salted_base.join(copied_lookup, [*on, _SALT], how).drop(_SALT)
 
 
+def adaptive_join(base: DataFrame, other: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+    """Equi-join that leaves the strategy to the optimizer and adaptive execution.
+
+    For inputs sized like metadata (catalog rowsets, per-model summaries),
+    where measuring a side first would cost more than the join: the plan
+    broadcasts a side whose file statistics are small, and adaptive execution
+    re-plans from the actual shuffle sizes otherwise.
+    """
+    return base.join(other, list(on), how)
+
+
 def keep_matching(base: DataFrame, keys: DataFrame, on: Sequence[str], **kwargs) -> DataFrame:
     """Rows of ``base`` whose ``on`` values occur in ``keys`` (a semi join); never multiplies rows."""
     return lookup_join(base, keys.select(*on), on, "left_semi", **kwargs)

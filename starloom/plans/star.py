@@ -156,7 +156,10 @@ def build_fct_orders(order_lines: DataFrame, orders: DataFrame, dim_customer: Da
     SalesAmount is UnitPrice x Quantity, exact, NULL if either is NULL.
     """
     lines = order_lines.select("OrderID", "StockItemID", "Quantity", "UnitPrice")
-    joined = lookup_join(lines, order_keys(orders, dim_customer), ["OrderID"])
+    # A left join never loses rows, so the orders scan bounds the keyed orders from
+    # below: when the scan alone is too large to broadcast, the join is not run to find out.
+    joined = lookup_join(lines, order_keys(orders, dim_customer), ["OrderID"],
+                         rows_floor=orders.select("OrderID"))
     joined = lookup_join(joined, dim_product.select("StockItemID", "ProductKey"), ["StockItemID"])
     return fact_columns(joined)
 

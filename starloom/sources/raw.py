@@ -69,6 +69,8 @@ def _usable(found: T.DataType, wanted: str) -> bool:
         return isinstance(found, _INTEGRAL)
     if wanted == "string":
         return isinstance(found, T.StringType)
+    if wanted == "boolean":
+        return isinstance(found, T.BooleanType)
     if wanted == "date":
         return isinstance(found, (T.DateType, T.TimestampType, T.TimestampNTZType))
     if wanted.startswith("decimal"):
