@@ -117,14 +117,21 @@ def lookup_join(base: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 
     ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. NULL keys
     never match, so with ``left`` they keep the row with NULL lookup columns;
-    a key present n times in ``lookup`` yields n rows. ``rows_floor`` is
-    passed to :func:`fits_broadcast`.
+    a key present n times in ``lookup`` yields n rows. Semi and anti joins keep
+    ``base``'s columns in order. ``rows_floor`` is passed to :func:`fits_broadcast`.
     """
     on = list(on)
     budget = budget if budget is not None else broadcast_budget(base)
     if fits_broadcast(lookup, budget, rows_floor):
-        return base.join(F.broadcast(lookup), on, how)
-    return salted_join(base, lookup, on, how, budget=budget, task_rows=task_rows)
+        joined = base.join(F.broadcast(lookup), on, how)
+    else:
+        joined = salted_join(base, lookup, on, how, budget=budget, task_rows=task_rows)
+    return _keep_base_order(joined, base, how)
+
+
+def _keep_base_order(joined: DataFrame, base: DataFrame, how: str) -> DataFrame:
+    """Semi and anti joins return exactly the base table's columns, in its order."""
+    return joined.select(*base.columns) if how in ("left_semi", "left_anti") else joined
 
 
 def salted_join(base: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left",
@@ -173,7 +180,7 @@ def adaptive_join(base: DataFrame, other: DataFrame, on: Sequence[str], how: str
     broadcasts a side whose file statistics are small, and adaptive execution
     re-plans from the actual shuffle sizes otherwise.
     """
-    return base.join(other, list(on), how)
+    return _keep_base_order(base.join(other, list(on), how), base, how)
 
 
 def keep_matching(base: DataFrame, keys: DataFrame, on: Sequence[str], **kwargs) -> DataFrame:

@@ -1,0 +1,105 @@
+"""Straightforward Python versions of the naming conventions, used to check the Spark jobs."""
+
+from __future__ import annotations
+
+import unicodedata
+from collections import Counter
+
+import duckdb
+
+
+def _lower(ch: str) -> bool:
+    return unicodedata.category(ch) == "Ll"
+
+
+def _upper(ch: str) -> bool:
+    return unicodedata.category(ch) == "Lu"
+
+
+def humanize(s: str) -> str:
+    out = []
+    for i, ch in enumerate(s):
+        out.append(ch)
+        if i >= 1 and i + 1 < len(s):
+            lower_then_upper = _lower(s[i]) and _upper(s[i + 1])
+            run_end = i + 2 < len(s) and _upper(s[i]) and _upper(s[i + 1]) and _lower(s[i + 2])
+            if lower_then_upper or run_end:
+                out.append(" ")
+    text = "".join(out)
+    return text[:1].upper() + text[1:]
+
+
+def table_display(name: str) -> str:
+    return humanize(name.replace("fct_", "").replace("dim_", ""))
+
+
+def load_catalog(source_dir: str):
+    con = duckdb.connect()
+    tables = con.execute(f"SELECT * FROM '{source_dir}/catalog_tables.parquet'").fetchall()
+    columns = con.execute(f"SELECT * FROM '{source_dir}/catalog_columns.parquet'").fetchall()
+    t_cols = ["ModelName", "ID", "Name", "Description", "CalculationGroupID", "IsHidden", "Ordinal"]
+    c_cols = ["ModelName", "ID", "TableID", "ExplicitName", "Ordinal", "ExplicitDataType",
+              "Description", "DisplayFolder", "IsHidden"]
+    return [dict(zip(t_cols, r)) for r in tables], [dict(zip(c_cols, r)) for r in columns]
+
+
+def derive(tables: list[dict], columns: list[dict]):
+    """Relationships, measures and flags, model by model, in visiting order."""
+    edges, measures = [], []
+    by_model: dict[str, list[dict]] = {}
+    for t in tables:
+        by_model.setdefault(t["ModelName"], []).append(t)
+    cols_of: dict[tuple, list[dict]] = {}
+    for c in columns:
+        cols_of.setdefault((c["ModelName"], c["TableID"]), []).append(c)
+    for model, model_tables in by_model.items():
+        ordered = sorted(model_tables, key=lambda t: (t["Ordinal"], t["ID"]))
+        for t in ordered:
+            if not t["Name"].startswith("fct"):
+                continue
+            t_cols = sorted(cols_of.get((model, t["ID"]), []), key=lambda c: (c["Ordinal"], c["ID"]))
+            related = set()
+            for c in t_cols:
+                name = humanize(c["ExplicitName"])
+                if not name.endswith(" Key"):
+                    continue
+                target = next((d for d in ordered if name.endswith(table_display(d["Name"]) + " Key")), None)
+                if target is None:
+                    continue
+                d_cols = sorted(cols_of.get((model, target["ID"]), []), key=lambda c: (c["Ordinal"], c["ID"]))
+                to_col = next((d for d in d_cols if name.endswith(humanize(d["ExplicitName"]))), None)
+                if to_col is None:
+                    continue
+                active = not any(e[0] == model and e[1] == t["ID"] and e[3] == target["ID"] for e in edges)
+                edges.append((model, t["ID"], c["ID"], target["ID"], to_col["ID"], active,
+                              table_display(t["Name"]), name, table_display(target["Name"]),
+                              humanize(to_col["ExplicitName"])))
+                related.add(c["ID"])
+            for c in t_cols:
+                if c["IsHidden"] is False and c["ID"] not in related:
+                    money = c["ExplicitDataType"] in (8, 10)
+                    name = humanize(c["ExplicitName"])
+                    measures.append((model, table_display(t["Name"]), ("£ " if money else "# ") + name,
+                                     f"SUM('{table_display(t['Name'])}'[{name}])",
+                                     "$ #,##0" if money else "#,##0", "Total " + name, c["ID"]))
+    return edges, measures
+
+
+def flags(tables: list[dict], columns: list[dict], edges, measures):
+    ends = {(e[0], e[2]) for e in edges} | {(e[0], e[4]) for e in edges}
+    targets = {(e[0], e[4]) for e in edges}
+    summed = {(m[0], m[6]) for m in measures}
+    names = {(t["ModelName"], t["ID"]): table_display(t["Name"]) for t in tables}
+    date_tables = {(c["ModelName"], c["TableID"]) for c in columns
+                   if names.get((c["ModelName"], c["TableID"])) == "Date" and humanize(c["ExplicitName"]) == "Date"}
+    out = []
+    for c in columns:
+        key = (c["ModelName"], c["ID"])
+        hidden = True if (c["IsHidden"] is True or key in ends or key in summed) else c["IsHidden"]
+        if (c["ModelName"], c["TableID"]) in date_tables:
+            is_key = humanize(c["ExplicitName"]) == "Date"
+        else:
+            is_key = key in targets
+        out.append((c["ModelName"], c["ID"], names.get((c["ModelName"], c["TableID"])),
+                    humanize(c["ExplicitName"]), hidden, is_key))
+    return Counter(out)
