@@ -96,16 +96,14 @@ def fits_broadcast(df: DataFrame, budget: int | None = None,
                    rows_floor: DataFrame | None = None) -> bool:
     """True when ``df`` is measured to fit the broadcast budget.
 
-    A row-count probe runs first: a lookup with more rows than the budget
-    could hold even at its smallest row size is rejected without being
-    measured. The probe stops counting after that many rows. ``rows_floor``
-    is an optional cheaper DataFrame that provably has no more rows than
-    ``df`` (for example the scan that ``df`` left-joins onto), probed instead.
+    ``rows_floor`` is an optional cheaper DataFrame that provably has no more
+    rows than ``df`` (for example the scan that ``df`` left-joins onto). It is
+    counted first, and when it alone has more rows than the budget could hold
+    at ``df``'s smallest row size, ``df`` is rejected without being computed.
+    Both counts aggregate partially on every task; nothing funnels into one.
     """
     budget = budget if budget is not None else broadcast_budget(df)
-    max_rows = budget // fixed_row_bytes(df)
-    probe = rows_floor if rows_floor is not None else df
-    if probe.limit(max_rows + 1).count() > max_rows:
+    if rows_floor is not None and rows_floor.count() > budget // fixed_row_bytes(df):
         return False
     return measure_size(df).bytes <= budget
 
@@ -125,7 +123,7 @@ def lookup_join(base: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     if fits_broadcast(lookup, budget, rows_floor):
         joined = base.join(F.broadcast(lookup), on, how)
     else:
-        joined = salted_join(base, lookup, on, how, budget=budget, task_rows=task_rows)
+        joined = salted_join(base, lookup, on, how, task_rows=task_rows)
     return _keep_base_order(joined, base, how)
 
 
@@ -135,19 +133,20 @@ def _keep_base_order(joined: DataFrame, base: DataFrame, how: str) -> DataFrame:
 
 
 def salted_join(base: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left",
-                *, budget: int | None = None, task_rows: int | None = None) -> DataFrame:
+                *, task_rows: int | None = None) -> DataFrame:
     """Sort-merge join that splits keys holding more than ``task_rows`` rows of ``base``.
 
     The hot keys are found exactly by a partially aggregated count of ``base``'s
     keys. There are at most ``rows(base) / task_rows`` of them, and they are
-    measured before being broadcast. A hot key gets ``ceil(rows / task_rows)``
-    salts. A row's salt is a hash of the row and its input partition, so the
-    same input always gets the same salt when a task is retried, and copies of
-    one row that arrive in different partitions still spread out.
+    measured against the session's broadcast budget before being broadcast.
+    A hot key gets ``ceil(rows / task_rows)`` salts. A row's salt is a hash of
+    the row and its input partition, so the same input always gets the same
+    salt when a task is retried, and copies of one row that arrive in
+    different partitions still spread out.
     """
     on = list(on)
     task_rows = task_rows or rows_per_task(base)
-    budget = budget if budget is not None else broadcast_budget(base)
+    budget = broadcast_budget(base)
     hot = (base.groupBy(*on).count()
            .where(F.col("count") > task_rows)
            .select(*[F.col(k).alias(_HOT_PREFIX + k) for k in on],
