@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from starloom.sources.storage import qualified
+
 from starloom.plans.sales import sales_model
 from starloom.plans.semantic import StarModel
 from starloom.plans.star import StarTables, build_star
@@ -18,3 +20,14 @@ def star_tables(spark: SparkSession, source_dir: str) -> StarTables:
 def sales_star_model(spark: SparkSession, source_dir: str) -> StarModel:
     """The sales semantic model over a star built from ``source_dir``."""
     return sales_model(star_tables(spark, source_dir))
+
+
+def stored_star_tables(spark: SparkSession, database: str | None = None) -> StarTables:
+    """The four star tables as last stored by the build jobs."""
+    return StarTables(*(spark.table(qualified(t, database))
+                        for t in ("dim_customer", "dim_product", "dim_date", "fct_orders")))
+
+
+def stored_sales_model(spark: SparkSession, database: str | None = None) -> StarModel:
+    """The sales semantic model over the stored star, for queries after a build."""
+    return sales_model(stored_star_tables(spark, database))

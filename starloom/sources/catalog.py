@@ -45,8 +45,9 @@ class Catalog:
 
 
 def read_catalog_rowset(spark: SparkSession, source_dir: str, rowset: str) -> DataFrame:
-    """One catalog rowset, reduced to its declared columns."""
-    return require_columns(read_table(spark, source_dir, rowset), rowset, CATALOG_COLUMNS[rowset])
+    """One catalog rowset, reduced to its declared columns; unreadable cells load as NULL."""
+    return require_columns(read_table(spark, source_dir, rowset), rowset, CATALOG_COLUMNS[rowset],
+                           lenient=True)
 
 
 def read_catalog(spark: SparkSession, source_dir: str) -> Catalog:

@@ -78,8 +78,13 @@ def _usable(found: T.DataType, wanted: str) -> bool:
     return False
 
 
-def require_columns(df: DataFrame, table: str, required: dict[str, str]) -> DataFrame:
-    """Select and cast the required columns, failing on a missing or unusable one."""
+def require_columns(df: DataFrame, table: str, required: dict[str, str],
+                    lenient: bool = False) -> DataFrame:
+    """Select and cast the required columns, failing on a missing or unusable one.
+
+    With ``lenient`` a value that does not convert becomes NULL instead of
+    failing the job.
+    """
     fields = {f.name: f.dataType for f in df.schema.fields}
     missing = [c for c in required if c not in fields]
     if missing:
@@ -88,6 +93,8 @@ def require_columns(df: DataFrame, table: str, required: dict[str, str]) -> Data
                 if not _usable(fields[c], t)]
     if unusable:
         raise SourceSchemaError(f"{table} holds columns in unusable types: {unusable}")
+    if lenient:
+        return df.select(*[F.col(c).try_cast(t).alias(c) for c, t in required.items()])
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in required.items()])
 
 

@@ -79,3 +79,15 @@ def test_dimension_keys_are_one_to_n(spark, odd):
         build.build_star_schema(spark, odd)
         row = spark.table(table).agg(F.min(key), F.max(key), F.count_distinct(key), F.count("*")).first()
         assert row[0] == 1 and row[1] == row[2] == row[3]
+
+
+def test_queries_over_the_stored_star_match_a_fresh_build(spark, sf001):
+    from starloom.jobs import reports
+    from starloom.jobs.common import stored_sales_model
+    from starloom.plans.sales import SALES_MEASURES
+    from starloom.plans.semantic import star_query
+    build.build_star_schema(spark, sf001)
+    stored = star_query(stored_sales_model(spark), SALES_MEASURES,
+                        by=["Year", "MonthNumber", "Month", "CustomerCategoryName"])
+    assert_same_rows(stored, "sales_by_year_month_category", sf001)
+    assert reports.measures_grand_total(spark, sf001).first().fact_rows == spark.table("fct_orders").count()
