@@ -26,7 +26,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import keep_matching, lookup_join
+from starloom.operators.joins import drop_matching, keep_matching, lookup_join
 
 
 @dataclass(frozen=True)
@@ -78,10 +78,16 @@ class Attribute:
 
 @dataclass(frozen=True)
 class DimensionFilter:
-    """Keep fact rows whose related ``dimension`` row satisfies ``predicate``."""
+    """Keep fact rows whose related ``dimension`` row satisfies ``predicate``.
+
+    With ``include_blank`` the blank member passes too: fact rows whose key is
+    NULL or reaches no dimension row are kept, as a filter that accepts the
+    blank member does in a semantic model.
+    """
 
     dimension: str
     predicate: Column
+    include_blank: bool = False
 
 
 @dataclass
@@ -124,9 +130,18 @@ def filtered_fact(model: StarModel, filters: Sequence[DimensionFilter] = ()) ->
     fact = model.fact
     for flt in filters:
         rel = model.relationship(flt.dimension)
-        members = (model.dimensions[flt.dimension].where(flt.predicate)
-                   .select(F.col(rel.to_column).alias(rel.from_column)))
-        fact = keep_matching(fact, members, [rel.from_column])
+        dim = model.dimensions[flt.dimension]
+        if not flt.include_blank:
+            members = dim.where(flt.predicate).select(F.col(rel.to_column).alias(rel.from_column))
+            fact = keep_matching(fact, members, [rel.from_column])
+            continue
+        # Drop only rows whose key has no passing dimension row; NULL and
+        # unmatched keys have no dimension row at all, so they stay.
+        keys = dim.select(F.col(rel.to_column).alias(rel.from_column))
+        passing = dim.where(F.coalesce(flt.predicate, F.lit(False))).select(
+            F.col(rel.to_column).alias(rel.from_column))
+        fact = drop_matching(fact, keys.join(passing, [rel.from_column], "left_anti"),
+                             [rel.from_column])
     return fact
 
 

@@ -35,3 +35,28 @@ def test_grouped_measures_add_up_to_grand_total(spark, sf001):
         sums = df.agg({"Quantity": "sum", "SalesAmount": "sum"}).first()
         assert sums["sum(Quantity)"] == total["Quantity"]
         assert sums["sum(SalesAmount)"] == total["SalesAmount"]
+
+
+def test_filter_that_accepts_the_blank_member(spark, odd):
+    from collections import Counter
+
+    from pyspark.sql import functions as F
+
+    from starloom.jobs.common import sales_star_model
+    from starloom.plans.sales import QUANTITY
+    from starloom.plans.semantic import DimensionFilter, star_query
+
+    model = sales_star_model(spark, odd)
+    blank_or_group = F.col("BuyingGroupName").isNull() | (F.col("BuyingGroupName") == "Lakeside Co-op")
+    got = star_query(model, [QUANTITY], by=["Year"],
+                     filters=[DimensionFilter("Customer", blank_or_group, include_blank=True)])
+    customers = model.dimensions["Customer"].select("CustomerKey", "BuyingGroupName").collect()
+    passing = {r.CustomerKey for r in customers
+               if r.BuyingGroupName is None or r.BuyingGroupName == "Lakeside Co-op"}
+    known = {r.CustomerKey for r in customers}
+    years = {r.DateKey: r.Year for r in model.dimensions["Date"].select("DateKey", "Year").collect()}
+    want = Counter()
+    for r in model.fact.select("CustomerKey", "DateKey", "Quantity").collect():
+        if (r.CustomerKey in passing or r.CustomerKey not in known) and r.Quantity is not None:
+            want[years.get(r.DateKey)] += r.Quantity
+    assert {r.Year: r.Quantity for r in got.collect()} == dict(want)
