@@ -43,16 +43,29 @@ def write_version(df: DataFrame, table: str, root: str | None = None) -> str:
     return path
 
 
+class NotAVersionedTable(RuntimeError):
+    """A catalog table of that name exists but owns its data, so it is never replaced."""
+
+
 def publish_version(spark: SparkSession, name: str, path: str) -> DataFrame:
-    """Point catalog table ``name`` at the version folder ``path``; returns the table."""
+    """Point catalog table ``name`` at the version folder ``path``; returns the table.
+
+    Only tables that point at a folder (external tables, as this module
+    creates) are swapped; dropping such a table removes the catalog entry and
+    leaves every version folder in place. A managed table of the same name is
+    refused, since dropping it would delete data.
+    """
     stored_schema = spark.read.parquet(path).schema
-    if spark.catalog.tableExists(name) and spark.table(name).schema == stored_schema:
-        spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
-        spark.catalog.refreshTable(name)
-    else:
-        if spark.catalog.tableExists(name):
-            spark.sql(f"DROP TABLE {_quote(name)}")
-        spark.catalog.createTable(name, path=path, source="parquet")
+    if spark.catalog.tableExists(name):
+        table = spark.catalog.getTable(name)
+        if (table.tableType or "").upper() != "EXTERNAL":
+            raise NotAVersionedTable(f"{name} is a {table.tableType} table; choose another name")
+        if spark.table(name).schema == stored_schema:
+            spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
+            spark.catalog.refreshTable(name)
+            return spark.table(name)
+        spark.sql(f"DROP TABLE {_quote(name)}")
+    spark.catalog.createTable(name, path=path, source="parquet")
     return spark.table(name)
 
 

@@ -91,3 +91,15 @@ def test_queries_over_the_stored_star_match_a_fresh_build(spark, sf001):
                         by=["Year", "MonthNumber", "Month", "CustomerCategoryName"])
     assert_same_rows(stored, "sales_by_year_month_category", sf001)
     assert reports.measures_grand_total(spark, sf001).first().fact_rows == spark.table("fct_orders").count()
+
+
+def test_managed_table_of_the_same_name_is_never_replaced(spark, tmp_path):
+    from starloom.sources.storage import NotAVersionedTable, replace_table
+    spark.range(3).write.saveAsTable("keep_me_managed")
+    with pytest.raises(NotAVersionedTable):
+        replace_table(spark.range(5), "keep_me_managed", str(tmp_path))
+    assert spark.table("keep_me_managed").count() == 3
+    first = replace_table(spark.range(4), "versioned_example", str(tmp_path)).count()
+    second = replace_table(spark.range(6).withColumnRenamed("id", "n"), "versioned_example",
+                           str(tmp_path))
+    assert (first, second.count(), second.columns) == (4, 6, ["n"])
