@@ -22,8 +22,7 @@ def test_report_matches_reference(spark, sf001, name):
     assert_same_rows(getattr(reports, name)(spark, sf001), name, sf001)
 
 
-@pytest.mark.parametrize("name", ["sales_by_year_month_category", "sales_by_buying_group",
-                                  "sales_by_customer_product", "sales_for_customer_category"])
+@pytest.mark.parametrize("name", REPORTS)
 def test_report_matches_reference_on_odd_rows(spark, odd, name):
     assert_same_rows(getattr(reports, name)(spark, odd), name, odd)
 
@@ -60,3 +59,10 @@ def test_filter_that_accepts_the_blank_member(spark, odd):
         if (r.CustomerKey in passing or r.CustomerKey not in known) and r.Quantity is not None:
             want[years.get(r.DateKey)] += r.Quantity
     assert {r.Year: r.Quantity for r in got.collect()} == dict(want)
+
+
+def test_measure_query_never_shuffles_fact_rows_when_dimensions_broadcast(spark, sf001):
+    plan = reports.sales_by_customer_product(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" not in plan and "NestedLoopJoin" not in plan
+    # The fact is aggregated to its key grain before any dimension attribute is joined.
+    assert plan.count("HashAggregate") >= 4
