@@ -37,13 +37,16 @@ def test_check_job_matches_reference(spark, sf001, name):
     assert_same_rows(getattr(quality, name)(spark, sf001), name, sf001)
 
 
-@pytest.mark.parametrize("name", ["raw_duplicate_keys", "run_quality_checks",
-                                  "quality_check_failing_rows", "customer_lookup_misses",
-                                  "product_lookup_misses", "fact_key_coverage"])
+@pytest.mark.parametrize("name", CHECK_JOBS)
 def test_check_job_matches_reference_on_odd_rows(spark, odd, name):
     assert_same_rows(getattr(quality, name)(spark, odd), name, odd)
 
 
+@pytest.mark.parametrize("name", ["dim_date_literal_day_cap", "fct_orders_literal_join_size"])
+def test_regression_forms_match_reference_on_odd_rows(spark, odd, name):
+    assert_same_rows(BUILD_JOBS[name](spark, odd), name, odd)
+
+
 def test_build_dimensions_match_reference_on_odd_rows(spark, odd):
     assert_same_rows(build.build_star_schema(spark, odd), "build_star_schema", odd)
     assert_same_rows(spark.table("dim_customer"), "build_dim_customer", odd)
