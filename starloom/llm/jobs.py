@@ -8,13 +8,16 @@ result, and only the columns a job names are read, so others can't clash.
 from __future__ import annotations
 
 import hashlib
+import os
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import license_scan, pii, quality_cnn, rule_forest
+from starloom.llm import license_scan, pii, quality_cnn, rule_forest, source_mixture, stratified_shards
+from starloom.llm import token_records
 from starloom.llm.corpus import add_per_text, corpus_table, labelled_sample
+from starloom.session import scratch_dir
 
 #: Most labelled documents that a classifier is fitted on, and their longest text.
 FIT_ROWS, FIT_CHARS = 6000, 20_000
@@ -119,3 +122,47 @@ def rule_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
     return add_per_text(docs, ["doc_id"], "n_words bigint, word_chars bigint, n_symbols bigint, "
                         "n_dup_lines bigint, n_repeat_words bigint, base_failed boolean, kept boolean", measure)
+
+
+#: Number of output shards, and what a stored record needs besides its text.
+SHARDS, RECORD_OVERHEAD = 40, 16
+
+
+def shard_assignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Where each document goes when the corpus is cut into shards of one mixture.
+
+    Shards differ by one row at most. ``size`` is the stored size in bytes; no
+    shard is planned to grow, so ``grown_shard`` is null.
+    """
+    text = F.coalesce(F.col("text"), F.lit("")).cast("binary")
+    rows = corpus_table(spark, source_dir, "documents").select(
+        "doc_id", "source", (F.octet_length(text) + RECORD_OVERHEAD).cast("bigint").alias("size"),
+        F.crc32(text).alias("text_crc32"))
+    placed = stratified_shards.assign_shards(rows, SHARDS)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot",
+                         F.lit(None).cast("int").alias("grown_shard"), "source")
+
+
+#: Sources in name order take these weights in turn; the mix holds this share of all words.
+SOURCE_WEIGHTS, MIX_SHARE = (3, 1, 2), 1.5
+
+
+def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many words of each document the weighted mix of sources takes, and into which shards."""
+    docs = corpus_table(spark, source_dir, "documents")
+    return source_mixture.mixture_report(docs, SOURCE_WEIGHTS, MIX_SHARE, SHARDS)
+
+
+#: The id that ends each document, and the vocabulary file in the tokenizer folder.
+END_ID, VOCABULARY = 1, "word_bpe_49k.json"
+
+
+def token_ids(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Token ids of every document, written to record files and read back.
+
+    The tokenizer folder defaults to the environment variable TOKENIZER_DIR.
+    """
+    vocabulary = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], VOCABULARY)
+    files = token_records.write_token_records(corpus_table(spark, source_dir, "documents"),
+                                              scratch_dir(spark, "token-records"), vocabulary, END_ID)
+    return token_records.read_token_records(files)
