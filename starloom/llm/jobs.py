@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import license_scan, pii, quality_cnn, rule_forest, source_mixture, stratified_shards
+from starloom.llm import decontaminate, license_scan, pii, quality_cnn, rule_forest, source_mixture, stratified_shards
 from starloom.llm import token_records
 from starloom.llm.corpus import add_per_text, corpus_table, labelled_sample
 from starloom.session import scratch_dir
@@ -166,3 +166,13 @@ def token_ids(spark: SparkSession, source_dir: str, tokenizer_dir: str | None =
     files = token_records.write_token_records(corpus_table(spark, source_dir, "documents"),
                                               scratch_dir(spark, "token-records"), vocabulary, END_ID)
     return token_records.read_token_records(files)
+
+
+#: Words in a row that give a benchmark item away.
+BENCHMARK_WINDOW = 10
+
+
+def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which documents hold passages of which benchmark items."""
+    docs, benchmark = (corpus_table(spark, source_dir, t) for t in ("documents", "benchmark"))
+    return decontaminate.contamination_report(docs, benchmark, BENCHMARK_WINDOW)
