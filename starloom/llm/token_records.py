@@ -18,6 +18,7 @@ frame's offset, 8 bytes each, so a reader can take frames in any order.
 from __future__ import annotations
 
 import os
+import re
 import struct
 import uuid
 import zlib
@@ -36,7 +37,10 @@ from starloom.llm.corpus import stored
 from starloom.session import shuffle_partitions
 
 _LENGTH, _CHECK, _HEAD = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<?q")
-_CACHED_WORDS = 200_000
+#: Most pieces, and most words, whose ids a task keeps.
+_CACHED = 600_000
+_ACCENTED = "àáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿß"
+_PLAIN = re.compile(rf"([A-Za-z{_ACCENTED}{_ACCENTED[:-2].upper()}]+)([.,]?)")
 
 
 class RecordError(ValueError):
@@ -108,31 +112,53 @@ class Encoder:
     """Token ids of texts, with the pieces between spaces encoded once and kept.
 
     No token of the vocabulary spans a space or a line end, so a text's ids are
-    those of its pieces in a row.
+    those of its pieces in a row. Plain words, with or without a full stop or
+    comma, skip the normaliser and splitter, which would leave them as they are
+    but for case, and go to the tokenizer's model at once.
     """
 
     def __init__(self, tokenizer_file: str, end_id: int) -> None:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self.width = 2 if self._tokenizer.get_vocab_size() <= 1 << 16 else 4
         self._end = self._bytes([end_id])
-        self._known: dict[str, bytes] = {"": b""}
+        as_bytes = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self._letters = {ord(c): as_bytes.pre_tokenize_str(c)[0][0] for c in _ACCENTED}
+        self._marks = {mark: self._whole(mark) for mark in ("", ".", ",")}
+        self._pieces: dict[str, bytes] = {"": b""}
+        self._words: dict[str, bytes] = {}
+        # Only for vocabularies that lower-case words and split marks off.
+        self._direct = all(self._word(w.lower()) + self._marks[m] == self._whole(w + m)
+                           for w in ("Word", "ÉTÉ", "straße", "unlikeliest") for m in self._marks)
 
     def _bytes(self, ids: list[int]) -> bytes:
         return np.array(ids, f"<u{self.width}").tobytes()
 
+    def _whole(self, text: str) -> bytes:
+        return self._bytes(self._tokenizer.encode(text, add_special_tokens=False).ids)
+
+    def _word(self, word: str) -> bytes:
+        ids = self._words.get(word)
+        if ids is None:
+            if len(self._words) >= _CACHED:
+                self._words.clear()
+            letters = word if word.isascii() else word.translate(self._letters)
+            ids = self._words[word] = self._bytes([t.id for t in self._tokenizer.model.tokenize(letters)])
+        return ids
+
+    def _piece(self, piece: str) -> bytes:
+        plain = _PLAIN.fullmatch(piece) if self._direct else None
+        return self._word(plain[1].lower()) + self._marks[plain[2]] if plain else self._whole(piece)
+
     def encode(self, text: str) -> bytes:
         """Ids of a whole text and the end id, packed."""
         pieces = text.replace("\n", " ").split(" ")
-        new = list(set(pieces).difference(self._known))
-        if new:
-            if len(self._known) > _CACHED_WORDS:
-                self._known = {"": b""}
-                new = list(set(pieces))
-            for piece, found in zip(new, self._tokenizer.encode_batch(new, add_special_tokens=False)):
-                self._known[piece] = self._bytes(found.ids)
-        return b"".join([*map(self._known.__getitem__, pieces), self._end])
+        if len(self._pieces) >= _CACHED:
+            self._pieces = {"": b""}
+        for piece in set(pieces).difference(self._pieces):
+            self._pieces[piece] = self._piece(piece)
+        return b"".join([*map(self._pieces.__getitem__, pieces), self._end])
 
 
 @lru_cache(maxsize=2)
