@@ -16,7 +16,8 @@ from starloom.sources.raw import read_table
 LOWER_ASCII = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 _ARROW = {"boolean": pa.bool_(), "int": pa.int32(), "bigint": pa.int64(),
-          "double": pa.float64(), "string": pa.string()}
+          "double": pa.float64(), "string": pa.string(), "array<bigint>": pa.list_(pa.int64()),
+          "array<array<bigint>>": pa.list_(pa.list_(pa.int64()))}
 
 
 def corpus_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -72,3 +73,15 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     path = scratch_dir(df.sparkSession, purpose)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def keep_where(docs: DataFrame, keep: Callable[[list[str]], list[bool]]) -> DataFrame:
+    """The rows of ``docs``, with all their columns, whose text ``keep`` accepts; null counts as empty."""
+    place = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = ["" if t is None else t for t in batch.column(place).to_pylist()]
+            yield batch.filter(pa.array(keep(texts), pa.bool_()))
+
+    return docs.mapInArrow(run, docs.schema)

@@ -14,9 +14,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import decontaminate, license_scan, pii, quality_cnn, rule_forest, source_mixture, stratified_shards
-from starloom.llm import token_records
-from starloom.llm.corpus import add_per_text, corpus_table, labelled_sample
+from starloom.llm import decontaminate, license_scan, ngram_join, pii, quality_cnn, rule_forest
+from starloom.llm import source_mixture, stratified_shards, token_records
+from starloom.llm.corpus import add_per_text, corpus_table, keep_where, labelled_sample
 from starloom.session import scratch_dir
 
 #: Most labelled documents that a classifier is fitted on, and their longest text.
@@ -37,15 +37,10 @@ def fit_quality_classifier(docs: DataFrame, labels: DataFrame) -> quality_cnn.By
     return quality_cnn.ByteConvNet().fit([r.text for r in rows], np.array([r.quality for r in rows]))
 
 
-def add_quality(docs: DataFrame, labels: DataFrame, keep: list[str]) -> DataFrame:
-    """The ``keep`` columns of every document, then score and predicted."""
+def drop_bad_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The documents that the classifier takes for good ones, with all their columns."""
     model = fit_quality_classifier(docs, labels)
-
-    def measure(texts: list[str]) -> dict[str, list]:
-        scores = model.score(texts)
-        return {"score": scores, "predicted": (scores >= GOOD_SCORE).astype(np.int32)}
-
-    return add_per_text(docs, keep, "score double, predicted int", measure)
+    return keep_where(docs, lambda texts: model.score(texts) >= GOOD_SCORE)
 
 
 def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -55,7 +50,13 @@ def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     show the accuracy to expect on new text.
     """
     docs, labels = (corpus_table(spark, source_dir, t) for t in ("documents", "labels"))
-    scored = add_quality(docs, labels, ["doc_id"])
+    model = fit_quality_classifier(docs, labels)
+
+    def measure(texts: list[str]) -> dict[str, list]:
+        scores = model.score(texts)
+        return {"score": scores, "predicted": (scores >= GOOD_SCORE).astype(np.int32)}
+
+    scored = add_per_text(docs, ["doc_id"], "score double, predicted int", measure)
     return scored.select("doc_id", held_out().alias("held_out"), "score", "predicted")
 
 
@@ -176,3 +177,12 @@ def benchmark_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which documents hold passages of which benchmark items."""
     docs, benchmark = (corpus_table(spark, source_dir, t) for t in ("documents", "benchmark"))
     return decontaminate.contamination_report(docs, benchmark, BENCHMARK_WINDOW)
+
+
+#: Documents that share 90 % of their three-word shingles count as copies.
+COPIES = ngram_join.Likeness(words=3, percent=90)
+
+
+def similar_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of documents that are copies of each other, directly or over others."""
+    return ngram_join.similarity_report(corpus_table(spark, source_dir, "documents"), COPIES)
