@@ -55,27 +55,33 @@ def _same(tree: str, node: str) -> Column:
     return F.col("tree").eqNullSafe(F.col(tree)) & (F.col("above") == F.col(node))
 
 
-def _jumps(messages: DataFrame) -> list[DataFrame]:
-    """Tables of every message's ancestor 1, 2, 4, ... steps up; in the last nobody has one.
+def _jumps(messages: DataFrame) -> tuple[DataFrame, list[DataFrame]]:
+    """How far every message is from its root, and tables of ancestors 1, 2, 4, ... steps up.
 
-    ``depth`` and ``total`` cover the messages from this one to just below the
-    ancestor. Messages on a loop of replies never reach a root; the doubling
-    stops once it exceeds the number of messages.
+    ``depth`` and ``total`` (of scores) cover the messages from this one to its
+    root. Each round takes only the messages that haven't reached theirs. Those on
+    a loop of replies never do; the rounds end once their reach exceeds the number
+    of messages.
     """
     names = messages.select(F.col("tree").alias("t"), F.col("node").alias("n"))
-    start = (messages.select("tree", "node", F.col("parent").alias("above"), "score")
+    found = (messages.select("tree", "node", F.col("parent").alias("above"), "score")
              .join(names, _same("t", "n"), "left"))
-    tables = [stored(start.select("tree", "node", F.col("n").alias("above"), F.lit(1).cast("bigint").alias("depth"),
-                                  F.coalesce("score", F.lit(0.0)).alias("total")), "reply-steps")]
-    most = tables[0].count()
-    while 2 ** len(tables) <= 2 * most and not tables[-1].where("above is not null").isEmpty():
-        last = tables[-1]
-        upper = last.select(F.col("tree").alias("t"), F.col("node").alias("n"), F.col("above").alias("next"),
-                            F.col("depth").alias("more"), F.col("total").alias("extra"))
-        tables.append(stored(last.join(upper, _same("t", "n"), "left").select(
-            "tree", "node", F.col("next").alias("above"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-            (F.col("total") + F.coalesce("extra", F.lit(0.0))).alias("total")), "reply-steps"))
-    return tables
+    found = stored(found.select("tree", "node", F.col("n").alias("above"), F.lit(1).cast("bigint").alias("depth"),
+                                F.coalesce("score", F.lit(0.0)).alias("total")), "reply-steps")
+    most, done, tables = found.count(), found.where("above is null"), []
+    while 2 ** len(tables) <= 2 * most:
+        below = found.where("above is not null")
+        if below.isEmpty():
+            break
+        tables.append(below.select("tree", "node", "above"))
+        upper = done.unionByName(below).select(
+            F.col("tree").alias("t"), F.col("node").alias("n"), F.col("above").alias("next"),
+            F.col("depth").alias("more"), F.col("total").alias("extra"))
+        found = stored(below.join(upper, _same("t", "n")).select(
+            "tree", "node", F.col("next").alias("above"), (F.col("depth") + F.col("more")).alias("depth"),
+            (F.col("total") + F.col("extra")).alias("total")), "reply-steps")
+        done = done.unionByName(found.where("above is null"))
+    return done, tables
 
 
 def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
@@ -85,16 +91,15 @@ def best_paths(messages: DataFrame, branches: int = 1) -> DataFrame:
     a message that nobody answers; branches rank by their mean score, then by
     their last node. A message in several chosen branches stands in each.
     """
-    tables = _jumps(messages)
-    whole = tables[-1].where("above is null")
-    parents = tables[0].where("above is not null").select(F.col("tree").alias("t"), F.col("above").alias("p")).distinct()
-    leaves = whole.join(parents, F.col("tree").eqNullSafe(F.col("t")) & (F.col("node") == F.col("p")), "left_anti")
+    whole, tables = _jumps(messages)
+    answered = messages.select(F.col("tree").alias("t"), F.col("parent").alias("p")).distinct()
+    leaves = whole.join(answered, F.col("tree").eqNullSafe(F.col("t")) & (F.col("node") == F.col("p")), "left_anti")
     rank = F.row_number().over(Window.partitionBy("tree").orderBy((F.col("total") / F.col("depth")).desc(), "node"))
     path = (leaves.withColumn("branch", rank).where(F.col("branch") <= branches)
             .select("tree", "branch", F.col("depth").alias("place"), "node"))
     # Each table takes everything found so far 2^k steps up, so all ancestors are reached once.
-    for k in reversed(range(len(tables) - 1)):
-        step = tables[k].where("above is not null").select(F.col("tree").alias("t"), F.col("node").alias("n"), "above")
+    for k in reversed(range(len(tables))):
+        step = tables[k].select(F.col("tree").alias("t"), F.col("node").alias("n"), "above")
         up = path.join(step, F.col("tree").eqNullSafe(F.col("t")) & (F.col("node") == F.col("n")))
         path = stored(path.unionByName(up.select("tree", "branch", (F.col("place") - 2 ** k).alias("place"),
                                                  F.col("above").alias("node"))), "reply-paths")
