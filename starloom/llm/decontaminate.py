@@ -119,7 +119,10 @@ def contamination_report(docs: DataFrame, benchmark: DataFrame, n: int) -> DataF
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, n: int) -> DataFrame:
     """The documents without any benchmark window, with all their columns."""
     held = docs.select(F.struct(*docs.columns).alias("doc"), "text")
-    return scan(held, benchmark_windows(benchmark, n)).where(F.size("hits") == 0).select("doc.*")
+    # A filter on the hits alone would move below them and hash every word anew for every window;
+    # one that also reads a row number has to wait until both are there.
+    scanned = scan(held, benchmark_windows(benchmark, n)).withColumn("_row", F.monotonically_increasing_id())
+    return scanned.where((F.size("hits") == 0) & (F.col("_row") >= 0)).select("doc.*")
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, n: int) -> DataFrame:
