@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 # Display patterns used by the semantic model.
 WHOLE_NUMBER_FORMAT = "#,##0"
 CURRENCY_FORMAT = "$ #,##0"
+SHORT_NUMBER_FORMAT = "#,0"
+PLAIN_NUMBER_FORMAT = "0"
 DATE_FORMAT = "yyyy-mm-dd"
 DATETIME_FORMAT = "yyyy-mm-dd hh:nn:ss"
 
@@ -34,8 +36,10 @@ def format_currency(x: Column | str) -> Column:
 
 def format_measure(x: Column | str, pattern: str) -> Column:
     """Render a number with one of the model's measure format strings."""
-    if pattern == WHOLE_NUMBER_FORMAT:
+    if pattern in (WHOLE_NUMBER_FORMAT, SHORT_NUMBER_FORMAT):
         return format_whole_number(x)
+    if pattern == PLAIN_NUMBER_FORMAT:
+        return F.replace(format_whole_number(x), F.lit(","))
     if pattern == CURRENCY_FORMAT:
         return format_currency(x)
     raise ValueError(f"unsupported number format {pattern!r}")

@@ -1,95 +1,79 @@
-"""Build jobs: create the star tables from the raw sources and store them.
+"""Build jobs: create the star tables from the raw sources and store them as one unit.
 
-Every stored table is replaced whole (see :mod:`starloom.sources.storage`).
-``build_star_schema`` writes the dimensions first, builds the fact from the
-dimensions as stored so their keys agree, runs the declared checks on the
-stored tables, and only then publishes all of them. Check failures are
-reported in the ``quality_report`` table and never stop the build.
+Check failures are reported in the ``quality_report`` table and never stop the
+build.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.jobs.common import star_tables
+from starloom.jobs.common import STAR_TABLE_NAMES, read_build, star_tables, store_star
 from starloom.operators.checks import check_report
 from starloom.plans.quality import DECLARED_CHECKS
-from starloom.plans.star import (LITERAL_CALENDAR_DAYS, build_dim_customer, build_dim_date,
-                                 build_dim_product, build_fct_orders, literal_product_join_size)
+from starloom.plans.star import LITERAL_CALENDAR_DAYS, StarTables, build_dim_date, literal_product_join_size
 from starloom.sources.raw import read_raw_sources
-from starloom.sources.storage import publish_version, qualified, replace_table, write_version
+from starloom.sources.storage import publish_version, qualified, replace_table
 
-STAR_TABLE_NAMES = ("dim_customer", "dim_product", "dim_date", "fct_orders")
 QUALITY_REPORT_TABLE = "quality_report"
 
 
+def publish_star(spark: SparkSession, path: str, root: str | None = None, database: str | None = None) -> None:
+    """Check a stored build and point the catalog's star tables at it, the fact last.
+
+    The fact's entry is the one that readers of the whole star follow.
+    """
+    star = read_build(spark, path)
+    report = check_report(star.as_dict(), DECLARED_CHECKS)
+    replace_table(report, QUALITY_REPORT_TABLE, root, database)
+    for table in STAR_TABLE_NAMES:
+        publish_version(spark, qualified(table, database), f"{path}/{table}")
+
+
+def _rebuilt(spark: SparkSession, source_dir: str, root: str | None, database: str | None) -> StarTables:
+    path = store_star(spark, source_dir, root)
+    publish_star(spark, path, root, database)
+    return read_build(spark, path)
+
+
 def build_dim_customer_table(spark: SparkSession, source_dir: str, root: str | None = None,
                              database: str | None = None) -> DataFrame:
-    """Build and store ``dim_customer``; returns the stored table."""
-    raw = read_raw_sources(spark, source_dir)
-    dim = build_dim_customer(raw.customers, raw.customer_categories, raw.buying_groups)
-    return replace_table(dim, "dim_customer", root, database)
+    """Rebuild the star and return ``dim_customer``.
+
+    Its keys are numbered anew with every build, so it is never stored without
+    the fact that refers to them.
+    """
+    return _rebuilt(spark, source_dir, root, database).dim_customer
 
 
 def build_dim_product_table(spark: SparkSession, source_dir: str, root: str | None = None,
                             database: str | None = None) -> DataFrame:
-    """Build and store ``dim_product``; returns the stored table."""
-    raw = read_raw_sources(spark, source_dir)
-    dim = build_dim_product(raw.stock_items, raw.colors, raw.suppliers, raw.supplier_categories)
-    return replace_table(dim, "dim_product", root, database)
+    """Rebuild the star and return ``dim_product``; see :func:`build_dim_customer_table`."""
+    return _rebuilt(spark, source_dir, root, database).dim_product
 
 
 def build_dim_date_table(spark: SparkSession, source_dir: str, root: str | None = None,
                          database: str | None = None) -> DataFrame:
-    """Build and store the calendar ``dim_date``; returns the stored table."""
-    raw = read_raw_sources(spark, source_dir)
-    return replace_table(build_dim_date(raw.orders), "dim_date", root, database)
+    """Rebuild the star and return the calendar ``dim_date``."""
+    return _rebuilt(spark, source_dir, root, database).dim_date
 
 
 def build_fct_orders_table(spark: SparkSession, source_dir: str, root: str | None = None,
                            database: str | None = None) -> DataFrame:
-    """Rebuild the two keyed dimensions and the fact together, store all three, return the fact."""
-    raw = read_raw_sources(spark, source_dir)
-    dim_customer = build_dim_customer(raw.customers, raw.customer_categories, raw.buying_groups)
-    dim_product = build_dim_product(raw.stock_items, raw.colors, raw.suppliers,
-                                    raw.supplier_categories)
-    paths = {"dim_customer": write_version(dim_customer, "dim_customer", root),
-             "dim_product": write_version(dim_product, "dim_product", root)}
-    fact = build_fct_orders(raw.order_lines, raw.orders, spark.read.parquet(paths["dim_customer"]),
-                            spark.read.parquet(paths["dim_product"]))
-    paths["fct_orders"] = write_version(fact, "fct_orders", root)
-    for table, path in paths.items():
-        publish_version(spark, qualified(table, database), path)
-    return spark.table(qualified("fct_orders", database))
+    """Rebuild the star and return the fact."""
+    return _rebuilt(spark, source_dir, root, database).fct_orders
 
 
 def build_star_schema(spark: SparkSession, source_dir: str, root: str | None = None,
                       database: str | None = None) -> DataFrame:
-    """Build, check and store the whole star; returns (table_name, row_count) per table."""
-    raw = read_raw_sources(spark, source_dir)
-    dims = {
-        "dim_customer": build_dim_customer(raw.customers, raw.customer_categories,
-                                           raw.buying_groups),
-        "dim_product": build_dim_product(raw.stock_items, raw.colors, raw.suppliers,
-                                         raw.supplier_categories),
-        "dim_date": build_dim_date(raw.orders),
-    }
-    paths = {name: write_version(df, name, root) for name, df in dims.items()}
-    stored = {name: spark.read.parquet(path) for name, path in paths.items()}
-    fact = build_fct_orders(raw.order_lines, raw.orders, stored["dim_customer"],
-                            stored["dim_product"])
-    paths["fct_orders"] = write_version(fact, "fct_orders", root)
-    report = check_report(stored, DECLARED_CHECKS)
-    paths[QUALITY_REPORT_TABLE] = write_version(report, QUALITY_REPORT_TABLE, root)
-    for table, path in paths.items():
-        publish_version(spark, qualified(table, database), path)
-    counts = [spark.read.parquet(paths[t]).agg(F.count(F.lit(1)).alias("row_count"))
-              .select(F.lit(t).alias("table_name"), "row_count") for t in STAR_TABLE_NAMES]
-    out = counts[0]
-    for frame in counts[1:]:
-        out = out.unionByName(frame)
-    return out
+    """Build, store, check and publish the whole star; returns (table_name, row_count) per table."""
+    star = _rebuilt(spark, source_dir, root, database)
+    counts = [df.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+              for name, df in star.as_dict().items()]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def dim_date_literal_day_cap(spark: SparkSession, source_dir: str) -> DataFrame:

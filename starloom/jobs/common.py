@@ -1,33 +1,74 @@
-"""Shared steps of the jobs: reading the sources and building the star once per job."""
+"""Shared steps of the jobs: the star is built once for its sources and then read."""
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
-
-from starloom.sources.storage import qualified
+from pyspark.sql import DataFrame, SparkSession
 
 from starloom.plans.sales import sales_model
 from starloom.plans.semantic import StarModel
-from starloom.plans.star import StarTables, build_star
-from starloom.sources.raw import read_raw_sources
+from starloom.plans.star import (StarTables, build_dim_customer, build_dim_date, build_dim_product,
+                                 build_fct_orders)
+from starloom.session import shuffle_partitions
+from starloom.sources.builds import latest_build, list_build, new_build_path, source_fingerprint
+from starloom.sources.raw import REQUIRED_COLUMNS, read_raw_sources
+from starloom.sources.storage import qualified, table_location
+
+STAR_TABLE_NAMES = ("dim_customer", "dim_product", "dim_date", "fct_orders")
+
+
+def read_build(spark: SparkSession, path: str) -> StarTables:
+    """The four star tables of one build."""
+    return StarTables(*(spark.read.parquet(f"{path}/{name}") for name in STAR_TABLE_NAMES))
+
+
+def _by_date(fact: DataFrame) -> DataFrame:
+    """The fact in date order, so that a scan for some dates skips the rest of the files."""
+    order = ["DateKey", "ProductKey", "CustomerKey"]
+    return fact.repartitionByRange(shuffle_partitions(fact.sparkSession), *order).sortWithinPartitions(*order)
+
+
+def store_star(spark: SparkSession, source_dir: str, root: str | None = None) -> str:
+    """Build the star, store it as one unit and return its folder.
+
+    The fact is built from the dimensions as stored, so their keys agree. A build
+    that stops midway is never listed and leaves the earlier ones in use.
+    """
+    fingerprint = source_fingerprint(spark, source_dir, REQUIRED_COLUMNS)
+    raw = read_raw_sources(spark, source_dir)
+    path = new_build_path(spark, root)
+    dims = {
+        "dim_customer": build_dim_customer(raw.customers, raw.customer_categories, raw.buying_groups),
+        "dim_product": build_dim_product(raw.stock_items, raw.colors, raw.suppliers, raw.supplier_categories),
+        "dim_date": build_dim_date(raw.orders),
+    }
+    for name, dim in dims.items():
+        dim.write.parquet(f"{path}/{name}")
+    stored = [spark.read.parquet(f"{path}/{name}") for name in ("dim_customer", "dim_product")]
+    _by_date(build_fct_orders(raw.order_lines, raw.orders, *stored)).write.parquet(f"{path}/fct_orders")
+    list_build(spark, path, fingerprint, root)
+    return path
 
 
 def star_tables(spark: SparkSession, source_dir: str) -> StarTables:
-    """Validate the raw sources and build the four star tables from them."""
-    return build_star(read_raw_sources(spark, source_dir))
+    """The star of ``source_dir``: the stored build while the source files are unchanged, else a new one."""
+    found = latest_build(spark, source_fingerprint(spark, source_dir, REQUIRED_COLUMNS))
+    return read_build(spark, found or store_star(spark, source_dir))
 
 
 def sales_star_model(spark: SparkSession, source_dir: str) -> StarModel:
-    """The sales semantic model over a star built from ``source_dir``."""
+    """The sales semantic model over the star of ``source_dir``."""
     return sales_model(star_tables(spark, source_dir))
 
 
 def stored_star_tables(spark: SparkSession, database: str | None = None) -> StarTables:
-    """The four star tables as last stored by the build jobs."""
-    return StarTables(*(spark.table(qualified(t, database))
-                        for t in ("dim_customer", "dim_product", "dim_date", "fct_orders")))
+    """The star as last published: all four tables from the build that ``fct_orders`` points at.
+
+    One catalog entry decides, so a reader between two publishing steps still
+    gets tables that belong together.
+    """
+    return read_build(spark, table_location(spark, qualified("fct_orders", database)).rsplit("/", 1)[0])
 
 
 def stored_sales_model(spark: SparkSession, database: str | None = None) -> StarModel:
-    """The sales semantic model over the stored star, for queries after a build."""
+    """The sales semantic model over the published star."""
     return sales_model(stored_star_tables(spark, database))

@@ -8,12 +8,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import adaptive_join
+from starloom.operators.joins import lookup_join
 from starloom.plans import dictionary
-from starloom.sources.catalog import calculation_groups_rowset, read_catalog, read_catalog_rowset
+from starloom.sources.catalog import read_catalog, read_catalog_rowset
 from starloom.sources.storage import publish_version, write_version
 
 DEFAULT_TABLE_NAMES = ("dim_date",)
+# Tables that calculation groups usually sit on.
+GROUP_TABLE_NAMES = ("Time Intelligence", "dim_date")
 
 # Stored dictionary tables, by dictionary table name.
 STORED_NAMES = {"Tables": "dictionary_tables", "Columns": "dictionary_columns",
@@ -36,9 +38,37 @@ def dict_measures(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dict_calculation_groups(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every calculation group: the catalog tables that carry a calculation-group id."""
-    tables = read_catalog_rowset(spark, source_dir, "catalog_tables")
-    return dictionary.dict_calculation_groups(calculation_groups_rowset(tables))
+    """Every calculation group with its table and description."""
+    return dictionary.dict_calculation_groups(read_catalog_rowset(spark, source_dir, "catalog_calculation_groups"))
+
+
+def dict_calculation_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every calculation item; one without a format string has the format-string id -1."""
+    return dictionary.dict_calculation_items(read_catalog_rowset(spark, source_dir, "catalog_calculation_items"))
+
+
+def dict_format_strings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every format-string definition and its expression."""
+    return dictionary.dict_format_strings(read_catalog_rowset(spark, source_dir, "catalog_format_strings"))
+
+
+def dict_filter_tables_to_calculation_items(spark: SparkSession, source_dir: str,
+                                            table_names: Iterable[str] = GROUP_TABLE_NAMES) -> DataFrame:
+    """Calculation items of the chosen tables, reached through their calculation groups."""
+    return dictionary.calculation_items_for_tables(
+        dict_tables(spark, source_dir), dict_calculation_groups(spark, source_dir),
+        dict_calculation_items(spark, source_dir), table_names)
+
+
+def dict_filter_items_and_formats(spark: SparkSession, source_dir: str, item: str = "YTD") -> DataFrame:
+    """The calculation items of one name and the format strings that they use, as one list."""
+    items, formats = dictionary.items_and_formats(
+        dict_calculation_items(spark, source_dir), dict_format_strings(spark, source_dir),
+        item_filter=F.col("Calculation_Item_Name") == item)
+    label = lambda df, table, name: df.select(F.lit(table).alias("dictionary_table"), "ModelName", "ID",
+                                              F.col(name).alias("label"))
+    return label(items, "Calculation Items", "Calculation_Item_Name").unionByName(
+        label(formats, "Format String Definitions", "Format_String_Expression"))
 
 
 def dict_dataset_metadata(spark: SparkSession, source_dir: str, dataset: str | None = None,
@@ -103,7 +133,7 @@ def refresh_data_dictionary(spark: SparkSession, source_dir: str,
         model_col = "Dataset_Name" if name == "@Dataset Metadata" else "ModelName"
         per_model = df.groupBy(F.col(model_col).alias("ModelName")).agg(
             F.count(F.lit(1)).alias("row_count"))
-        listed = adaptive_join(models, per_model, ["ModelName"])
+        listed = lookup_join(models, per_model, ["ModelName"])
         counts.append(listed.select("ModelName", F.lit(name).alias("dictionary_table"),
                                     F.coalesce(F.col("row_count"), F.lit(0)).cast("bigint")
                                     .alias("row_count")))

@@ -1,7 +1,7 @@
 """Measure reports over the sales star.
 
-Every report builds the star from the raw sources and evaluates the two sales
-measures (``# Quantity`` and ``£ Sales Amount``) with :func:`star_query`:
+Every report reads the stored star of its sources, which the first one builds,
+and evaluates the two sales measures (``# Quantity`` and ``£ Sales Amount``) with :func:`star_query`:
 grouped by dimension attributes, blank members included, all-blank groups
 left out. Filters on a dimension restrict the fact rows they reach.
 """
@@ -9,14 +9,18 @@ left out. Filters on a dimension restrict the fact rows they reach.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.formats import format_measure
-from starloom.jobs.common import sales_star_model
-from starloom.plans.sales import FACT_ROWS, QUANTITY, SALES_AMOUNT, SALES_MEASURES
-from starloom.plans.semantic import DimensionFilter, star_query
+from starloom.jobs.common import sales_star_model, star_tables
+from starloom.operators.joins import lookup_join
+from starloom.plans.sales import FACT_ROWS, QUANTITY, SALES_AMOUNT, SALES_MEASURES, sales_model
+from starloom.plans.semantic import DimensionFilter, Relationship, star_query
+from starloom.plans.star import build_fct_orders
+from starloom.sources.raw import read_raw_sources, read_table
 
 DEFAULT_CATEGORY = "Corner Store"
 DEFAULT_YEAR = 2024
@@ -135,6 +139,60 @@ def quantity_by_customer_for_brand(spark: SparkSession, source_dir: str,
                       filters=[DimensionFilter("Product", F.col("ProductBrand") == brand)])
 
 
+def sales_to_blank_buying_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measures by customer category where the buying group is blank.
+
+    That holds for customers without a buying group and for sales to unknown
+    customers.
+    """
+    return star_query(sales_star_model(spark, source_dir), SALES_MEASURES, by=["CustomerCategoryName"],
+                      filters=[DimensionFilter("Customer", F.col("BuyingGroupName").isNull(), include_blank=True)])
+
+
+def sales_by_ship_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measures by ship date, over the second relationship from orders to the calendar.
+
+    That relationship is inactive everywhere else. The expected delivery date
+    serves as ship date; sales without an order or shipped outside the calendar
+    form the blank group.
+    """
+    star = star_tables(spark, source_dir)
+    raw = read_raw_sources(spark, source_dir)
+    orders = read_table(spark, source_dir, "sales_orders").select(*raw.orders.columns, "ExpectedDeliveryDate")
+    fact = build_fct_orders(raw.order_lines, orders, star.dim_customer, star.dim_product)
+    model = sales_model(replace(star, fct_orders=fact))
+    shipped = Relationship("ShipDateKey", "Date", "DateKey", active=False)
+    model = replace(model, relationships=[*model.relationships, shipped])
+    return star_query(model.using("ShipDateKey"), SALES_MEASURES, by=["Date"])
+
+
+def sales_matrix_with_subtotals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Measures and buying customers by year, quarter and month against customer category.
+
+    Level 0 is the total of all dates, 1 a year, 2 a quarter and 3 a month, each
+    per category and for all categories together.
+    """
+    star = star_tables(spark, source_dir)
+    dates = ["Year", "Quarter", "MonthNumber"]
+    # Customers buy many lines a month; one row for each leaves the subtotals little to copy.
+    grain = star.fct_orders.groupBy("CustomerKey", "DateKey").agg(
+        F.sum("Quantity").alias("q"), F.sum("SalesAmount").alias("s"))
+    grain = lookup_join(grain, star.dim_customer.select("CustomerKey", "CustomerID", "CustomerCategoryName"),
+                        ["CustomerKey"])
+    grain = lookup_join(grain, star.dim_date.select("DateKey", *dates), ["DateKey"])
+    grain = grain.groupBy("CustomerID", "CustomerCategoryName", *dates).agg(F.sum("q").alias("q"), F.sum("s").alias("s"))
+    levels = [[F.col(c) for c in [*dates[:level], *category]]
+              for level in range(4) for category in ([], ["CustomerCategoryName"])]
+    totals = grain.groupingSets(levels, *dates, "CustomerCategoryName").agg(
+        (3 - F.grouping("Year") - F.grouping("Quarter") - F.grouping("MonthNumber")).cast("int").alias("Level"),
+        (F.grouping("CustomerCategoryName") == 1).alias("IsCategoryTotal"),
+        F.sum("q").cast("bigint").alias("Quantity"), F.sum("s").cast("decimal(29,4)").alias("SalesAmount"),
+        F.count_distinct("CustomerID").alias("BuyingCustomers"))
+    # An empty fact has no combination, not even the total.
+    return totals.where(F.lit(not grain.isEmpty())).select(
+        "Level", *dates, "IsCategoryTotal", "CustomerCategoryName", "Quantity", "SalesAmount", "BuyingCustomers")
+
+
 def sales_star_query(spark: SparkSession, source_dir: str,
                      measures: Sequence[str] = ("# Quantity", "£ Sales Amount"),
                      by: Sequence[str] = ("Year", "Quarter", "SupplierCategoryName"),

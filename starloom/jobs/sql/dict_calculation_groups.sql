@@ -1,2 +1,2 @@
-SELECT ModelName, CalculationGroupID AS ID, ID AS TableID, Description AS Calculation_Group_Description
-FROM catalog_tables WHERE CalculationGroupID <> 0
+SELECT ModelName, ID, TableID, Description AS Calculation_Group_Description
+FROM catalog_calculation_groups

@@ -2,27 +2,29 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.plans.star import build_dim_customer, build_dim_product
-from starloom.session import scratch_dir
+from starloom.jobs.common import star_tables
 from starloom.sources.raw import read_raw_sources, source_path
+from starloom.sources.storage import warehouse_root
 from starloom.streaming.fact_stream import StreamFolders, run_fact_stream
 
 
 def fct_orders_stream(spark: SparkSession, source_dir: str, folder: str | None = None) -> DataFrame:
-    """Stream the order lines of ``source_dir`` into a fact table and return its rows.
+    """Bring the streamed fact of ``source_dir`` up to date and return its rows.
 
-    ``folder`` holds the run's lookups, output and checkpoint; by default a new
-    folder under the session's checkpoint folder. Dimensions and orders are
-    fixed for the run.
+    Every call takes the order-line files that have arrived since the last one.
+    ``folder`` holds the fact, its lookups and the progress; by default it is one
+    folder per source below the warehouse. Dimensions and orders stay as they
+    were when the first call began.
     """
     raw = read_raw_sources(spark, source_dir)
-    dim_customer = build_dim_customer(raw.customers, raw.customer_categories, raw.buying_groups)
-    dim_product = build_dim_product(raw.stock_items, raw.colors, raw.suppliers,
-                                    raw.supplier_categories)
-    folders = StreamFolders.under(folder or scratch_dir(spark, "fct_orders_stream"))
+    star = star_tables(spark, source_dir)
+    name = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    folders = StreamFolders.under(folder or f"{warehouse_root(spark)}/fct_orders_stream/{name}")
     # A glob lets the file source take the lines whether they are one file or a
     # folder that new files keep arriving in.
     lines = source_path(source_dir, "sales_order_lines") + "*"
-    return run_fact_stream(spark, lines, raw.orders, dim_customer, dim_product, folders)
+    return run_fact_stream(spark, lines, raw.orders, star.dim_customer, star.dim_product, folders)

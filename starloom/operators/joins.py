@@ -1,192 +1,34 @@
-"""Joins of a large table to a lookup, with the strategy chosen by measured size.
+"""Equi-joins to lookups.
 
-``lookup_join`` measures the lookup side exactly (rows, plus the bytes of its
-text columns) before deciding. A lookup within the broadcast budget is
-broadcast, so the large side is never shuffled and a hot key costs nothing
-extra. A larger lookup is joined by sort-merge; keys of the large side that
-hold more rows than one task should take are then salted: their rows are
-spread over several salt values and the lookup rows of those keys are copied
-once per salt, so a key holding a third of all rows is split over many tasks.
-Every row is joined; salting only changes which task joins it.
+The join strategy is Spark's: it broadcasts a side whose known size is small
+enough, and adaptive execution re-plans from the actual shuffle sizes and
+splits the partitions of hot keys. The same plan serves every input size, and
+no side is computed just to be measured.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql import DataFrame
 
-DEFAULT_BROADCAST_BYTES = 32 * 1024 * 1024
-DEFAULT_ROWS_PER_TASK = 4_000_000
 
-# Fixed widths, in bytes, used to size a row of each type; text is measured.
-_FIXED_WIDTH = {
-    T.BooleanType: 1, T.ByteType: 1, T.ShortType: 2, T.IntegerType: 4, T.DateType: 4,
-    T.LongType: 8, T.DoubleType: 8, T.FloatType: 4, T.TimestampType: 8, T.TimestampNTZType: 8,
-}
-_ROW_OVERHEAD = 16
-
-_SALT = "_starloom_salt"
-_SALTS = "_starloom_salts"
-_HOT_PREFIX = "_starloom_hot_"
-
-
-@dataclass(frozen=True)
-class MeasuredSize:
-    rows: int
-    bytes: int
-
-
-def broadcast_budget(df: DataFrame) -> int:
-    """Largest lookup, in bytes, that joins are allowed to broadcast."""
-    conf = df.sparkSession.conf
-    configured = conf.get("spark.starloom.broadcastMaxBytes", None)
-    return int(configured) if configured else DEFAULT_BROADCAST_BYTES
-
-
-def rows_per_task(df: DataFrame) -> int:
-    """Rows of one join key above which the key is split over several tasks."""
-    configured = df.sparkSession.conf.get("spark.starloom.skewRowsPerTask", None)
-    return int(configured) if configured else DEFAULT_ROWS_PER_TASK
-
-
-def _width(dtype: T.DataType) -> int | None:
-    if isinstance(dtype, T.DecimalType):
-        return 8 if dtype.precision <= 18 else 16
-    for cls, width in _FIXED_WIDTH.items():
-        if isinstance(dtype, cls):
-            return width
-    return None
-
-
-def measure_size(df: DataFrame) -> MeasuredSize:
-    """Exact row count and an in-memory size estimate of ``df``, in one pass.
-
-    Fixed-width columns count their width; text and binary columns count their
-    actual bytes.
-    """
-    fixed = _ROW_OVERHEAD
-    measured: list[Column] = []
-    for field in df.schema.fields:
-        width = _width(field.dataType)
-        if width is not None:
-            fixed += width
-        elif isinstance(field.dataType, (T.StringType, T.BinaryType)):
-            measured.append(F.coalesce(F.octet_length(F.col(field.name)), F.lit(0)).cast("bigint"))
-        else:
-            measured.append(F.coalesce(F.octet_length(F.to_json(F.struct(F.col(field.name)))),
-                                       F.lit(0)).cast("bigint"))
-    variable = F.lit(0).cast("bigint")
-    for expr in measured:
-        variable = variable + expr
-    row = df.agg(F.count(F.lit(1)).alias("rows"),
-                 F.coalesce(F.sum(variable), F.lit(0)).alias("bytes")).first()
-    return MeasuredSize(rows=int(row["rows"]), bytes=int(row["rows"]) * fixed + int(row["bytes"]))
-
-
-def fixed_row_bytes(df: DataFrame) -> int:
-    """Smallest in-memory size of one row of ``df``: its fixed-width columns plus overhead."""
-    return _ROW_OVERHEAD + sum(_width(f.dataType) or 0 for f in df.schema.fields)
-
-
-def fits_broadcast(df: DataFrame, budget: int | None = None,
-                   rows_floor: DataFrame | None = None) -> bool:
-    """True when ``df`` is measured to fit the broadcast budget.
-
-    ``rows_floor`` is an optional cheaper DataFrame that provably has no more
-    rows than ``df`` (for example the scan that ``df`` left-joins onto). It is
-    counted first, and when it alone has more rows than the budget could hold
-    at ``df``'s smallest row size, ``df`` is rejected without being computed.
-    Both counts aggregate partially on every task; nothing funnels into one.
-    """
-    budget = budget if budget is not None else broadcast_budget(df)
-    if rows_floor is not None and rows_floor.count() > budget // fixed_row_bytes(df):
-        return False
-    return measure_size(df).bytes <= budget
-
-
-def lookup_join(base: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left",
-                *, budget: int | None = None, task_rows: int | None = None,
-                rows_floor: DataFrame | None = None) -> DataFrame:
+def lookup_join(base: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``base`` to ``lookup`` on equal ``on`` columns (present on both sides).
 
-    ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``. NULL keys
-    never match, so with ``left`` they keep the row with NULL lookup columns;
-    a key present n times in ``lookup`` yields n rows. Semi and anti joins keep
-    ``base``'s columns in order. ``rows_floor`` is passed to :func:`fits_broadcast`.
+    NULL keys never match, so with ``left`` they keep the row with NULL lookup
+    columns; a key present n times in ``lookup`` yields n rows. Semi and anti
+    joins keep ``base``'s columns in order.
     """
-    on = list(on)
-    budget = budget if budget is not None else broadcast_budget(base)
-    if fits_broadcast(lookup, budget, rows_floor):
-        joined = base.join(F.broadcast(lookup), on, how)
-    else:
-        joined = salted_join(base, lookup, on, how, task_rows=task_rows)
-    return _keep_base_order(joined, base, how)
-
-
-def _keep_base_order(joined: DataFrame, base: DataFrame, how: str) -> DataFrame:
-    """Semi and anti joins return exactly the base table's columns, in its order."""
+    joined = base.join(lookup, list(on), how)
     return joined.select(*base.columns) if how in ("left_semi", "left_anti") else joined
 
 
-def salted_join(base: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left",
-                *, task_rows: int | None = None) -> DataFrame:
-    """Sort-merge join that splits keys holding more than ``task_rows`` rows of ``base``.
-
-    The hot keys are found exactly by a partially aggregated count of ``base``'s
-    keys. There are at most ``rows(base) / task_rows`` of them, and they are
-    measured against the session's broadcast budget before being broadcast.
-    A hot key gets ``ceil(rows / task_rows)`` salts. A row's salt is a hash of
-    the row and its input partition, so the same input always gets the same
-    salt when a task is retried, and copies of one row that arrive in
-    different partitions still spread out.
-    """
-    on = list(on)
-    task_rows = task_rows or rows_per_task(base)
-    budget = broadcast_budget(base)
-    hot = (base.groupBy(*on).count()
-           .where(F.col("count") > task_rows)
-           .select(*[F.col(k).alias(_HOT_PREFIX + k) for k in on],
-                   F.ceil(F.col("count") / task_rows).cast("int").alias(_SALTS)))
-    hot_size = measure_size(hot)
-    if hot_size.rows == 0 or hot_size.bytes > budget:
-        # No key needs splitting (or too many do to list); adaptive skew-join
-        # handling still splits oversized partitions at run time.
-        return base.join(lookup, on, how)
-    hot = F.broadcast(hot)
-    base_columns = [F.col(c) for c in base.columns]
-    salted_base = base.join(hot, [F.col(k).eqNullSafe(F.col(_HOT_PREFIX + k)) for k in on], "left")
-    salted_base = salted_base.select(
-        *base_columns,
-        F.when(F.col(_SALTS).isNull(), F.lit(0))
-         .otherwise(F.pmod(F.xxhash64(*base_columns, F.spark_partition_id()), F.col(_SALTS)))
-         .cast("int").alias(_SALT))
-    copied_lookup = lookup.join(hot, [F.col(k) == F.col(_HOT_PREFIX + k) for k in on], "left")
-    copied_lookup = copied_lookup.select(
-        *[F.col(c) for c in lookup.columns],
-        F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_SALTS), F.lit(1)) - 1)).alias(_SALT))
-    return salted_base.join(copied_lookup, [*on, _SALT], how).drop(_SALT)
-
-
-def adaptive_join(base: DataFrame, other: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
-    """Equi-join that leaves the strategy to the optimizer and adaptive execution.
-
-    For inputs sized like metadata (catalog rowsets, per-model summaries),
-    where measuring a side first would cost more than the join: the plan
-    broadcasts a side whose file statistics are small, and adaptive execution
-    re-plans from the actual shuffle sizes otherwise.
-    """
-    return _keep_base_order(base.join(other, list(on), how), base, how)
-
-
-def keep_matching(base: DataFrame, keys: DataFrame, on: Sequence[str], **kwargs) -> DataFrame:
+def keep_matching(base: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """Rows of ``base`` whose ``on`` values occur in ``keys`` (a semi join); never multiplies rows."""
-    return lookup_join(base, keys.select(*on), on, "left_semi", **kwargs)
+    return lookup_join(base, keys.select(*on), on, "left_semi")
 
 
-def drop_matching(base: DataFrame, keys: DataFrame, on: Sequence[str], **kwargs) -> DataFrame:
+def drop_matching(base: DataFrame, keys: DataFrame, on: Sequence[str]) -> DataFrame:
     """Rows of ``base`` whose ``on`` values occur nowhere in ``keys`` (an anti join)."""
-    return lookup_join(base, keys.select(*on), on, "left_anti", **kwargs)
+    return lookup_join(base, keys.select(*on), on, "left_anti")

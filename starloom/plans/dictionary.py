@@ -12,13 +12,13 @@ each other in both directions.
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import datetime
+from datetime import datetime, timezone
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.formats import id_to_flag
-from starloom.operators.joins import adaptive_join
+from starloom.operators.joins import lookup_join
 
 DEFAULT_ENVIRONMENT = "Development"
 DEFAULT_BUILD = "0"
@@ -78,9 +78,11 @@ def dict_format_strings(formats: DataFrame) -> DataFrame:
 
 
 def refresh_time_column(refresh_time: datetime | None = None) -> Column:
-    """The refresh instant: the given UTC time, or the time of the run."""
+    """The refresh instant: the given time, in UTC unless it names its zone, or the time of the run."""
     if refresh_time is None:
         return F.current_timestamp()
+    if refresh_time.tzinfo is None:
+        refresh_time = refresh_time.replace(tzinfo=timezone.utc)
     return F.lit(refresh_time).cast("timestamp")
 
 
@@ -104,7 +106,7 @@ def slicer_check_columns(tables: DataFrame, columns: DataFrame) -> DataFrame:
     """Per dictionary table, 1 if any dictionary column belongs to it, else 0."""
     owners = columns.select("ModelName", F.col("TableID").alias("ID")).distinct() \
         .withColumn("_has_columns", F.lit(True))
-    flagged = adaptive_join(tables.select("ModelName", "ID", "Table_Name"), owners, ["ModelName", "ID"])
+    flagged = lookup_join(tables.select("ModelName", "ID", "Table_Name"), owners, ["ModelName", "ID"])
     return flagged.select("ModelName", "ID", "Table_Name",
                           F.col("_has_columns").isNotNull().cast("int").alias("Slicer_CheckColumns"))
 
@@ -117,16 +119,16 @@ def _chosen_tables(tables: DataFrame, table_names: Iterable[str]) -> DataFrame:
 def columns_for_tables(tables: DataFrame, columns: DataFrame, table_names: Iterable[str]) -> DataFrame:
     """Dictionary columns of the chosen (visible) tables: the table filter flows to columns."""
     chosen = _chosen_tables(tables, table_names).withColumnRenamed("ID", "TableID")
-    return adaptive_join(columns, chosen, ["ModelName", "TableID"], "left_semi")
+    return lookup_join(columns, chosen, ["ModelName", "TableID"], "left_semi")
 
 
 def calculation_items_for_tables(tables: DataFrame, groups: DataFrame, items: DataFrame,
                                  table_names: Iterable[str]) -> DataFrame:
     """Calculation items reached from chosen tables through their calculation groups."""
     chosen = _chosen_tables(tables, table_names).withColumnRenamed("ID", "TableID")
-    reached_groups = adaptive_join(groups, chosen, ["ModelName", "TableID"], "left_semi")
+    reached_groups = lookup_join(groups, chosen, ["ModelName", "TableID"], "left_semi")
     reached = reached_groups.select("ModelName", F.col("ID").alias("CalculationGroupID"))
-    return adaptive_join(items, reached, ["ModelName", "CalculationGroupID"], "left_semi")
+    return lookup_join(items, reached, ["ModelName", "CalculationGroupID"], "left_semi")
 
 
 def items_and_formats(items: DataFrame, formats: DataFrame, item_filter: Column | None = None,
@@ -141,8 +143,8 @@ def items_and_formats(items: DataFrame, formats: DataFrame, item_filter: Column
     chosen_formats = formats.where(format_filter) if format_filter is not None else formats
     if format_filter is not None:
         keys = chosen_formats.select("ModelName", F.col("ID").alias("FormatStringDefinitionID"))
-        chosen_items = adaptive_join(chosen_items, keys, ["ModelName", "FormatStringDefinitionID"], "left_semi")
+        chosen_items = lookup_join(chosen_items, keys, ["ModelName", "FormatStringDefinitionID"], "left_semi")
     if item_filter is not None:
         keys = chosen_items.select("ModelName", F.col("FormatStringDefinitionID").alias("ID"))
-        chosen_formats = adaptive_join(chosen_formats, keys, ["ModelName", "ID"], "left_semi")
+        chosen_formats = lookup_join(chosen_formats, keys, ["ModelName", "ID"], "left_semi")
     return chosen_items, chosen_formats

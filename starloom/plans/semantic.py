@@ -21,7 +21,7 @@ are joined.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -97,6 +97,13 @@ class StarModel:
     relationships: list[Relationship]
     measures: dict[str, Measure] = field(default_factory=dict)
 
+    def using(self, from_column: str) -> "StarModel":
+        """This model with the relationship of ``from_column`` active, and others to its dimension inactive."""
+        dimension = next(r.dimension for r in self.relationships if r.from_column == from_column)
+        return replace(self, relationships=[
+            replace(r, active=r.from_column == from_column) if r.dimension == dimension else r
+            for r in self.relationships])
+
     def relationship(self, dimension: str) -> Relationship:
         """The single active relationship reaching ``dimension``."""
         active = [r for r in self.relationships if r.dimension == dimension and r.active]
@@ -133,7 +140,9 @@ def filtered_fact(model: StarModel, filters: Sequence[DimensionFilter] = ()) ->
         dim = model.dimensions[flt.dimension]
         if not flt.include_blank:
             members = dim.where(flt.predicate).select(F.col(rel.to_column).alias(rel.from_column))
-            fact = keep_matching(fact, members, [rel.from_column])
+            # The range of the passing keys reaches the fact's scan, which then skips files outside it.
+            low, high = members.agg(F.min(rel.from_column), F.max(rel.from_column)).first()
+            fact = keep_matching(fact.where(F.col(rel.from_column).between(low, high)), members, [rel.from_column])
             continue
         # Drop only rows whose key has no passing dimension row; NULL and
         # unmatched keys have no dimension row at all, so they stay.

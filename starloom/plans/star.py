@@ -8,10 +8,8 @@ one row per order line (copies included) and per matching dimension row.
 Plan shape of the fact, chosen for very large inputs: orders are joined to the
 customer keys and given their date key first (orders are about a third of the
 size of the lines), and only then are lines joined to orders on ``OrderID``
-and to the product keys on ``StockItemID``. Each lookup is broadcast when its
-measured size allows and otherwise sort-merge joined with hot keys salted
-(see :mod:`starloom.operators.joins`). The date key is computed from the order
-date, so the fact never joins the calendar.
+and to the product keys on ``StockItemID``. The date key is computed from the
+order date, so the fact never joins the calendar.
 """
 
 from __future__ import annotations
@@ -26,7 +24,6 @@ from starloom.functions.dates import (calendar_week, iso_week, month_name, quart
                                       year_start)
 from starloom.operators.joins import lookup_join
 from starloom.operators.keys import surrogate_key
-from starloom.sources.raw import RawSources
 
 DIM_CUSTOMER_COLUMNS = ["CustomerKey", "CustomerID", "CustomerName", "WebsiteURL",
                         "CustomerCategoryName", "BuyingGroupName"]
@@ -38,6 +35,9 @@ FCT_ORDERS_COLUMNS = ["CustomerKey", "ProductKey", "DateKey", "Quantity", "Sales
 
 SALES_AMOUNT_TYPE = "decimal(19,4)"
 
+# Order dates and the fact keys that lead from them to the calendar.
+ROLE_DATES = {"OrderDate": "DateKey", "ExpectedDeliveryDate": "ShipDateKey"}
+
 # Day limit of the calendar as originally written: a tally of four digits.
 LITERAL_CALENDAR_DAYS = 10_000
 
@@ -129,19 +129,21 @@ def build_dim_date(orders: DataFrame, max_days: int | None = None) -> DataFrame:
 
 
 def order_keys(orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
-    """(OrderID, CustomerKey, DateKey) per order and matching customer row."""
-    keyed = lookup_join(orders.select("OrderID", "CustomerID", "OrderDate"),
-                        dim_customer.select("CustomerID", "CustomerKey"), ["CustomerID"])
-    return keyed.select("OrderID", "CustomerKey",
-                        smart_date_key(F.col("OrderDate").cast("date")).alias("DateKey"))
+    """(OrderID, CustomerKey, DateKey) per order and matching customer row.
+
+    Orders that come with ``ExpectedDeliveryDate`` also get a ``ShipDateKey``.
+    """
+    keyed = lookup_join(orders, dim_customer.select("CustomerID", "CustomerKey"), ["CustomerID"])
+    return keyed.select("OrderID", "CustomerKey", *[
+        smart_date_key(F.col(date).cast("date")).alias(key) for date, key in ROLE_DATES.items() if date in orders.columns])
 
 
 def fact_columns(df: DataFrame) -> DataFrame:
-    """Project joined lines onto the fact's five columns."""
+    """Project joined lines onto the fact's columns."""
     return df.select(
         F.col("CustomerKey").cast("bigint").alias("CustomerKey"),
         F.col("ProductKey").cast("bigint").alias("ProductKey"),
-        F.col("DateKey").cast("bigint").alias("DateKey"),
+        *[F.col(key).cast("bigint").alias(key) for key in ROLE_DATES.values() if key in df.columns],
         F.col("Quantity").cast("bigint").alias("Quantity"),
         (F.col("UnitPrice") * F.col("Quantity")).cast(SALES_AMOUNT_TYPE).alias("SalesAmount"),
     )
@@ -156,24 +158,11 @@ def build_fct_orders(order_lines: DataFrame, orders: DataFrame, dim_customer: Da
     SalesAmount is UnitPrice x Quantity, exact, NULL if either is NULL.
     """
     lines = order_lines.select("OrderID", "StockItemID", "Quantity", "UnitPrice")
-    # A left join never loses rows, so the orders scan bounds the keyed orders from
-    # below: when the scan alone is too large to broadcast, the join is not run to find out.
-    joined = lookup_join(lines, order_keys(orders, dim_customer), ["OrderID"],
-                         rows_floor=orders.select("OrderID"))
+    joined = lookup_join(lines, order_keys(orders, dim_customer), ["OrderID"])
     joined = lookup_join(joined, dim_product.select("StockItemID", "ProductKey"), ["StockItemID"])
     return fact_columns(joined)
 
 
-def build_star(raw: RawSources) -> StarTables:
-    """All four tables from the raw sources; the fact uses these very dimensions."""
-    dim_customer = build_dim_customer(raw.customers, raw.customer_categories, raw.buying_groups)
-    dim_product = build_dim_product(raw.stock_items, raw.colors, raw.suppliers,
-                                    raw.supplier_categories)
-    dim_date = build_dim_date(raw.orders)
-    fct_orders = build_fct_orders(raw.order_lines, raw.orders, dim_customer, dim_product)
-    return StarTables(dim_customer, dim_product, dim_date, fct_orders)
-
-
 def literal_product_join_size(order_lines: DataFrame, orders: DataFrame,
                               dim_customer: DataFrame, dim_product: DataFrame) -> DataFrame:
     """Rows the fact would have if its product join compared the line's item with itself.

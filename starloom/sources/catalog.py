@@ -25,6 +25,13 @@ CATALOG_COLUMNS: dict[str, dict[str, str]] = {
         "ModelName": "string", "ID": "bigint", "TableID": "bigint", "Name": "string",
         "Description": "string", "Expression": "string", "FormatString": "string",
         "DisplayFolder": "string", "IsHidden": "boolean"},
+    "catalog_calculation_groups": {
+        "ModelName": "string", "ID": "bigint", "TableID": "bigint", "Description": "string"},
+    "catalog_calculation_items": {
+        "ModelName": "string", "ID": "bigint", "CalculationGroupID": "bigint",
+        "FormatStringDefinitionID": "bigint", "Name": "string", "Description": "string",
+        "Expression": "string", "Ordinal": "int"},
+    "catalog_format_strings": {"ModelName": "string", "ID": "bigint", "Expression": "string"},
 }
 
 # Column data-type codes of the catalog and their names.
@@ -65,12 +72,3 @@ def data_type_name(code) -> F.Column:
     for value, name in sorted(DATA_TYPE_NAMES.items(), reverse=True):
         expr = F.when(code == value, F.lit(name)).otherwise(expr)
     return expr
-
-
-def calculation_groups_rowset(tables: DataFrame) -> DataFrame:
-    """Calculation groups, one per catalog table with a non-zero ``CalculationGroupID``."""
-    return (tables.where(F.col("CalculationGroupID") != 0)
-            .select("ModelName",
-                    F.col("CalculationGroupID").alias("ID"),
-                    F.col("ID").alias("TableID"),
-                    "Description"))

@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-# Columns the star build reads from each raw table, with the type each is cast to.
+# Columns the star build reads from each raw table, with the type each is cast to;
+# a plain "decimal" keeps the precision and scale that are stored.
 REQUIRED_COLUMNS: dict[str, dict[str, str]] = {
     "sales_customers": {
         "CustomerID": "bigint", "CustomerName": "string", "WebsiteURL": "string",
@@ -31,7 +32,7 @@ REQUIRED_COLUMNS: dict[str, dict[str, str]] = {
     "purchasing_supplier_categories": {"SupplierCategoryID": "bigint", "SupplierCategoryName": "string"},
     "sales_orders": {"OrderID": "bigint", "CustomerID": "bigint", "OrderDate": "date"},
     "sales_order_lines": {
-        "OrderID": "bigint", "StockItemID": "bigint", "Quantity": "int", "UnitPrice": "decimal(18,2)"},
+        "OrderID": "bigint", "StockItemID": "bigint", "Quantity": "int", "UnitPrice": "decimal"},
 }
 
 # The natural key of each raw table.
@@ -82,8 +83,8 @@ def require_columns(df: DataFrame, table: str, required: dict[str, str],
                     lenient: bool = False) -> DataFrame:
     """Select and cast the required columns, failing on a missing or unusable one.
 
-    With ``lenient`` a value that does not convert becomes NULL instead of
-    failing the job.
+    With ``lenient`` a column may have any type, and a value that does not
+    convert becomes NULL instead of failing the job.
     """
     fields = {f.name: f.dataType for f in df.schema.fields}
     missing = [c for c in required if c not in fields]
@@ -91,11 +92,13 @@ def require_columns(df: DataFrame, table: str, required: dict[str, str],
         raise SourceSchemaError(f"{table} lacks required columns {missing}")
     unusable = [f"{c} ({fields[c].simpleString()})" for c, t in required.items()
                 if not _usable(fields[c], t)]
-    if unusable:
+    if unusable and not lenient:
         raise SourceSchemaError(f"{table} holds columns in unusable types: {unusable}")
     if lenient:
         return df.select(*[F.col(c).try_cast(t).alias(c) for c, t in required.items()])
-    return df.select(*[F.col(c).cast(t).alias(c) for c, t in required.items()])
+    as_stored = lambda found: found if isinstance(found, T.DecimalType) else "decimal(19,0)"
+    return df.select(*[F.col(c).cast(as_stored(fields[c]) if t == "decimal" else t).alias(c)
+                       for c, t in required.items()])
 
 
 def read_source(spark: SparkSession, source_dir: str, table: str) -> DataFrame:

@@ -4,8 +4,8 @@ Order lines are read with Structured Streaming's file source; everything else
 (orders and the keyed dimensions) is fixed for the run. Before the stream
 starts, the two lookups the fact needs are written once to the run's folder:
 (OrderID, CustomerKey, DateKey) and (StockItemID, ProductKey). Each
-micro-batch then joins its new lines to those stored lookups (broadcast when
-their measured size allows) and appends fact rows to a Parquet sink.
+micro-batch then joins its new lines to those stored lookups and appends fact
+rows to a Parquet sink.
 
 The sink and the source offsets share one checkpoint folder, so every input
 file is turned into fact rows exactly once: a restart with the same folders
@@ -15,18 +15,16 @@ see files of committed batches.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.operators.joins import fits_broadcast
 from starloom.plans.star import fact_columns, order_keys
-from starloom.sources.raw import REQUIRED_COLUMNS
-
-LINE_COLUMNS = REQUIRED_COLUMNS["sales_order_lines"]
-
+from starloom.sources.raw import REQUIRED_COLUMNS, require_columns
+from starloom.sources.storage import exists
 
 @dataclass(frozen=True)
 class StreamFolders:
@@ -42,18 +40,22 @@ class StreamFolders:
         return cls(f"{root}/lookups", f"{root}/fct_orders", f"{root}/checkpoint")
 
 
-def store_lookups(orders: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
+def fixed_lookups(orders: DataFrame, dim_customer: DataFrame, dim_product: DataFrame,
                   folder: str) -> tuple[DataFrame, DataFrame]:
-    """Write the stream's two fixed lookups once and return them as read back."""
-    spark = orders.sparkSession
-    order_path, product_path = f"{folder}/order_keys", f"{folder}/product_keys"
-    order_keys(orders, dim_customer).write.mode("errorifexists").parquet(order_path)
-    dim_product.select("StockItemID", "ProductKey").write.mode("errorifexists").parquet(product_path)
-    return spark.read.parquet(order_path), spark.read.parquet(product_path)
+    """The stream's two lookups, written by its first run and read by all later ones.
 
-
-def _lookup(df: DataFrame) -> DataFrame:
-    return F.broadcast(df) if fits_broadcast(df) else df
+    They are written below a new name, which is noted once both are complete; a
+    run that stopped before leaves no note, and the next one writes them anew.
+    """
+    spark = orders.sparkSession
+    noted = spark.read.schema("path string").parquet(f"{folder}/ready") if exists(spark, f"{folder}/ready") else None
+    row = noted.orderBy("path").first() if noted is not None else None
+    path = row.path if row else f"{folder}/{uuid.uuid4().hex}"
+    if not row:
+        order_keys(orders, dim_customer).write.parquet(f"{path}/order_keys")
+        dim_product.select("StockItemID", "ProductKey").write.parquet(f"{path}/product_keys")
+        spark.range(1).select(F.lit(path).alias("path")).write.mode("append").parquet(f"{folder}/ready")
+    return spark.read.parquet(f"{path}/order_keys"), spark.read.parquet(f"{path}/product_keys")
 
 
 def start_fact_stream(spark: SparkSession, lines_path: str, order_lookup: DataFrame,
@@ -65,10 +67,9 @@ def start_fact_stream(spark: SparkSession, lines_path: str, order_lookup: DataFr
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = reader.parquet(lines_path).select(
-        *[F.col(c).cast(t).alias(c) for c, t in LINE_COLUMNS.items()])
-    joined = lines.join(_lookup(order_lookup), ["OrderID"], "left")
-    joined = joined.join(_lookup(product_lookup), ["StockItemID"], "left")
+    lines = require_columns(reader.parquet(lines_path), "sales_order_lines", REQUIRED_COLUMNS["sales_order_lines"])
+    joined = lines.join(order_lookup, ["OrderID"], "left")
+    joined = joined.join(product_lookup, ["StockItemID"], "left")
     writer = (fact_columns(joined).writeStream.format("parquet")
               .option("path", folders.output)
               .option("checkpointLocation", folders.checkpoint)
@@ -79,20 +80,13 @@ def start_fact_stream(spark: SparkSession, lines_path: str, order_lookup: DataFr
 
 def run_fact_stream(spark: SparkSession, lines_path: str, orders: DataFrame,
                     dim_customer: DataFrame, dim_product: DataFrame, folders: StreamFolders,
-                    lookups_ready: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
+                    max_files_per_trigger: int | None = None) -> DataFrame:
     """Consume every line file available now, then return the sink's fact rows.
 
-    Pass ``lookups_ready=True`` when restarting a stream whose lookups were
-    already stored in ``folders.lookups``.
+    Called again with the same folders it goes on where the last run stopped.
     """
-    if lookups_ready:
-        order_lookup = spark.read.parquet(f"{folders.lookups}/order_keys")
-        product_lookup = spark.read.parquet(f"{folders.lookups}/product_keys")
-    else:
-        order_lookup, product_lookup = store_lookups(orders, dim_customer, dim_product,
-                                                     folders.lookups)
-    query = start_fact_stream(spark, lines_path, order_lookup, product_lookup, folders,
-                              max_files_per_trigger=max_files_per_trigger)
+    lookups = fixed_lookups(orders, dim_customer, dim_product, folders.lookups)
+    query = start_fact_stream(spark, lines_path, *lookups, folders, max_files_per_trigger=max_files_per_trigger)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

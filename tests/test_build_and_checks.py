@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.jobs import build, quality
-from starloom.sources.storage import table_location
+from starloom.jobs.common import STAR_TABLE_NAMES, star_tables, store_star, stored_star_tables
+from starloom.sources.raw import REQUIRED_COLUMNS
+from starloom.sources.storage import publish_version, table_location
 from tests.reference import assert_same_rows
 
 BUILD_JOBS = {
@@ -66,15 +70,37 @@ def test_rebuild_replaces_every_table_whole(spark, sf0001):
     assert report.count() == 9
 
 
-def test_fact_rows_equal_line_rows_when_dimension_keys_are_unique(spark, sf001):
-    built = build.build_star_schema(spark, sf001)
-    counts = {r.table_name: r.row_count for r in built.collect()}
-    lines = spark.read.parquet(f"{sf001}/sales_order_lines.parquet").count()
-    customers = spark.read.parquet(f"{sf001}/sales_customers.parquet")
-    repeated_ids = customers.groupBy("CustomerID").count().where("count > 1").count()
-    assert counts["fct_orders"] >= lines
-    if repeated_ids == 0:
-        assert counts["fct_orders"] == lines
+def test_fact_has_a_row_for_each_version_of_the_customer(spark, sf001):
+    star = star_tables(spark, sf001)
+    read = lambda table: spark.read.parquet(f"{sf001}/{table}.parquet")
+    versions = Counter(r.CustomerID for r in star.dim_customer.select("CustomerID").collect())
+    customer = {r.OrderID: r.CustomerID for r in read("sales_orders").select("OrderID", "CustomerID").collect()}
+    lines = [r.OrderID for r in read("sales_order_lines").select("OrderID").collect()]
+    assert max(versions.values()) > 1
+    assert star.fct_orders.count() == sum(max(1, versions.get(customer.get(order), 0)) for order in lines)
+
+
+def test_second_report_reads_the_stored_star_until_a_source_changes(spark, sf0001, tmp_path):
+    for table in REQUIRED_COLUMNS:
+        spark.read.parquet(f"{sf0001}/{table}.parquet").write.parquet(f"{tmp_path}/{table}.parquet")
+    source = str(tmp_path)
+    first, second = (star_tables(spark, source).fct_orders for _ in range(2))
+    assert first.inputFiles() == second.inputFiles()
+    lines = spark.read.parquet(f"{source}/sales_order_lines.parquet")
+    lines.limit(7).write.mode("append").parquet(f"{source}/sales_order_lines.parquet")
+    assert star_tables(spark, source).fct_orders.count() > first.count()
+
+
+def test_readers_between_two_publishing_steps_see_one_build(spark, sf001, sf0001):
+    build.build_star_schema(spark, sf0001)
+    old = stored_star_tables(spark).as_dict()
+    path = store_star(spark, sf001)
+    for table in STAR_TABLE_NAMES:
+        seen = stored_star_tables(spark).as_dict()
+        assert all(seen[t].inputFiles() == old[t].inputFiles() for t in old)
+        publish_version(spark, table, f"{path}/{table}")
+    new = [f for t in stored_star_tables(spark).as_dict().values() for f in t.inputFiles()]
+    assert all(f"/{path.rsplit('/', 1)[1]}/" in f for f in new)
 
 
 def test_dimension_keys_are_one_to_n(spark, odd):

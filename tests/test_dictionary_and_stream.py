@@ -4,27 +4,30 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from datetime import datetime
+from datetime import datetime, timezone
 
 import pytest
 from pyspark.sql import functions as F
 
 from starloom.jobs import conventions, dictionary
+from starloom.jobs.common import star_tables
+from starloom.jobs.streaming import fct_orders_stream
 from starloom.plans import dictionary as plans
-from starloom.plans.star import build_dim_customer, build_dim_product, build_fct_orders
 from starloom.sources.raw import read_raw_sources, source_path
-from starloom.streaming.fact_stream import StreamFolders, run_fact_stream
+from starloom.streaming.fact_stream import fixed_lookups
 from tests.reference import assert_same_rows
 
 DICTIONARY_JOBS = ["dict_tables", "dict_columns", "dict_measures", "dict_measure_counts",
-                   "slicer_check_columns", "dict_columns_for_tables", "dict_calculation_groups"]
+                   "slicer_check_columns", "dict_columns_for_tables", "dict_calculation_groups",
+                   "dict_calculation_items", "dict_format_strings", "dict_filter_tables_to_calculation_items",
+                   "dict_filter_items_and_formats"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.1", "odd"])
 @pytest.mark.parametrize("name", DICTIONARY_JOBS)
 def test_dictionary_job_matches_reference(spark, data_root, folder, name):
     source = f"{data_root}/{folder}"
-    assert_same_rows(getattr(dictionary, name)(spark, source), name, source)
+    assert assert_same_rows(getattr(dictionary, name)(spark, source), name, source) > 0
 
 
 @pytest.mark.parametrize("name", ["catalog_column_inventory", "mark_date_table"])
@@ -35,9 +38,10 @@ def test_catalog_job_matches_reference(spark, data_root, name):
 
 def test_dataset_metadata_row(spark, sf001):
     when = datetime(2024, 3, 7, 12, 30, 15)
+    instant = when.replace(tzinfo=timezone.utc).timestamp()
     rows = dictionary.dict_dataset_metadata(spark, sf001, dataset="No Such Model", environment="Test",
                                             build="42", refresh_time=when).collect()
-    assert [tuple(r) for r in rows] == [(when, "Test", "42", "No Such Model")]
+    assert [(r[0].timestamp(), *r[1:]) for r in rows] == [(instant, "Test", "42", "No Such Model")]
     default = dictionary.dict_dataset_metadata(spark, sf001).first()
     assert (default.Environment, default.Build_Number) == ("Development", "0")
 
@@ -73,25 +77,36 @@ def test_calculation_items_and_format_strings_filter_each_other(spark):
     assert unfiltered_items.count() == 2 and unfiltered_formats.count() == 2
 
 
-def test_stream_resumes_without_loss_or_duplicates(spark, sf001, tmp_path):
-    raw = read_raw_sources(spark, sf001)
-    dim_customer = build_dim_customer(raw.customers, raw.customer_categories, raw.buying_groups)
-    dim_product = build_dim_product(raw.stock_items, raw.colors, raw.suppliers, raw.supplier_categories)
-    expected = Counter(tuple(r) for r in build_fct_orders(raw.order_lines, raw.orders, dim_customer,
-                                                          dim_product).collect())
-    landing = tmp_path / "landing"
+def _source_with_lines(spark, sf001, folder, parts):
+    """A source folder whose order lines are a folder that files arrive in."""
+    for entry in os.listdir(sf001):
+        if entry.endswith(".parquet") and entry != "sales_order_lines.parquet":
+            os.symlink(f"{sf001}/{entry}", folder / entry)
     lines = spark.read.parquet(source_path(sf001, "sales_order_lines"))
-    parts = [lines.where(F.pmod(F.col("OrderLineID"), F.lit(3)) == i) for i in range(3)]
-    folders = StreamFolders.under(str(tmp_path / "stream"))
-    for i, part in enumerate(parts[:2]):
-        part.write.parquet(str(landing / f"batch{i}"))
-        os.replace(next((landing / f"batch{i}").glob("part-*.parquet")), landing / f"lines{i}.parquet")
-    first = run_fact_stream(spark, str(landing / "*.parquet"), raw.orders, dim_customer, dim_product,
-                            folders, max_files_per_trigger=1).count()
-    parts[2].write.parquet(str(landing / "batch2"))
-    os.replace(next((landing / "batch2").glob("part-*.parquet")), landing / "lines2.parquet")
-    resumed = run_fact_stream(spark, str(landing / "*.parquet"), raw.orders, dim_customer, dim_product,
-                              folders, lookups_ready=True)
-    got = Counter(tuple(r) for r in resumed.collect())
-    assert first < sum(expected.values())
+    for i in range(parts):
+        yield lines.where(F.pmod(F.col("OrderLineID"), F.lit(parts)) == i).write.mode("append").parquet(
+            str(folder / "sales_order_lines.parquet"))
+
+
+def test_stream_job_goes_on_where_it_stopped(spark, sf001, tmp_path):
+    source = str(tmp_path)
+    arriving = _source_with_lines(spark, sf001, tmp_path, 3)
+    next(arriving)
+    first = fct_orders_stream(spark, source).count()
+    for _ in arriving:
+        pass
+    got = Counter(tuple(r) for r in fct_orders_stream(spark, source).collect())
+    assert first < sum(got.values())
+    assert got == Counter(tuple(r) for r in fct_orders_stream(spark, source).collect())
+    expected = Counter(tuple(r) for r in star_tables(spark, sf001).fct_orders.collect())
     assert got == expected
+
+
+def test_half_written_stream_lookups_are_written_again(spark, sf001, tmp_path):
+    star, raw = star_tables(spark, sf001), read_raw_sources(spark, sf001)
+    keys = star.dim_product.select("StockItemID", "ProductKey")
+    keys.limit(1).write.parquet(str(tmp_path / "stopped" / "product_keys"))
+    for _ in range(2):
+        _, products = fixed_lookups(raw.orders, star.dim_customer, star.dim_product, str(tmp_path))
+        assert products.count() == keys.count()
+    assert sum(1 for entry in tmp_path.iterdir() if entry.name not in ("stopped", "ready")) == 1

@@ -7,8 +7,13 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup_join, measure_size, salted_join
+from starloom.operators.joins import lookup_join
+from starloom.functions.formats import format_measure
+from starloom.jobs.common import star_tables
+from starloom.jobs.reports import quantity_by_product_for_year
 from starloom.operators.keys import surrogate_key
+from starloom.plans.star import build_fct_orders
+from starloom.sources.raw import REQUIRED_COLUMNS, SourceSchemaError, read_raw_sources, require_columns
 
 
 @pytest.fixture(scope="module")
@@ -26,39 +31,31 @@ def skewed(spark):
     return base, lookup
 
 
-@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
-def test_salted_join_equals_plain_join(spark, skewed, how):
-    base, lookup = skewed
-    plain = Counter(tuple(r) for r in base.join(lookup, ["k"], how).collect())
-    salted_df = salted_join(base, lookup, ["k"], how, task_rows=25)
-    assert Counter(tuple(r) for r in salted_df.collect()) == plain
-    assert salted_df.columns == base.join(lookup, ["k"], how).columns
-
-
-def test_salting_splits_the_hot_key(spark, skewed):
-    base, lookup = skewed
-    plan = salted_join(base, lookup, ["k"], "left", task_rows=25)._jdf.queryExecution().toString()
-    assert "_starloom_salt" in plan
+def _matches(rows, lookup, how):
+    """The join by hand: every row against every lookup row."""
+    out = Counter()
+    for row in rows:
+        found = [label for k, label in lookup if k is not None and k == row[0]]
+        if how == "left_semi":
+            out[row] += bool(found)
+        elif how == "left_anti":
+            out[row] += not found
+        else:
+            for label in found or ([None] if how == "left" else []):
+                out[(*row, label)] += 1
+    return +out
 
 
-def test_lookup_join_broadcasts_only_measured_small_lookups(spark, skewed):
+@pytest.mark.parametrize("threshold", ["-1", "10m"])
+@pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
+def test_lookup_join_with_hot_and_null_keys(spark, skewed, how, threshold):
     base, lookup = skewed
-    small = lookup_join(base, lookup, ["k"])._jdf.queryExecution().executedPlan().toString()
-    assert "BroadcastHashJoin" in small
-    spark.conf.set("spark.starloom.broadcastMaxBytes", "10")
+    expected = _matches([tuple(r) for r in base.collect()], [tuple(r) for r in lookup.collect()], how)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
     try:
-        large = lookup_join(base, lookup, ["k"], task_rows=25)
-        assert Counter(tuple(r) for r in large.collect()) == Counter(
-            tuple(r) for r in base.join(lookup, ["k"], "left").collect())
+        assert Counter(tuple(r) for r in lookup_join(base, lookup, ["k"], how).collect()) == expected
     finally:
-        spark.conf.unset("spark.starloom.broadcastMaxBytes")
-
-
-def test_measure_size_counts_rows_and_text(spark):
-    df = spark.createDataFrame([(1, "ab"), (2, None), (3, "é")], "id bigint, s string")
-    size = measure_size(df)
-    assert size.rows == 3
-    assert size.bytes == 3 * (16 + 8) + 2 + 2
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
 
 
 @pytest.mark.parametrize("partitions", [1, 3, 8])
@@ -87,8 +84,55 @@ def test_surrogate_key_of_empty_input(spark):
     assert surrogate_key(empty, ["k"], "sk").columns == ["sk", "k", "v"]
 
 
-def test_fact_plan_has_no_nested_loop_join_or_python(spark, sf001):
-    from starloom.jobs.common import star_tables
-    plan = star_tables(spark, sf001).fct_orders._jdf.queryExecution().executedPlan().toString()
-    assert "NestedLoopJoin" not in plan and "Python" not in plan
-    assert "Scan parquet" in plan
+def test_large_dimensions_read_the_order_lines_once(spark, sf001):
+    raw = read_raw_sources(spark, sf001)
+    dims = [spark.read.parquet(f"{sf001}/{t}.parquet").select(k, F.monotonically_increasing_id().alias(name))
+            for t, k, name in (("sales_customers", "CustomerID", "CustomerKey"),
+                               ("warehouse_stock_items", "StockItemID", "ProductKey"))]
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = build_fct_orders(raw.order_lines, raw.orders, *dims)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert plan.count("sales_order_lines.parquet") == 1
+    assert "SortMergeJoin" in plan and "NestedLoopJoin" not in plan and "Python" not in plan
+
+
+def test_prices_keep_their_stored_scale(spark, sf0001, tmp_path):
+    for table in REQUIRED_COLUMNS:
+        source = spark.read.parquet(f"{sf0001}/{table}.parquet")
+        if table == "sales_order_lines":
+            source = source.withColumn("UnitPrice", F.lit("1.2345").cast("decimal(18,4)")).withColumn("Quantity", F.lit(3))
+        source.write.parquet(f"{tmp_path}/{table}.parquet")
+    amounts = star_tables(spark, str(tmp_path)).fct_orders.select("SalesAmount").distinct().collect()
+    assert [str(r.SalesAmount) for r in amounts] == ["3.7035"]
+
+
+def test_missing_column_stops_the_build(spark, sf0001, tmp_path):
+    for table in REQUIRED_COLUMNS:
+        source = spark.read.parquet(f"{sf0001}/{table}.parquet").limit(5)
+        source.drop("StockItemID" if table == "sales_order_lines" else "none").write.parquet(f"{tmp_path}/{table}.parquet")
+    with pytest.raises(SourceSchemaError, match="StockItemID"):
+        star_tables(spark, str(tmp_path))
+
+
+def test_unreadable_cells_load_as_null(spark):
+    cells = spark.createDataFrame([("M", "12", "#,0"), ("M", "twelve", "0")], "ModelName string, ID string, Expression string")
+    loaded = require_columns(cells, "rowset", {"ModelName": "string", "ID": "bigint"}, lenient=True)
+    assert [r.ID for r in loaded.collect()] == [12, None]
+    with pytest.raises(SourceSchemaError):
+        require_columns(cells, "rowset", {"ID": "bigint"})
+
+
+@pytest.mark.parametrize("pattern, text", [("#,##0", "1,234,568"), ("#,0", "1,234,568"), ("0", "1234568"),
+                                           ("$ #,##0", "$ 1,234,568")])
+def test_number_formats(spark, pattern, text):
+    number = F.lit("1234567.5").cast("decimal(18,2)")
+    assert spark.range(1).select(format_measure(number, pattern)).first()[0] == text
+
+
+def test_date_filter_reaches_the_fact_scan(spark, sf001):
+    report = quantity_by_product_for_year(spark, sf001, 2024)
+    plan = report._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(DateKey,20240101), LessThanOrEqual(DateKey,20241231)" in plan
+    assert "sales_order_lines" not in plan
