@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starloom.plans.sales import sales_model
 from starloom.plans.semantic import StarModel
 from starloom.plans.star import (StarTables, build_dim_customer, build_dim_date, build_dim_product,
-                                 build_fct_orders)
+                                 build_fct_orders, described)
 from starloom.session import shuffle_partitions
 from starloom.sources.builds import latest_build, list_build, new_build_path, source_fingerprint
 from starloom.sources.raw import REQUIRED_COLUMNS, read_raw_sources
@@ -42,9 +42,10 @@ def store_star(spark: SparkSession, source_dir: str, root: str | None = None) ->
         "dim_date": build_dim_date(raw.orders),
     }
     for name, dim in dims.items():
-        dim.write.parquet(f"{path}/{name}")
+        described(dim).write.parquet(f"{path}/{name}")
     stored = [spark.read.parquet(f"{path}/{name}") for name in ("dim_customer", "dim_product")]
-    _by_date(build_fct_orders(raw.order_lines, raw.orders, *stored)).write.parquet(f"{path}/fct_orders")
+    fact = _by_date(build_fct_orders(raw.order_lines, raw.orders, *stored))
+    described(fact).write.parquet(f"{path}/fct_orders")
     list_build(spark, path, fingerprint, root)
     return path
 

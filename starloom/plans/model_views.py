@@ -53,7 +53,7 @@ def schema_catalog(spark: SparkSession, tables: dict[str, DataFrame], model: str
         table_rows.append((model, ordinal, name, None, 0, False, ordinal))
         for position, fld in enumerate(df.schema.fields):
             column_rows.append((model, column_id, ordinal, fld.name, position,
-                                type_code(fld.dataType), fld.metadata.get("description"),
+                                type_code(fld.dataType), fld.metadata.get("comment"),
                                 None, False))
             column_id += 1
     return Catalog(
@@ -102,6 +102,7 @@ def publish_views(tables: dict[str, DataFrame], listing: list[ViewColumn],
         df = tables[source_names[view]]
         projected = df.select(*[
             F.col(c.source_column).alias(c.column_name, metadata={
+                "comment": df.schema[c.source_column].metadata.get("comment", ""),
                 "source_column": c.source_column, "data_type": c.data_type,
                 "format_string": c.format_string, "is_hidden": c.is_hidden})
             for c in sorted(cols, key=lambda c: c.ordinal)])

@@ -33,6 +33,38 @@ DIM_DATE_COLUMNS = ["DateKey", "Date", "Year", "Quarter", "Month", "Day", "Month
                     "DayOfWeek", "DayOfWeekName", "DayOfYear", "Week", "ISOWeek"]
 FCT_ORDERS_COLUMNS = ["CustomerKey", "ProductKey", "DateKey", "Quantity", "SalesAmount"]
 
+# What each column of the star holds, for catalogs and published views.
+COLUMN_DESCRIPTIONS = {
+    "CustomerKey": "Number of the customer in this build of the star",
+    "CustomerID": "Id of the customer in the sales system",
+    "CustomerName": "Name of the customer",
+    "WebsiteURL": "Web site of the customer",
+    "CustomerCategoryName": "Kind of business the customer runs",
+    "BuyingGroupName": "Group that the customer buys with, if any",
+    "ProductKey": "Number of the product in this build of the star",
+    "StockItemID": "Id of the stock item in the warehouse system",
+    "ProductName": "Name of the product",
+    "ProductBrand": "Brand of the product, if it has one",
+    "ProductColour": "Colour of the product, if it has one",
+    "SupplierName": "Company that supplies the product",
+    "SupplierReference": "Our reference at the supplier",
+    "SupplierCategoryName": "Kind of goods the supplier deals in",
+    "DateKey": "Date as a number: year, month and day in eight digits",
+    "Date": "Calendar date",
+    "Year": "Calendar year",
+    "Quarter": "Quarter of the year, Qtr 1 to Qtr 4",
+    "Month": "Name of the month",
+    "Day": "Day of the month",
+    "MonthNumber": "Month of the year, 1 to 12",
+    "DayOfWeek": "Day of the week, 1 for Sunday",
+    "DayOfWeekName": "Name of the weekday",
+    "DayOfYear": "Day of the year, from 1",
+    "Week": "Week of the calendar year; weeks start on Sunday",
+    "ISOWeek": "ISO week number; weeks start on Monday",
+    "Quantity": "Units sold on the order line",
+    "SalesAmount": "Unit price times quantity",
+}
+
 SALES_AMOUNT_TYPE = "decimal(19,4)"
 
 # Order dates and the fact keys that lead from them to the calendar.
@@ -56,6 +88,12 @@ class StarTables:
                 "dim_date": self.dim_date, "fct_orders": self.fct_orders}
 
 
+def described(df: DataFrame) -> DataFrame:
+    """``df`` with the description of each star column as its comment."""
+    return df.select(*[F.col(c).alias(c, metadata={"comment": COLUMN_DESCRIPTIONS[c]})
+                       if c in COLUMN_DESCRIPTIONS else F.col(c) for c in df.columns])
+
+
 def build_dim_customer(customers: DataFrame, categories: DataFrame,
                        buying_groups: DataFrame) -> DataFrame:
     """One row per customer row and matching lookup rows, keyed in CustomerID order."""

@@ -132,3 +132,13 @@ def test_star_model_by_convention(spark, sf001):
     assert measures["# Quantity"].value == Decimal(total.Quantity)
     assert measures["£ Sales Amount"].value == total.SalesAmount
     assert measures["£ Sales Amount"].format_string == "$ #,##0"
+
+
+def test_views_describe_every_column(spark, sf0001):
+    from starloom.jobs.common import star_tables
+    from starloom.jobs.conventions import semantic_layer_views
+    assert semantic_layer_views(spark, sf0001).count() == 31
+    fields = [f for view in ("Customer", "Product", "Date", "Orders") for f in spark.table(view).schema]
+    stored = [f for table in star_tables(spark, sf0001).as_dict().values() for f in table.schema]
+    assert len(fields) == len(stored) == 31
+    assert all(f.metadata.get("comment") for f in [*fields, *stored])
