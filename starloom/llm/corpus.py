@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,9 @@ from starloom.sources.raw import read_table
 #: Lower-cases A-Z and nothing else, for bytes.translate on UTF-8 text.
 LOWER_ASCII = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
+#: Folders that this process has stored tables in.
+_STORED: list[str] = []
+
 _ARROW = {"boolean": pa.bool_(), "int": pa.int32(), "bigint": pa.int64(),
           "double": pa.float64(), "string": pa.string(), "array<bigint>": pa.list_(pa.int64()),
           "array<array<bigint>>": pa.list_(pa.list_(pa.int64()))}
@@ -72,9 +76,21 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     path = scratch_dir(df.sparkSession, purpose)
     df.write.parquet(path)
+    _STORED.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def only_last_table_stays(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that ``stored`` writes inside the block, but for the last one."""
+    first = len(_STORED)
+    yield
+    for path in _STORED[first:-1]:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+    del _STORED[first:-1]
+
+
 def keep_where(docs: DataFrame, keep: Callable[[list[str]], list[bool]]) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose text ``keep`` accepts; null counts as empty."""
     place = docs.columns.index("text")

@@ -17,6 +17,7 @@ Two documents without words are never alike. Documents with equal sets are.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,12 +25,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_components
-from starloom.llm.corpus import add_per_text, stored
+from starloom.llm.corpus import add_per_text, only_last_table_stays, stored
 from starloom.llm.shingles import mix, shingle_sets
 
 #: Sizes are banded by this factor, and sets of one band are cut at the same places.
 _BAND = 1.5
-_SKETCH = ("s0", "s1", "s2", "s3")  # 64 parity bits each
+_SKETCH = tuple(f"s{i}" for i in range(12))  # 64 parity bits each
+#: Sets larger than this also have a sketch of so many parity bits, since theirs fills up.
+_LARGE, _WIDE_BITS = 800, 4096
 #: Fragments in which the overlap of a candidate pair is counted.
 _COUNTED = 16
 _CUTS = np.arange(1, _COUNTED, dtype=np.uint64) << np.uint64(60)
@@ -65,20 +68,24 @@ class Likeness:
     def _band(size: float) -> int:
         return math.floor(math.log(size, _BAND) + 1e-9)
 
-    def possible(self, a: str, b: str) -> Column:
-        """Whether sizes and sketches allow the sets ``a`` and ``b`` to be alike.
+    def sizes_fit(self, x: Column, y: Column) -> Column:
+        """Whether sets of these sizes can be alike."""
+        return 100 * F.least(x, y) >= self.percent * F.greatest(x, y)
+
+    def possible(self, a: str, b: str, sketch: Sequence[str]) -> Column:
+        """Whether sizes and the given parts of the sketch allow the sets ``a`` and ``b`` to be alike.
 
         Every n-gram in only one of the sets flips one parity bit, so the bits that
         differ can't outnumber such n-grams.
         """
-        differ = sum((F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in _SKETCH), F.lit(0))
+        differ = sum((F.bit_count(F.col(f"{a}.{s}").bitwiseXOR(F.col(f"{b}.{s}"))) for s in sketch), F.lit(0))
         x, y = F.col(f"{a}.n"), F.col(f"{b}.n")
-        return ((100 * F.least(x, y) >= self.percent * F.greatest(x, y))
-                & ((100 + self.percent) * differ <= (100 - self.percent) * (x + y)))
+        return self.sizes_fit(x, y) & ((100 + self.percent) * differ <= (100 - self.percent) * (x + y))
 
 
-def _sketch(grams: np.ndarray) -> np.ndarray:
-    bits = np.bincount((grams & np.uint64(255)).astype(np.int64), minlength=256) & 1
+def _sketch(grams: np.ndarray, size: int) -> np.ndarray:
+    """Parity of the number of n-grams that fall on each of ``size`` bits."""
+    bits = np.bincount((grams % np.uint64(size)).astype(np.int64), minlength=size) & 1
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
@@ -91,16 +98,17 @@ def _measured(docs: DataFrame, like: Likeness) -> DataFrame:
     """Per document its number, set size, two set digests, sketch and fragments."""
     def measure(texts: list[str]) -> dict[str, list]:
         sets = list(shingle_sets(texts, like.words))
-        sketches = np.array([_sketch(s) for s in sets]).reshape(-1, len(_SKETCH))
+        sketches = np.array([_sketch(s, 64 * len(_SKETCH)) for s in sets]).reshape(-1, len(_SKETCH))
         return {"n": [len(s) for s in sets],
                 "d0": [int(mix(s).sum(dtype=np.uint64).astype(np.int64)) for s in sets],
                 "d1": [int(np.bitwise_xor.reduce(s, initial=np.uint64(0)).astype(np.int64)) for s in sets],
+                "wide": [_sketch(s, _WIDE_BITS) if len(s) > _LARGE else [] for s in sets],
                 "fragments": [like.fragments(s).view(np.int64) for s in sets],
                 **{name: sketches[:, i] for i, name in enumerate(_SKETCH)}}
 
     numbered = docs.select("doc_id", F.monotonically_increasing_id().alias("row"),
                            F.xxhash64("text").alias("text_hash"), "text")
-    schema = "n bigint, d0 bigint, d1 bigint, fragments array<bigint>, " + ", ".join(f"{s} bigint" for s in _SKETCH)
+    schema = "n bigint, d0 bigint, d1 bigint, wide array<bigint>, fragments array<bigint>, " + ", ".join(f"{s} bigint" for s in _SKETCH)
     return stored(add_per_text(numbered, ["doc_id", "row", "text_hash"], schema, measure), "ngram-sets")
 
 
@@ -132,22 +140,30 @@ def _links(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, like: Likeness)
     return stored(shared.where(100 * F.col("both") >= like.percent * union).select("a", "b"), "ngram-links")
 
 
-def _pairs(sides: DataFrame) -> DataFrame:
-    """Distinct pairs of a join of sets ``x`` and ``y``, with the smaller node first."""
-    x, y = F.struct("x.node", "x.n"), F.struct("y.node", "y.n")
-    return stored(sides.select(F.least(x, y).alias("l"), F.greatest(x, y).alias("g"))
-                  .select(F.col("l.node").alias("a"), F.col("g.node").alias("b"), F.col("l.n").alias("n_a"),
-                          F.col("g.n").alias("n_b")).distinct(), "ngram-pairs")
+def _candidates(pairs: DataFrame, nodes: DataFrame, like: Likeness) -> DataFrame:
+    """Those of the ``pairs`` (a, b) that may be alike, once each and with their sizes.
+
+    Sizes are compared first, so that few pairs carry whole sketches.
+    """
+    size = lambda name: nodes.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"))
+    sized = (pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+             .join(size("a"), "a").join(size("b"), "b").where(like.sizes_fit(F.col("n_a"), F.col("n_b"))))
+    looks = nodes.select("node", "n", *_SKETCH, "wide")
+    alike = (sized.join(looks.alias("x"), F.col("a") == F.col("x.node"))
+             .join(looks.alias("y"), (F.col("b") == F.col("y.node")) & like.possible("x", "y", _SKETCH)))
+    # Null, and so no objection, if only one of the two sets is large.
+    flips = F.zip_with("x.wide", "y.wide", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    differ = F.aggregate(flips, F.lit(0), lambda total, bits: total + bits)
+    fits = (100 + like.percent) * differ <= (100 - like.percent) * (F.col("n_a") + F.col("n_b"))
+    return stored(alike.where(F.coalesce(fits, F.lit(True))).select("a", "b", "n_a", "n_b"), "ngram-pairs")
 
 
 def _shared_fragments(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The fragments that different sets have in common, with each such set: fragment, node, n, sketch."""
-    posted = rows.select("row", "d0", F.explode("fragments").alias("fragment"))
-    common = stored(posted.groupBy("fragment").agg(F.min("d0").alias("low"), F.max("d0").alias("high"))
-                    .where("low <> high").select("fragment"), "ngram-common")
-    found = posted.select("row", "fragment").join(_limited(common), "fragment")
-    return stored(found.join(nodes.select("node", "n", *_SKETCH), F.col("row") == F.col("node"))
-                  .select("fragment", "node", "n", *_SKETCH), "ngram-shared")
+    """The fragments that different sets have in common, with each such set: fragment, node."""
+    one_each = rows.select(F.col("row").alias("node"), "fragments").join(_limited(nodes.select("node")), "node")
+    posted = one_each.select("node", F.explode("fragments").alias("fragment"))
+    common = stored(posted.groupBy("fragment").count().where("count > 1").select("fragment"), "ngram-common")
+    return stored(posted.join(_limited(common), "fragment"), "ngram-shared")
 
 
 def _central(shared: DataFrame) -> DataFrame:
@@ -155,8 +171,7 @@ def _central(shared: DataFrame) -> DataFrame:
     sizes = shared.groupBy("fragment").agg(F.count(F.lit(1)).alias("sets"))
     weight = shared.join(sizes, "fragment").groupBy("node").agg(F.sum("sets").alias("weight"))
     return (shared.join(weight, "node").groupBy("fragment")
-            .agg(F.max(F.struct("weight", -F.col("node"), "node", "n", *_SKETCH)).alias("c"))
-            .select("fragment", "c.node", "c.n", *[f"c.{s}" for s in _SKETCH]))
+            .agg(F.max(F.struct("weight", -F.col("node"), "node")).alias("c")).select("fragment", F.col("c.node").alias("hub")))
 
 
 def similar_documents(docs: DataFrame, like: Likeness) -> DataFrame:
@@ -166,25 +181,27 @@ def similar_documents(docs: DataFrame, like: Likeness) -> DataFrame:
     it is the smallest ``row`` among them. Rows are numbered as they were read.
     """
     rows = _measured(docs, like)
-    one = F.min(F.struct("row", "doc_id", "text_hash", "n", *_SKETCH)).alias("one")
+    one = F.min(F.struct("row", "doc_id", "text_hash", "n", *_SKETCH, "wide")).alias("one")
     nodes = stored(rows.where("n > 0").groupBy("d0", "d1").agg(one)
                    .select("d0", "d1", F.col("one.row").alias("node"), "one.*").drop("row"), "ngram-nodes")
     shared = _shared_fragments(rows, nodes)
 
     # First every set is compared with a central one of each fragment.
-    stars = shared.alias("x").join(_central(shared).alias("y"), F.expr("x.fragment = y.fragment and x.node <> y.node")
-                                   & like.possible("x", "y"))
-    links = _links(_pairs(stars), docs, nodes, like)
+    stars = shared.join(_central(shared), "fragment").where("node <> hub").select(
+        F.col("hub").alias("a"), F.col("node").alias("b"))
+    links = _links(_candidates(stars, nodes, like), docs, nodes, like)
     roots = connected_components(links)
 
     # Then with those that share a fragment and still belong to another component.
     placed = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     split = (placed.groupBy("fragment").agg(F.min("root").alias("low"), F.max("root").alias("high"))
              .where("low <> high").select("fragment"))
-    open_ = stored(placed.join(split, "fragment", "left_semi"), "ngram-open")
+    open_ = stored(placed.join(split, "fragment", "left_semi")
+                   .join(nodes.select("node", "n", *_SKETCH[:4]), "node"), "ngram-open")
     rest = open_.alias("x").join(open_.alias("y"), F.expr(
-        "x.fragment = y.fragment and x.node < y.node and x.root <> y.root") & like.possible("x", "y"))
-    more = _links(_pairs(rest), docs, nodes, like)
+        "x.fragment = y.fragment and x.node < y.node and x.root <> y.root") & like.possible("x", "y", _SKETCH[:4]))
+    rest = rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    more = _links(_candidates(rest, nodes, like), docs, nodes, like)
     if not more.isEmpty():
         roots = connected_components(links.unionByName(more))
 
@@ -198,7 +215,8 @@ def similar_documents(docs: DataFrame, like: Likeness) -> DataFrame:
 
 def similarity_report(docs: DataFrame, like: Likeness) -> DataFrame:
     """One row per document: doc_id, n_shingles, and the smallest doc_id reachable over pairs alike."""
-    found = stored(similar_documents(docs, like), "similar-documents")
+    with only_last_table_stays(docs.sparkSession):
+        found = stored(similar_documents(docs, like), "similar-documents")
     least = found.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     return found.join(least, "component").select("doc_id", "n_shingles", "component_id")
 
@@ -209,12 +227,13 @@ def drop_similar(docs: DataFrame, like: Likeness) -> DataFrame:
     Of rows that repeat the kept document's id and text one stays. Documents
     without words all stay.
     """
-    found = stored(similar_documents(docs, like), "similar-documents").where("n_shingles > 0")
-    kept = found.groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("kept"))
-    # Only documents that go, or whose rows repeat, need looking up.
-    changes = stored(found.join(kept, "component").groupBy(F.col("doc_id").alias("d"), F.col("text_hash").alias("h"))
-                     .agg(F.first(F.struct("doc_id", "text_hash") == F.col("kept")).alias("again"),
-                          F.count(F.lit(1)).alias("rows")).where("not again or rows > 1"), "similar-dropped")
+    with only_last_table_stays(docs.sparkSession):
+        found = stored(similar_documents(docs, like), "similar-documents").where("n_shingles > 0")
+        kept = found.groupBy("component").agg(F.min(F.struct("doc_id", "text_hash")).alias("kept"))
+        # Only documents that go, or whose rows repeat, need looking up.
+        keyed = found.join(kept, "component").groupBy(F.col("doc_id").alias("d"), F.col("text_hash").alias("h"))
+        changes = stored(keyed.agg(F.first(F.struct("doc_id", "text_hash") == F.col("kept")).alias("again"),
+                                   F.count(F.lit(1)).alias("rows")).where("not again or rows > 1"), "similar-dropped")
     held = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("_id"),
                        F.xxhash64("text").alias("_hash"))
     marked = held.join(_limited(changes), F.col("_id").eqNullSafe(F.col("d")) & (F.col("_hash") == F.col("h")), "left")

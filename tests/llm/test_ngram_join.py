@@ -37,7 +37,7 @@ def brute_force(rows, like):
 def varied(seed, count, words=120, edits=6):
     """Texts that each change up to ``edits`` words of one text."""
     rng = random.Random(seed)
-    base = [f"w{rng.randrange(60)}" for _ in range(words)]
+    base = [f"w{rng.randrange(words)}" for _ in range(words)]
     texts = []
     for _ in range(count):
         text = list(base)
@@ -49,7 +49,7 @@ def varied(seed, count, words=120, edits=6):
 
 @pytest.mark.parametrize("like", [Likeness(3, 90), Likeness(5, 80)])
 def test_components_equal_brute_force(documents_of, like):
-    texts = [t for seed, words in enumerate((120, 40, 12, 500)) for t in varied(seed, 25, words)]
+    texts = [t for seed, words in enumerate((120, 40, 12, 500, 830, 2000)) for t in varied(seed, 20, words, max(6, words // 25))]
     texts += ["one", "ONE", "one two", "One\ttwo", None, "", " ", "a b c", "a b c d", *texts[:3], "long " * 4000]
     random.Random(5).shuffle(texts)
     docs = documents_of(*texts, ids=[7 * i % 211 for i in range(len(texts))])
