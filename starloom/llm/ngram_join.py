@@ -56,12 +56,11 @@ class Likeness:
             count = most + 2 + most // 8
             place = ((grams >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
             first = np.flatnonzero(np.diff(place, prepend=np.uint64(count)))
+            sums = np.add.reduceat(mix(grams), first)
+            found.append(mix(sums + place[first] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(band)))
             if len(first) <= most:
-                # So many fragments are empty that only empty ones might be equal.
+                # So many fragments are empty that only empty ones might equal those of another such set.
                 found.append(mix(np.array([band], np.uint64)))
-            else:
-                sums = np.add.reduceat(mix(grams), first)
-                found.append(mix(sums + place[first] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(band)))
         return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
     @staticmethod

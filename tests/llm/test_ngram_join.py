@@ -3,9 +3,11 @@ from __future__ import annotations
 import random
 from collections import defaultdict
 
+import numpy as np
 import pytest
 
 from starloom.llm.ngram_join import Likeness, drop_similar, similarity_report
+from starloom.llm.shingles import shingle_sets
 
 
 def shingles(text, length):
@@ -57,6 +59,19 @@ def test_components_equal_brute_force(documents_of, like):
     assert sorted(tuple(r) for r in similarity_report(docs, like).collect()) == brute_force(rows, like)
 
 
+@pytest.mark.parametrize("like", [Likeness(3, 90), Likeness(5, 80)])
+def test_shortened_copies_share_a_fragment(like):
+    # Sets are cut at other places from a size of 1.5 ** k on, so copies on both sides of it matter.
+    for limit in [1.5 ** k for k in range(4, 21)]:
+        for share in range(81, 96, 2):
+            for whole in {round(limit * f) for f in (0.98, 1.02, 1.1, 1.2)}:
+                words = [f"{share}w{i}" for i in range(whole + like.words - 1)]
+                texts = [" ".join(words), " ".join(words[:whole * share // 100 + like.words - 1])]
+                a, b = shingle_sets(texts, like.words)
+                if 100 * len(b) >= like.percent * len(a):
+                    assert np.intersect1d(like.fragments(a), like.fragments(b)).size, (len(a), len(b))
+
+
 def test_one_document_of_each_group_stays(documents_of):
     like = Likeness(5, 80)
     texts = varied(1, 20) + ["another text of its own that nobody copies", None, "", ""]
