@@ -58,6 +58,25 @@ def fixed_lookups(orders: DataFrame, dim_customer: DataFrame, dim_product: DataF
     return spark.read.parquet(f"{path}/order_keys"), spark.read.parquet(f"{path}/product_keys")
 
 
+def consumed_files_unchanged(spark: SparkSession, lines_path: str, folders: StreamFolders) -> bool:
+    """Whether every line file that the run in ``folders`` has taken is still there as it was.
+
+    The source's log in the checkpoint names the files taken, with their times.
+    """
+    log = f"{folders.checkpoint}/sources/0"
+    if not exists(spark, log):
+        return True
+    entry = F.from_json("value", "path string, timestamp bigint")
+    taken = spark.read.text(log).where(F.col("value").startswith("{")).select(entry.alias("e")).select("e.*")
+    here = spark.read.format("binaryFile").load(lines_path).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.unix_millis("_metadata.file_modification_time").alias("timestamp"))
+    # Local paths are written with one slash or with three.
+    same_form = F.regexp_replace("path", "^file:/+", "file:/")
+    return taken.withColumn("path", same_form).join(
+        here.withColumn("path", same_form), ["path", "timestamp"], "left_anti").isEmpty()
+
+
 def start_fact_stream(spark: SparkSession, lines_path: str, order_lookup: DataFrame,
                       product_lookup: DataFrame, folders: StreamFolders,
                       available_now: bool = True,

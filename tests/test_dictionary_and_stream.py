@@ -102,6 +102,42 @@ def test_stream_job_goes_on_where_it_stopped(spark, sf001, tmp_path):
     assert got == expected
 
 
+def _rows(df):
+    return Counter(tuple(r) for r in df.collect())
+
+
+def test_stream_job_sees_orders_placed_later(spark, sf001, tmp_path):
+    source, orders = str(tmp_path), tmp_path / "sales_orders.parquet"
+    arriving = _source_with_lines(spark, sf001, tmp_path, 2)
+    next(arriving)
+    orders.unlink()
+    placed = spark.read.parquet(source_path(sf001, "sales_orders"))
+    placed.where("OrderID % 2 = 0").write.parquet(str(orders))
+    fct_orders_stream(spark, source)
+    placed.where("OrderID % 2 = 1").write.mode("append").parquet(str(orders))
+    next(arriving)
+    assert _rows(fct_orders_stream(spark, source)) == _rows(star_tables(spark, sf001).fct_orders)
+
+
+def test_stream_job_starts_anew_after_line_files_changed(spark, sf001, tmp_path):
+    source, lines = str(tmp_path), tmp_path / "sales_order_lines.parquet"
+    for _ in _source_with_lines(spark, sf001, tmp_path, 2):
+        pass
+    fct_orders_stream(spark, source)
+    kept, replaced = spark.read.parquet(str(lines)).limit(50).toPandas(), sorted(lines.glob("part-*.parquet"))
+    schema = spark.read.parquet(str(lines)).schema
+    spark.createDataFrame(kept, schema).coalesce(1).write.parquet(str(tmp_path / "corrected"))
+    new = next((tmp_path / "corrected").glob("part-*.parquet")).read_bytes()
+    for crc in lines.glob(".*.crc"):
+        crc.unlink()
+    replaced[0].write_bytes(new)
+    after_replacing = _rows(fct_orders_stream(spark, source))
+    assert after_replacing == _rows(star_tables(spark, source).fct_orders)
+    replaced[1].unlink()
+    after_removing = _rows(fct_orders_stream(spark, source))
+    assert after_removing == _rows(star_tables(spark, source).fct_orders) != after_replacing
+
+
 def test_half_written_stream_lookups_are_written_again(spark, sf001, tmp_path):
     star, raw = star_tables(spark, sf001), read_raw_sources(spark, sf001)
     keys = star.dim_product.select("StockItemID", "ProductKey")
