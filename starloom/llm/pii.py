@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_right
+from collections.abc import Iterable
 from typing import NamedTuple
 
 KINDS = ("email", "ip", "card", "phone")
@@ -96,18 +97,23 @@ _SPELLED = {"zero": "0", "oh": "0", "one": "1", "two": "2", "three": "3", "four"
 _NUMBER_WORD = "|".join(_SPELLED)
 
 _OPEN, _CLOSE = r"[ ]?[\[({<][ ]?", r"[ ]?[\])}>][ ]?"
+# A bracketed "at" or "dot" between two parts of an identifier.
+_IN_BRACKETS = re.compile(rf"(?i)(?<=\w){_OPEN}(?:(at|@)|dot|\.){_CLOSE}(?=\w)")
+# Stands for a bracketed dot until addresses are known; it is one of the look-alikes.
+_LEADER = "․"
+_DOT = f"(?:(?i: dot )|{_LEADER})"
+_NAME, _SITE = r"[\w.%+-]", r"[\w-]++(?:\.[\w-]++)*+"
 _DISGUISE = re.compile(
-    # A bracketed "at" or "dot" between two parts of an address.
-    rf"(?P<at>(?<=[\w]){_OPEN}(?:at|AT|@){_CLOSE}(?=\w))"
-    rf"|(?P<dot>(?<=[\w]){_OPEN}(?:dot|DOT|\.){_CLOSE}(?=\w))"
-    # Bare words count only as a whole address: name at host dot com.
-    r"|(?P<bare>(?<![\w.%+-])[\w.%+-]+ at [\w-]+(?: dot [\w-]+)+(?!\w))"
+    # Bare words count only as a whole address: first dot last at host dot com. The
+    # look-behinds let it start at its first part only, which keeps long chains linear.
+    rf"(?P<bare>(?<!{_NAME})(?<!{_NAME}{_LEADER})(?<!{_NAME}(?i: dot ))"
+    rf"{_NAME}++(?:{_DOT}{_NAME}++)*+(?:(?i: at ){_SITE}(?:{_DOT}{_SITE})++|@{_SITE}(?:{_DOT}{_SITE})*+))"
     # Four or more number words in a row.
     rf"|(?P<digits>(?i:(?<!\w)(?:plus )?(?:(?:{_NUMBER_WORD})[ -]){{3,}}(?:{_NUMBER_WORD})(?!\w)))"
     rf"|(?P<odd>[{''.join(map(re.escape, _LOOKALIKES))}{_INVISIBLE}])")
-_BARE_WORD = re.compile(r" (at|dot) ")
+_IN_ADDRESS = re.compile(rf"(?i: (?:(at)|dot) )|([{''.join(map(re.escape, _LOOKALIKES))}{_INVISIBLE}])")
 _DIGIT_WORD = re.compile(rf"(?i)(plus )|({_NUMBER_WORD})|[ -]")
-_BRACKETED = re.compile(r"[\[({<] ?(?:at|AT|dot|DOT|@|\.) ?[\])}>]")
+_BRACKETED = re.compile(r"(?i)[\[({<] ?(?:at|dot|@|\.) ?[\])}>]")
 _BARE_WORDS = [" dot ", *(f" {word} " for word in _SPELLED)]
 # Every look-alike and invisible character lies beyond the accented Latin letters.
 _FAR = re.compile("[\u0370-\uffff]")
@@ -120,18 +126,20 @@ def may_hide(text: str) -> bool:
             or not text.isascii() and bool(_FAR.search(text)))
 
 
+def _unbracketed(text: str):
+    """Source range and replacement of every bracketed "at" and "dot", left to right."""
+    for m in _IN_BRACKETS.finditer(text):
+        yield m.start(), m.end(), "@" if m[1] else _LEADER
+
+
 def _rewrites(text: str):
-    """Source range and replacement of every disguise in ``text``, left to right."""
+    """Source range and replacement of every other disguise in ``text``, left to right."""
     for m in _DISGUISE.finditer(text):
-        if m.lastgroup == "at":
-            yield m.start(), m.end(), "@"
-        elif m.lastgroup == "dot":
-            yield m.start(), m.end(), "."
-        elif m.lastgroup == "odd":
+        if m.lastgroup == "odd":
             yield m.start(), m.end(), _LOOKALIKES.get(m[0], "")
         elif m.lastgroup == "bare":
-            for w in _BARE_WORD.finditer(text, m.start(), m.end()):
-                yield w.start(), w.end(), "@" if w[1] == "at" else "."
+            for w in _IN_ADDRESS.finditer(text, m.start(), m.end()):
+                yield w.start(), w.end(), "@" if w[1] else _LOOKALIKES.get(w[2], "") if w[2] else "."
         else:
             for w in _DIGIT_WORD.finditer(text, m.start(), m.end()):
                 yield w.start(), w.end(), "+" if w[1] else _SPELLED[w[2].lower()] if w[2] else ""
@@ -140,10 +148,10 @@ def _rewrites(text: str):
 class Rewritten:
     """A text with its disguises undone, and the way back to the source characters."""
 
-    def __init__(self, text: str) -> None:
+    def __init__(self, text: str, rewrites: Iterable[tuple[int, int, str]]) -> None:
         parts, self._at, self._source = [], [0], [(0, 0)]
         done = length = 0
-        for start, end, new in _rewrites(text):
+        for start, end, new in rewrites:
             # A copied stretch and a replacement each get an anchor: place in the
             # rewritten text, source start, and source end for replacements.
             parts += [text[done:start], new]
@@ -175,10 +183,11 @@ def find_disguised(text: str, plain: list[Span]) -> list[Span]:
     """Identifiers that only show once disguises are undone; none overlaps a plain one of its kind."""
     if not may_hide(text):
         return []
-    view = Rewritten(text)
+    opened = Rewritten(text, _unbracketed(text))
+    view = Rewritten(opened.text, _rewrites(opened.text))
     found = []
     for kind, start, end in find_identifiers(view.text):
-        a, b = view.source(start, end)
+        a, b = opened.source(*view.source(start, end))
         if not any(p.kind == kind and p.start < b and a < p.end for p in plain):
             found.append(Span(kind, a, b))
     return found

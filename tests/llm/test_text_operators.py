@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import time
 from collections import Counter
 
 import numpy as np
@@ -46,6 +47,13 @@ def test_plain_identifiers_equal_the_patterns():
 @pytest.mark.parametrize("text, found", [
     ("write to ann (at) site [dot] org now", "ann (at) site [dot] org"),
     ("bob at host dot co dot uk", "bob at host dot co dot uk"),
+    ("ask jane AT site DOT org today", "jane AT site DOT org"),
+    ("ask jane dot doe at site dot org today", "jane dot doe at site dot org"),
+    ("ask jane [at] site dot org today", "jane [at] site dot org"),
+    ("ask jane at site (Dot) org today", "jane at site (Dot) org"),
+    ("ask jane [dot] doe At mail.site dot org today", "jane [dot] doe At mail.site dot org"),
+    ("ask jane dot doe (at) site.org today", "jane dot doe (at) site.org"),
+    ("from 10 (dot) 0 [dot] 0 (dot) 1 on", "10 (dot) 0 [dot] 0 (dot) 1"),
     ("ok ｊoe@еxаmple.com", "ｊoe@еxаmple.com"),
     ("call plus one five five five one two three four five six", "plus one five five five one two three four five six"),
 ])
@@ -54,11 +62,23 @@ def test_disguises_are_found_at_their_source(text, found):
     assert [text[s.start:s.end] for s in spans] == [found]
 
 
-def test_ordinary_words_are_no_disguise():
-    text = "We met at noon, one two three, and a dot on the map. Look at this."
+@pytest.mark.parametrize("text", [
+    "We met at noon, one two three, and a dot on the map. Look at this.",
+    "LOOK AT THE MAP: A DOT STOOD AT THE DOOR. We met AT noon.",
+    "Draw a dot at the end, dot by dot, and look at site.org (at noon) for a dot [at most one].",
+    "Each red dot at site.org is a shop; the polka dot dress hangs at home.",
+])
+def test_ordinary_words_are_no_disguise(text):
     assert pii.find_disguised(text, []) == []
 
 
+@pytest.mark.parametrize("part", ["a dot ", "a(dot)", "a at ", "a at b.", "a@b dot", "a.", "one "])
+def test_long_chains_take_linear_time(part):
+    start = time.process_time()
+    pii.find_disguised(part * 100_000 + " dot ", [])
+    assert time.process_time() - start < 10
+
+
 def test_template_runs_equal_brute_force():
     rng = random.Random(3)
     for _ in range(150):
