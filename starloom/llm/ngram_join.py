@@ -3,7 +3,8 @@
 The n-gram hashes of the whole corpus have one order, and cuts at fixed places
 split every set into fragments. Two sets above the wanted Jaccard similarity
 differ in few n-grams, fewer than there are fragments, so at least one fragment
-is the same in both: equal fragments find all candidates. For each candidate
+is the same in both: equal fragments find all candidates. Tiny sets may have too
+few fragments for that, and are also found by single n-grams. For each candidate
 pair the overlap is then counted fragment by fragment and summed.
 
 Large groups of near copies are not expanded into all pairs. Sets that share a
@@ -40,6 +41,11 @@ _CUTS = np.arange(1, _COUNTED, dtype=np.uint64) << np.uint64(60)
 _BROADCAST_ROWS = 4_000_000
 
 
+def _keys(sums: np.ndarray, place: np.ndarray, band: int) -> np.ndarray:
+    """Hashes of fragments, from the sums of their n-grams, their places and the band that was cut."""
+    return mix(sums + place * np.uint64(0x9E3779B97F4A7C15) + np.uint64(band))
+
+
 @dataclass(frozen=True)
 class Likeness:
     """N-grams of ``words`` words, and the percentage of the union that two sets must share."""
@@ -48,19 +54,23 @@ class Likeness:
     percent: int
 
     def fragments(self, grams: np.ndarray) -> np.ndarray:
-        """Hashes of a set's fragments; two sets alike have at least one in common."""
+        """Hashes of a set's first fragments; two sets alike have at least one in common."""
         found = []
-        size = len(grams)
-        for band in {self._band(size), self._band(size * 100 / self.percent)} if size else ():
-            most = 2 * math.ceil(_BAND ** (band + 1)) * (100 - self.percent) // (100 + self.percent)
+        size, apart = len(grams), 100 - self.percent
+        for band in range(self._band(size), self._band(size * 100 / self.percent) + 1) if size else ():
+            top = math.ceil(_BAND ** (band + 1))
+            most = 2 * top * apart // (100 + self.percent)
             count = most + 2 + most // 8
             place = ((grams >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
             first = np.flatnonzero(np.diff(place, prepend=np.uint64(count)))
             sums = np.add.reduceat(mix(grams), first)
-            found.append(mix(sums + place[first] * np.uint64(0x9E3779B97F4A7C15) + np.uint64(band)))
-            if len(first) <= most:
-                # So many fragments are empty that only empty ones might equal those of another such set.
-                found.append(mix(np.array([band], np.uint64)))
+            # No set alike in this band differs in more n-grams than this, nor in more fragments.
+            # So the first fragment that both have follows at most so many others.
+            differ = (size + min(top, size * 100 // self.percent)) * apart // (100 + self.percent)
+            found.append(_keys(sums, place[first], band)[:differ + 1])
+            if len(first) <= differ:
+                # All fragments might differ. Then the first n-grams, as fragments of one, have one in common.
+                found.append(_keys(mix(grams[:size * apart // 100 + 1]), np.array([count], np.uint64), band))
         return np.concatenate(found) if found else np.zeros(0, np.uint64)
 
     @staticmethod

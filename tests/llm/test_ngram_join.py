@@ -72,6 +72,25 @@ def test_shortened_copies_share_a_fragment(like):
                     assert np.intersect1d(like.fragments(a), like.fragments(b)).size, (len(a), len(b))
 
 
+@pytest.mark.parametrize("like", [Likeness(3, 90), Likeness(5, 80), Likeness(2, 50)])
+def test_alike_sets_of_any_size_share_a_fragment(like):
+    rng = np.random.default_rng(6)
+    for size in [*range(1, 40), 160, 800] * 20:
+        grams = rng.integers(0, 2 ** 64, 2 * size, dtype=np.uint64)
+        gone, new = rng.integers(0, size // 2 + 1, 2)
+        both, union = size - gone, size + new
+        if 100 * both >= like.percent * union:
+            a, b = np.sort(grams[:size]), np.sort(grams[gone:union])
+            assert np.intersect1d(like.fragments(a), like.fragments(b)).size, (len(a), len(b))
+
+
+@pytest.mark.parametrize("size", [5, 12, 160, 800])
+def test_unlike_sets_share_no_fragment(size):
+    rng = np.random.default_rng(7)
+    found = [Likeness(5, 80).fragments(np.sort(rng.integers(0, 2 ** 64, size, dtype=np.uint64))) for _ in range(500)]
+    assert len(np.unique(np.concatenate(found))) == sum(map(len, found))
+
+
 def test_one_document_of_each_group_stays(documents_of):
     like = Likeness(5, 80)
     texts = varied(1, 20) + ["another text of its own that nobody copies", None, "", ""]
