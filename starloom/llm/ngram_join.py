@@ -183,6 +183,29 @@ def _central(shared: DataFrame) -> DataFrame:
             .agg(F.max(F.struct("weight", -F.col("node"), "node")).alias("c")).select("fragment", F.col("c.node").alias("hub")))
 
 
+def _distinct_sets(rows: DataFrame) -> DataFrame:
+    """Each different set once, as the first of its rows."""
+    one = F.min(F.struct("row", "doc_id", "text_hash", "n", *_SKETCH, "wide")).alias("one")
+    return stored(rows.where("n > 0").groupBy("d0", "d1").agg(one)
+                  .select("d0", "d1", F.col("one.row").alias("node"), "one.*").drop("row"), "ngram-nodes")
+
+
+def similar_sets(docs: DataFrame, like: Likeness) -> tuple[DataFrame, DataFrame]:
+    """Every pair alike: the documents with their sets (doc_id, text_hash, row, node), and links (a, b) between sets.
+
+    Documents of one node have equal sets. A link joins two different nodes, a < b;
+    their number grows with the square of a group of near copies.
+    """
+    rows = _measured(docs, like)
+    nodes = _distinct_sets(rows)
+    posted = stored(_shared_fragments(rows, nodes).join(nodes.select("node", "n", *_SKETCH[:4]), "node"), "ngram-open")
+    pairs = posted.alias("x").join(posted.alias("y"), F.expr("x.fragment = y.fragment and x.node < y.node")
+                                   & like.possible("x", "y", _SKETCH[:4]))
+    pairs = pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    members = rows.join(nodes.select("d0", "d1", "node"), ["d0", "d1"]).where(rows.n > 0)
+    return members.select("doc_id", "text_hash", "row", "node"), _links(_candidates(pairs, nodes, like), docs, nodes, like)
+
+
 def similar_documents(docs: DataFrame, like: Likeness) -> DataFrame:
     """One row per document: doc_id, text_hash, row, n_shingles, component.
 
@@ -190,9 +213,7 @@ def similar_documents(docs: DataFrame, like: Likeness) -> DataFrame:
     it is the smallest ``row`` among them. Rows are numbered as they were read.
     """
     rows = _measured(docs, like)
-    one = F.min(F.struct("row", "doc_id", "text_hash", "n", *_SKETCH, "wide")).alias("one")
-    nodes = stored(rows.where("n > 0").groupBy("d0", "d1").agg(one)
-                   .select("d0", "d1", F.col("one.row").alias("node"), "one.*").drop("row"), "ngram-nodes")
+    nodes = _distinct_sets(rows)
     shared = _shared_fragments(rows, nodes)
 
     # First every set is compared with a central one of each fragment.

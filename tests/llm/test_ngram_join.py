@@ -6,7 +6,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from starloom.llm.ngram_join import Likeness, drop_similar, similarity_report
+from starloom.llm.ngram_join import Likeness, drop_similar, similar_sets, similarity_report
 from starloom.llm.shingles import shingle_sets
 
 
@@ -91,6 +91,20 @@ def test_unlike_sets_share_no_fragment(size):
     assert len(np.unique(np.concatenate(found))) == sum(map(len, found))
 
 
+def test_links_are_all_pairs_alike(documents_of):
+    like = Likeness(5, 80)
+    texts = [*varied(2, 12), *varied(3, 8, 40), "one", "ONE", "", None]
+    members, links = similar_sets(documents_of(*texts), like)
+    ids = {}
+    for r in members.collect():
+        ids.setdefault(r.node, []).append(r.doc_id)
+    found = [(i, j) for group in ids.values() for i in group for j in group if i < j]
+    found += [tuple(sorted((i, j))) for a, b in links.collect() for i in ids[a] for j in ids[b]]
+    sets = [shingles(t, like.words) for t in texts]
+    assert sorted(found) == [(i, j) for i, a in enumerate(sets) for j, b in enumerate(sets)
+                             if i < j and a and b and 100 * len(a & b) >= like.percent * len(a | b)]
+
+
 def test_one_document_of_each_group_stays(documents_of):
     like = Likeness(5, 80)
     texts = varied(1, 20) + ["another text of its own that nobody copies", None, "", ""]
