@@ -15,6 +15,7 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from typing import NamedTuple
 
 from starloom.llm.corpus import LOWER_ASCII
 
@@ -53,6 +54,14 @@ def split_words(text: str) -> list[bytes]:
     return text.encode("utf-8", "surrogatepass").translate(_TO_WORDS).split()
 
 
+class Notice(NamedTuple):
+    """How much of a template a document holds, and the first and last word of it there, counted from 0."""
+
+    share: float
+    first: int
+    last: int
+
+
 @dataclass
 class _State:
     length: int = 0
@@ -133,25 +142,27 @@ class TemplateIndex:
             found.append((len(words), length, state))
         return found
 
-    def covered(self, words: list[bytes], least: int = 3, gap: int = 12) -> dict[str, float]:
-        """Largest share of each template that one chain of runs covers.
+    def covered(self, words: list[bytes], least: int = 3, gap: int = 12) -> dict[str, Notice]:
+        """Largest share of each template that one chain of runs covers, and where that chain stands.
 
         A chain follows the template's order and skips at most ``gap`` document
         words between runs, so scattered common phrases don't add up.
         """
-        chains: dict[int, list[tuple[int, int, int]]] = defaultdict(list)
-        best: dict[int, int] = defaultdict(int)
+        chains: dict[int, list[tuple[int, int, int, int]]] = defaultdict(list)
+        best: dict[int, tuple[int, int, int]] = {}
         for end, length, state in self.runs(words, least):
             for template, place in self.states[state].ends:
-                total = length
-                # Open chains: (end in the document, end in the template, words covered).
+                total, first = length, end - length
+                # Open chains: (end in the document, end in the template, words covered, first word).
                 near = [c for c in chains[template] if end - length - c[0] <= gap]
-                for _, before, score in near:
-                    if before < place:
-                        total = max(total, score + min(length, place - before))
-                chains[template] = [*near, (end, place, total)]
-                best[template] = max(best[template], total)
-        return {self.labels[t]: n / self.sizes[t] for t, n in best.items()}
+                for _, before, score, begin in near:
+                    joined = score + min(length, place - before)
+                    if before < place and joined > total:
+                        total, first = joined, begin
+                chains[template] = [*near, (end, place, total, first)]
+                if template not in best or total > best[template][0]:
+                    best[template] = total, first, end - 1
+        return {self.labels[t]: Notice(n / self.sizes[t], first, last) for t, (n, first, last) in best.items()}
 
 
 @dataclass(frozen=True)
@@ -163,6 +174,7 @@ class LicenseFindings:
     phrase_labels: list[str]
     labels: list[str]
     score: float
+    notices: dict[str, Notice]
 
 
 class LicenseScanner:
@@ -178,6 +190,7 @@ class LicenseScanner:
         """Every phrase place (first word, counted from 0), and the labels of phrases and templates.
 
         ``score`` is the largest covered share of a template, or 1 when a phrase stands in the text.
+        ``notices`` tells for each template found, even in small part, where it stands.
         """
         words = split_words(text)
         line = b" " + b" ".join(words) + b" "
@@ -189,6 +202,6 @@ class LicenseScanner:
                 named.add(label)
                 at = line.find(phrase, at + 1)
         cover = self.index.covered(words)
-        labels = named | {label for label, share in cover.items() if share >= self.least_cover}
+        labels = named | {label for label, notice in cover.items() if notice.share >= self.least_cover}
         return LicenseFindings(len(words), sorted(places), sorted(named), sorted(labels),
-                               1.0 if named else min(1.0, max(cover.values(), default=0.0)))
+                               1.0 if named else min(1.0, max((n.share for n in cover.values()), default=0.0)), cover)

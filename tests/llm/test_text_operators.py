@@ -101,6 +101,14 @@ def test_licence_labels():
     assert scan("all the rights of use and the license").labels == []
 
 
+def test_licence_notice_is_located():
+    notice = ("Redistribution and use in source or binary forms, with or without modification, are permitted "
+              "provided that the following conditions are met")
+    found = LicenseScanner().scan(f"Some code of ours. {notice}: see below. All rights reserved.")
+    assert found.notices["bsd"][1:] == (4, 24)
+    assert found.notices["all-rights-reserved"] == (1.0, 27, 29)
+
+
 def test_repeated_words_equal_counting():
     rng = random.Random(4)
     for _ in range(300):
