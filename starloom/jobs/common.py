@@ -10,7 +10,7 @@ from starloom.plans.star import (StarTables, build_dim_customer, build_dim_date,
                                  build_fct_orders, described)
 from starloom.session import shuffle_partitions
 from starloom.sources.builds import latest_build, list_build, new_build_path, source_fingerprint
-from starloom.sources.raw import REQUIRED_COLUMNS, read_raw_sources
+from starloom.sources.raw import REQUIRED_COLUMNS, RawSources, read_raw_sources
 from starloom.sources.storage import qualified, table_location
 
 STAR_TABLE_NAMES = ("dim_customer", "dim_product", "dim_date", "fct_orders")
@@ -27,15 +27,11 @@ def _by_date(fact: DataFrame) -> DataFrame:
     return fact.repartitionByRange(shuffle_partitions(fact.sparkSession), *order).sortWithinPartitions(*order)
 
 
-def store_star(spark: SparkSession, source_dir: str, root: str | None = None) -> str:
-    """Build the star, store it as one unit and return its folder.
+def write_star(spark: SparkSession, raw: RawSources, path: str) -> StarTables:
+    """Build the four star tables from the raw ones, write them below ``path`` and return them as stored.
 
-    The fact is built from the dimensions as stored, so their keys agree. A build
-    that stops midway is never listed and leaves the earlier ones in use.
+    The fact is built from the dimensions as stored, so their keys agree.
     """
-    fingerprint = source_fingerprint(spark, source_dir, REQUIRED_COLUMNS)
-    raw = read_raw_sources(spark, source_dir)
-    path = new_build_path(spark, root)
     dims = {
         "dim_customer": build_dim_customer(raw.customers, raw.customer_categories, raw.buying_groups),
         "dim_product": build_dim_product(raw.stock_items, raw.colors, raw.suppliers, raw.supplier_categories),
@@ -46,14 +42,30 @@ def store_star(spark: SparkSession, source_dir: str, root: str | None = None) ->
     stored = [spark.read.parquet(f"{path}/{name}") for name in ("dim_customer", "dim_product")]
     fact = _by_date(build_fct_orders(raw.order_lines, raw.orders, *stored))
     described(fact).write.parquet(f"{path}/fct_orders")
+    return read_build(spark, path)
+
+
+def store_star(spark: SparkSession, source_dir: str, root: str | None = None) -> str:
+    """Build the star, store it as one unit and return its folder.
+
+    A build that stops midway is never listed and leaves the earlier ones in use.
+    """
+    fingerprint = source_fingerprint(spark, source_dir, REQUIRED_COLUMNS)
+    path = new_build_path(spark, root)
+    write_star(spark, read_raw_sources(spark, source_dir), path)
     list_build(spark, path, fingerprint, root)
     return path
 
 
+def current_build(spark: SparkSession, source_dir: str, root: str | None = None) -> str:
+    """Folder of the star of ``source_dir``: the stored build while the source files are unchanged, else a new one."""
+    found = latest_build(spark, source_fingerprint(spark, source_dir, REQUIRED_COLUMNS), root)
+    return found or store_star(spark, source_dir, root)
+
+
 def star_tables(spark: SparkSession, source_dir: str) -> StarTables:
-    """The star of ``source_dir``: the stored build while the source files are unchanged, else a new one."""
-    found = latest_build(spark, source_fingerprint(spark, source_dir, REQUIRED_COLUMNS))
-    return read_build(spark, found or store_star(spark, source_dir))
+    """The four tables of the current build of ``source_dir``."""
+    return read_build(spark, current_build(spark, source_dir))
 
 
 def sales_star_model(spark: SparkSession, source_dir: str) -> StarModel:

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 
 from starloom.operators.joins import lookup_join
 from starloom.plans import dictionary
+from starloom.plans.references import resolve_references
 from starloom.sources.catalog import read_catalog, read_catalog_rowset
 from starloom.sources.storage import publish_version, write_version
 
 DEFAULT_TABLE_NAMES = ("dim_date",)
 # Tables that calculation groups usually sit on.
 GROUP_TABLE_NAMES = ("Time Intelligence", "dim_date")
+BROWSED_TABLE_NAMES = ("dim_date", "fct_sales", "Time Intelligence")
 
 # Stored dictionary tables, by dictionary table name.
 STORED_NAMES = {"Tables": "dictionary_tables", "Columns": "dictionary_columns",
@@ -60,17 +62,47 @@ def dict_filter_tables_to_calculation_items(spark: SparkSession, source_dir: str
         dict_calculation_items(spark, source_dir), table_names)
 
 
-def dict_filter_items_and_formats(spark: SparkSession, source_dir: str, item: str = "YTD") -> DataFrame:
-    """The calculation items of one name and the format strings that they use, as one list."""
+def dict_filter_items_and_formats(spark: SparkSession, source_dir: str, item: str | None = "YTD",
+                                  format_string: str | None = None) -> DataFrame:
+    """Calculation items and the format strings that they use, as one list.
+
+    ``item`` chooses items by name and with them their format strings; a
+    ``format_string`` chooses format strings by expression and with them the items
+    that use them. With both, each list holds what passes both filters.
+    """
+    where = lambda name, value: None if value is None else F.col(name) == value
     items, formats = dictionary.items_and_formats(
         dict_calculation_items(spark, source_dir), dict_format_strings(spark, source_dir),
-        item_filter=F.col("Calculation_Item_Name") == item)
+        item_filter=where("Calculation_Item_Name", item), format_filter=where("Format_String_Expression", format_string))
     label = lambda df, table, name: df.select(F.lit(table).alias("dictionary_table"), "ModelName", "ID",
                                               F.col(name).alias("label"))
     return label(items, "Calculation Items", "Calculation_Item_Name").unionByName(
         label(formats, "Format String Definitions", "Format_String_Expression"))
 
 
+def _dictionary(spark: SparkSession, source_dir: str) -> list[DataFrame]:
+    """The dictionary's tables, columns, measures, calculation groups and calculation items."""
+    return [job(spark, source_dir) for job in (dict_tables, dict_columns, dict_measures, dict_calculation_groups,
+                                               dict_calculation_items)]
+
+
+def dict_table_overview(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each model's tables with their numbers of measures and calculation items, and a blank row for the rest."""
+    return dictionary.table_overview(*_dictionary(spark, source_dir))
+
+
+def browse_data_dictionary(spark: SparkSession, source_dir: str,
+                           table_names: Iterable[str] = BROWSED_TABLE_NAMES) -> DataFrame:
+    """Every column, measure, calculation group and calculation item that the chosen tables lead to."""
+    return dictionary.browse(*_dictionary(spark, source_dir), table_names)
+
+
+def trace_measure_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each catalogued measure's expression refers to, and whether its model has it."""
+    cat = read_catalog(spark, source_dir)
+    return resolve_references(cat.measures, cat.tables, cat.columns)
+
+
 def dict_dataset_metadata(spark: SparkSession, source_dir: str, dataset: str | None = None,
                           environment: str = dictionary.DEFAULT_ENVIRONMENT,
                           build: str = dictionary.DEFAULT_BUILD,

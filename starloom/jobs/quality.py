@@ -8,7 +8,7 @@ from starloom.functions.formats import format_date
 from starloom.jobs.common import star_tables
 from starloom.operators.checks import check_report, check_report_findings
 from starloom.plans import quality
-from starloom.plans.star import build_dim_customer, build_dim_date, build_dim_product
+from starloom.plans.star import build_dim_date
 from starloom.sources.raw import (NATURAL_KEYS, describe_required_columns, read_raw_sources,
                                   read_table)
 from starloom.sources.storage import replace_table
@@ -16,29 +16,18 @@ from starloom.sources.storage import replace_table
 QUALITY_REPORT_TABLE = "quality_report"
 
 
-def _dimensions(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    raw = read_raw_sources(spark, source_dir)
-    return {
-        "dim_customer": build_dim_customer(raw.customers, raw.customer_categories,
-                                           raw.buying_groups),
-        "dim_product": build_dim_product(raw.stock_items, raw.colors, raw.suppliers,
-                                         raw.supplier_categories),
-        "dim_date": build_dim_date(raw.orders),
-    }
-
-
 def run_quality_checks(spark: SparkSession, source_dir: str, root: str | None = None) -> DataFrame:
-    """Run the nine declared checks on freshly built dimensions and store the report.
+    """Run the nine declared checks on the star's dimensions and store the report.
 
     Returns (model, column_name, check_name, failures, passed) as stored.
     """
-    report = check_report(_dimensions(spark, source_dir), quality.DECLARED_CHECKS)
+    report = check_report(star_tables(spark, source_dir).as_dict(), quality.DECLARED_CHECKS)
     return replace_table(report, QUALITY_REPORT_TABLE, root)
 
 
 def quality_check_failing_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     """What each failing declared check found: repeated values with counts, NULL row counts."""
-    return check_report_findings(_dimensions(spark, source_dir), quality.DECLARED_CHECKS)
+    return check_report_findings(star_tables(spark, source_dir).as_dict(), quality.DECLARED_CHECKS)
 
 
 def raw_duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -64,10 +53,8 @@ def orders_without_lines(spark: SparkSession, source_dir: str) -> DataFrame:
 def fact_key_coverage(spark: SparkSession, source_dir: str) -> DataFrame:
     """Per fact key, the fact rows that reach no dimension member (the blank group)."""
     star = star_tables(spark, source_dir)
-    frames = [quality.key_coverage(star.fct_orders, "CustomerKey", star.dim_customer),
-              quality.key_coverage(star.fct_orders, "ProductKey", star.dim_product),
-              quality.key_coverage(star.fct_orders, "DateKey", star.dim_date)]
-    return frames[0].unionByName(frames[1]).unionByName(frames[2])
+    return quality.key_coverage(star.fct_orders, {
+        "CustomerKey": star.dim_customer, "ProductKey": star.dim_product, "DateKey": star.dim_date})
 
 
 def product_lookup_misses(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -99,4 +86,3 @@ def calendar_date_display(spark: SparkSession, source_dir: str) -> DataFrame:
     """Calendar dates in the model's ``yyyy-mm-dd`` display format."""
     raw = read_raw_sources(spark, source_dir)
     return build_dim_date(raw.orders).select("DateKey", format_date("Date").alias("date_display"))
-

@@ -20,6 +20,7 @@ from starloom.operators.joins import lookup_join
 from starloom.plans.sales import FACT_ROWS, QUANTITY, SALES_AMOUNT, SALES_MEASURES, sales_model
 from starloom.plans.semantic import DimensionFilter, Relationship, star_query
 from starloom.plans.star import build_fct_orders
+from starloom.plans.time_intelligence import by_month, with_time_intelligence
 from starloom.sources.raw import read_raw_sources, read_table
 
 DEFAULT_CATEGORY = "Corner Store"
@@ -200,3 +201,9 @@ def sales_star_query(spark: SparkSession, source_dir: str,
     """Any measures of the sales model by any dimension attributes under any filters."""
     return star_query(sales_star_model(spark, source_dir), list(measures), by=list(by),
                       filters=list(filters))
+
+
+def sales_time_intelligence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales of every calendar month with the total since January, the same month a year earlier and the growth."""
+    months = by_month(sales_star_model(spark, source_dir), SALES_AMOUNT)
+    return with_time_intelligence(months, SALES_AMOUNT.output)

@@ -33,8 +33,9 @@ def fct_orders_stream(spark: SparkSession, source_dir: str, folder: str | None =
     for good: dimensions and orders stay as they were when its first call began.
     """
     # A glob lets the file source take the lines whether they are one file or a
-    # folder that new files keep arriving in.
-    lines = source_path(source_dir, _LINES) + "*"
+    # folder that new files keep arriving in. This one matches their exact name only.
+    name = source_path(source_dir, _LINES)
+    lines = f"{name[:-1]}[{name[-1]}]"
     folders = StreamFolders.under(folder) if folder else _current_run(spark, source_dir, lines)
     raw = read_raw_sources(spark, source_dir)
     star = star_tables(spark, source_dir)

@@ -17,7 +17,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.formats import id_to_flag
+from starloom.functions.formats import PLAIN_NUMBER_FORMAT, SHORT_NUMBER_FORMAT, format_measure, id_to_flag
 from starloom.operators.joins import lookup_join
 
 DEFAULT_ENVIRONMENT = "Development"
@@ -148,3 +148,55 @@ def items_and_formats(items: DataFrame, formats: DataFrame, item_filter: Column
         keys = chosen_items.select("ModelName", F.col("FormatStringDefinitionID").alias("ID"))
         chosen_formats = lookup_join(chosen_formats, keys, ["ModelName", "ID"], "left_semi")
     return chosen_items, chosen_formats
+
+
+def table_overview(tables: DataFrame, columns: DataFrame, measures: DataFrame, groups: DataFrame,
+                   items: DataFrame) -> DataFrame:
+    """Measures, calculation items and the slicer flag of every dictionary table: one row per table.
+
+    All arguments are dictionary tables. What belongs to no listed table counts in
+    a blank row of its model, with ID and Table_Name NULL, so the counts add up to
+    everything in the dictionary. Models without such rows have no blank row.
+    """
+    keys = ["ModelName", "TableID"]
+    owners = groups.select("ModelName", F.col("ID").alias("CalculationGroupID"), "TableID")
+    placed = lookup_join(items, owners, ["ModelName", "CalculationGroupID"])
+    kinds = {"Measure_Count": measures, "Calculation_Item_Count": placed, "_columns": columns}
+    counted = None
+    for name, rows in kinds.items():
+        own = rows.select(*keys, *[F.lit(int(k == name)).alias(k) for k in kinds])
+        counted = own if counted is None else counted.unionByName(own)
+    per_table = counted.groupBy(*keys).agg(*[F.sum(k).alias(k) for k in kinds])
+    listed = tables.select("ModelName", F.col("ID").alias("TableID"), "Table_Name")
+    missing = lookup_join(per_table, listed, keys, "left_anti").groupBy("ModelName").agg(*[F.sum(k).alias(k) for k in kinds])
+    blank = missing.select("ModelName", *[F.lit(None).cast(listed.schema[c].dataType).alias(c)
+                                          for c in ("TableID", "Table_Name")], *kinds)
+    count = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("bigint")
+    return lookup_join(listed, per_table, keys).select(*blank.columns).unionByName(blank).select(
+        "ModelName", F.col("TableID").alias("ID"), "Table_Name", count("Measure_Count").alias("Measure_Count"),
+        count("Calculation_Item_Count").alias("Calculation_Item_Count"),
+        format_measure((count("_columns") > 0).cast("int"), SHORT_NUMBER_FORMAT).alias("Slicer_CheckColumns"))
+
+
+def browse(tables: DataFrame, columns: DataFrame, measures: DataFrame, groups: DataFrame, items: DataFrame,
+           table_names: Iterable[str]) -> DataFrame:
+    """Everything that the chosen tables lead to: columns, measures, calculation groups and their items.
+
+    All arguments are dictionary tables, so hidden tables and what belongs to them
+    are never reached. One row per object, with the chosen table it was reached from.
+    """
+    names = sorted(set(table_names))
+    chosen = tables.where(F.col("Table_Name").isin(*names)).select("ModelName", F.col("ID").alias("TableID"), "Table_Name")
+    reached_groups = lookup_join(groups, chosen, ["ModelName", "TableID"], "inner")
+    through = reached_groups.select("ModelName", F.col("ID").alias("CalculationGroupID"), "Table_Name")
+    none = F.lit(None).cast("string")
+    listed = lambda rows, kind, name, description, ordinal=none: rows.select(
+        "ModelName", F.lit(kind).alias("object_type"), "ID", "Table_Name", name.alias("Object_Name"),
+        F.col(description).alias("Object_Description"), ordinal.alias("Ordinal_Display"))
+    own = lambda rows: lookup_join(rows, chosen, ["ModelName", "TableID"], "inner")
+    return (listed(own(columns), "Column", F.col("Column_Name"), "Column_Description")
+            .unionByName(listed(own(measures), "Measure", F.col("Measure_Name"), "Measure_Description"))
+            .unionByName(listed(reached_groups, "Calculation Group", none, "Calculation_Group_Description"))
+            .unionByName(listed(lookup_join(items, through, ["ModelName", "CalculationGroupID"], "inner"),
+                                "Calculation Item", F.col("Calculation_Item_Name"), "Calculation_Item_Description",
+                                format_measure("Ordinal", PLAIN_NUMBER_FORMAT))))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.operators.checks import NOT_NULL, UNIQUE, Check
+from starloom.operators.grouping import aggregate_by_each
 from starloom.operators.joins import drop_matching, lookup_join
 
 # The nine checks declared on the dimensions.
@@ -70,22 +71,25 @@ def orders_without_lines(orders: DataFrame, order_lines: DataFrame) -> DataFrame
         "OrderID", "CustomerID", F.col("OrderDate").cast("date").alias("OrderDate"))
 
 
-def key_coverage(fact: DataFrame, key: str, dimension: DataFrame) -> DataFrame:
-    """Fact rows whose ``key`` is NULL or matches no dimension row, and their quantity.
+def key_coverage(fact: DataFrame, dimensions: dict[str, DataFrame]) -> DataFrame:
+    """Per key column of ``dimensions``, the fact rows whose key is NULL or matches no dimension row, and their quantity.
 
-    The fact is aggregated by the key first, so the dimension join sees one
-    row per key value.
+    One pass over the fact aggregates it by all keys, so the dimension join sees
+    one row per key value.
     """
-    per_key = fact.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"),
-                                    F.sum("Quantity").alias("_quantity"))
-    members = dimension.select(key).distinct().withColumn("_known", F.lit(True))
-    marked = lookup_join(per_key, members, [key])
+    per_key = aggregate_by_each(fact, list(dimensions), [F.count(F.lit(1)).alias("_rows"), F.sum("Quantity").alias("_quantity")])
+    members = _union_all([dim.select(F.lit(key).alias("key_column"), F.col(key).alias("key_value")).distinct()
+                          for key, dim in dimensions.items()]).withColumn("_known", F.lit(True))
+    marked = lookup_join(per_key, members, ["key_column", "key_value"])
     blank = F.col("_known").isNull()
-    return marked.agg(
-        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("fact_rows"),
-        F.coalesce(F.sum(F.when(blank, F.col("_rows"))), F.lit(0)).cast("bigint").alias("blank_rows"),
-        F.sum(F.when(blank, F.col("_quantity"))).cast("bigint").alias("blank_quantity"),
-    ).select(F.lit(key).alias("key_column"), "fact_rows", "blank_rows", "blank_quantity")
+    found = marked.groupBy("key_column").agg(
+        F.sum("_rows").alias("fact_rows"), F.sum(F.when(blank, F.col("_rows"))).alias("blank_rows"),
+        F.sum(F.when(blank, F.col("_quantity"))).cast("bigint").alias("blank_quantity"))
+    # An empty fact has its keys all the same.
+    keys = fact.sparkSession.createDataFrame([(k,) for k in dimensions], "key_column string")
+    count = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name)
+    return lookup_join(keys, found, ["key_column"]).select(
+        "key_column", count("fact_rows"), count("blank_rows"), "blank_quantity")
 
 
 def missing_lookups(base: DataFrame, id_column: str, lookup: DataFrame, lookup_name: str,

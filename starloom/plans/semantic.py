@@ -26,6 +26,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starloom.operators.grouping import aggregate_by_each
 from starloom.operators.joins import drop_matching, keep_matching, lookup_join
 
 
@@ -196,3 +197,38 @@ def star_query(model: StarModel, measures: Sequence[Measure | str],
             any_value = any_value | F.col(m.output).isNotNull()
         out = out.where(any_value)
     return out
+
+
+def sliced(model: StarModel, measures: Sequence[Measure | str], attributes: Sequence[Attribute]) -> DataFrame:
+    """Every measure by each of the attributes on its own: table_name, column_name, member, measure_name, value.
+
+    ``member`` is the attribute's value as text; NULL stands for blank values and
+    for fact rows without a dimension row. Slices without a value are left out.
+
+    All slices come from one pass over the fact, which is aggregated by each of
+    its keys at once. What is joined to the dimensions is never larger than they are.
+    """
+    measures = [m if isinstance(m, Measure) else model.measures[m] for m in measures]
+    names = [f"_starloom_m{i}" for i in range(len(measures))]
+    keys = {d: model.relationship(d) for d in dict.fromkeys(a.dimension for a in attributes)}
+    grain = aggregate_by_each(model.fact, list(dict.fromkeys(r.from_column for r in keys.values())),
+                              [m.partial().alias(n) for m, n in zip(measures, names)])
+    members = blanks = None
+    for dimension, rel in keys.items():
+        own = [a for a in attributes if a.dimension == dimension]
+        values = lambda text: F.array(*[F.struct(F.lit(dimension).alias("table_name"), F.lit(a.name).alias("column_name"),
+                                                 text(a).alias("member")) for a in own])
+        found = model.dimensions[dimension].select(
+            F.lit(rel.from_column).alias("key_column"), F.col(rel.to_column).alias("key_value"),
+            values(lambda a: F.col(a.column).cast("string")).alias("_members"))
+        members = found if members is None else members.unionByName(found)
+        blank = values(lambda a: F.lit(None).cast("string"))
+        here = F.col("key_column") == rel.from_column
+        blanks = F.when(here, blank) if blanks is None else F.when(here, blank).otherwise(blanks)
+    placed = lookup_join(grain, members, ["key_column", "key_value"])
+    by_member = (placed.select(F.explode(F.coalesce("_members", blanks)).alias("_m"), *names)
+                 .groupBy("_m.table_name", "_m.column_name", "_m.member")
+                 .agg(F.array(*[F.struct(F.lit(m.name).alias("measure_name"), m.final(F.col(n)).alias("value"))
+                                for m, n in zip(measures, names)]).alias("_values")))
+    return (by_member.select("table_name", "column_name", "member", F.explode("_values").alias("_v"))
+            .select("table_name", "column_name", "member", "_v.*").where(F.col("value").isNotNull()))

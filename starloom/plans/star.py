@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import (calendar_week, iso_week, month_name, quarter_label,
@@ -61,15 +61,26 @@ COLUMN_DESCRIPTIONS = {
     "DayOfYear": "Day of the year, from 1",
     "Week": "Week of the calendar year; weeks start on Sunday",
     "ISOWeek": "ISO week number; weeks start on Monday",
+    "OrderLineID": "Id of the order line in the sales system",
     "Quantity": "Units sold on the order line",
     "SalesAmount": "Unit price times quantity",
 }
 
+TABLE_DESCRIPTIONS = {
+    "dim_customer": "One row for each customer record, with its category and buying group",
+    "dim_product": "One row for each stock item, with its colour and supplier",
+    "dim_date": "One row for each day of the years in which orders were placed",
+    "fct_orders": "One row for each order line sold, with the keys of its customer, product and date",
+}
+
 SALES_AMOUNT_TYPE = "decimal(19,4)"
 
 # Order dates and the fact keys that lead from them to the calendar.
 ROLE_DATES = {"OrderDate": "DateKey", "ExpectedDeliveryDate": "ShipDateKey"}
 
+# Id of an order line, which the fact keeps if the lines bring it.
+LINE_ID = ["OrderLineID"]
+
 # Day limit of the calendar as originally written: a tally of four digits.
 LITERAL_CALENDAR_DAYS = 10_000
 
@@ -176,14 +187,20 @@ def order_keys(orders: DataFrame, dim_customer: DataFrame) -> DataFrame:
         smart_date_key(F.col(date).cast("date")).alias(key) for date, key in ROLE_DATES.items() if date in orders.columns])
 
 
+def sales_amount() -> Column:
+    """Unit price times quantity of an order line, exact; NULL if either is NULL."""
+    return (F.col("UnitPrice") * F.col("Quantity")).cast(SALES_AMOUNT_TYPE).alias("SalesAmount")
+
+
 def fact_columns(df: DataFrame) -> DataFrame:
-    """Project joined lines onto the fact's columns."""
+    """Project joined lines onto the fact's columns, behind the line's id if it came along."""
     return df.select(
+        *[F.col(c) for c in LINE_ID if c in df.columns],
         F.col("CustomerKey").cast("bigint").alias("CustomerKey"),
         F.col("ProductKey").cast("bigint").alias("ProductKey"),
         *[F.col(key).cast("bigint").alias(key) for key in ROLE_DATES.values() if key in df.columns],
         F.col("Quantity").cast("bigint").alias("Quantity"),
-        (F.col("UnitPrice") * F.col("Quantity")).cast(SALES_AMOUNT_TYPE).alias("SalesAmount"),
+        sales_amount(),
     )
 
 
@@ -193,9 +210,11 @@ def build_fct_orders(order_lines: DataFrame, orders: DataFrame, dim_customer: Da
 
     Lines of unknown orders keep NULL customer and date keys; lines of unknown
     or NULL items keep a NULL product key; orders without lines do not appear.
-    SalesAmount is UnitPrice x Quantity, exact, NULL if either is NULL.
+    SalesAmount is UnitPrice x Quantity, exact, NULL if either is NULL. Lines that
+    come with ``OrderLineID`` keep it.
     """
-    lines = order_lines.select("OrderID", "StockItemID", "Quantity", "UnitPrice")
+    lines = order_lines.select(*[c for c in LINE_ID if c in order_lines.columns],
+                               "OrderID", "StockItemID", "Quantity", "UnitPrice")
     joined = lookup_join(lines, order_keys(orders, dim_customer), ["OrderID"])
     joined = lookup_join(joined, dim_product.select("StockItemID", "ProductKey"), ["StockItemID"])
     return fact_columns(joined)

@@ -121,22 +121,26 @@ class RawSources:
     order_lines: DataFrame
 
 
-def read_raw_sources(spark: SparkSession, source_dir: str) -> RawSources:
-    """Read and validate all nine raw tables; raises :class:`SourceSchemaError` first."""
-    t = {name: read_source(spark, source_dir, name) for name in REQUIRED_COLUMNS}
+def raw_sources(tables: dict[str, DataFrame]) -> RawSources:
+    """The nine raw tables from a mapping of their logical names."""
     return RawSources(
-        customers=t["sales_customers"],
-        customer_categories=t["sales_customer_categories"],
-        buying_groups=t["sales_buying_groups"],
-        stock_items=t["warehouse_stock_items"],
-        colors=t["warehouse_colors"],
-        suppliers=t["purchasing_suppliers"],
-        supplier_categories=t["purchasing_supplier_categories"],
-        orders=t["sales_orders"],
-        order_lines=t["sales_order_lines"],
+        customers=tables["sales_customers"],
+        customer_categories=tables["sales_customer_categories"],
+        buying_groups=tables["sales_buying_groups"],
+        stock_items=tables["warehouse_stock_items"],
+        colors=tables["warehouse_colors"],
+        suppliers=tables["purchasing_suppliers"],
+        supplier_categories=tables["purchasing_supplier_categories"],
+        orders=tables["sales_orders"],
+        order_lines=tables["sales_order_lines"],
     )
 
 
+def read_raw_sources(spark: SparkSession, source_dir: str) -> RawSources:
+    """Read and validate all nine raw tables; raises :class:`SourceSchemaError` first."""
+    return raw_sources({name: read_source(spark, source_dir, name) for name in REQUIRED_COLUMNS})
+
+
 def describe_required_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per required (table, column): the stored type, NULL if absent, and presence.
 

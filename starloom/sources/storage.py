@@ -59,9 +59,11 @@ class NotAVersionedTable(RuntimeError):
     """A catalog table of that name exists but owns its data, so it is never replaced."""
 
 
-def publish_version(spark: SparkSession, name: str, path: str) -> DataFrame:
+def publish_version(spark: SparkSession, name: str, path: str, description: str | None = None) -> DataFrame:
     """Point catalog table ``name`` at the version folder ``path``; returns the table.
 
+    A ``description`` becomes the table's comment; without one the table keeps its own.
+
     Only tables that point at a folder (external tables, as this module
     creates) are swapped; dropping such a table removes the catalog entry and
     leaves every version folder in place. A managed table of the same name is
@@ -72,20 +74,23 @@ def publish_version(spark: SparkSession, name: str, path: str) -> DataFrame:
         table = spark.catalog.getTable(name)
         if (table.tableType or "").upper() != "EXTERNAL":
             raise NotAVersionedTable(f"{name} is a {table.tableType} table; choose another name")
+        description = description or table.description
         if spark.table(name).schema == stored_schema:
+            if description != table.description:
+                spark.sql(f"COMMENT ON TABLE {_quote(name)} IS :description", {"description": description})
             spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{path}'")
             spark.catalog.refreshTable(name)
             return spark.table(name)
         spark.sql(f"DROP TABLE {_quote(name)}")
-    spark.catalog.createTable(name, path=path, source="parquet")
+    spark.catalog.createTable(name, path=path, source="parquet", description=description)
     return spark.table(name)
 
 
 def replace_table(df: DataFrame, table: str, root: str | None = None,
-                  database: str | None = None) -> DataFrame:
+                  database: str | None = None, description: str | None = None) -> DataFrame:
     """Write ``df`` as a new version of ``table`` and swap the catalog entry to it."""
     path = write_version(df, table, root)
-    return publish_version(df.sparkSession, qualified(table, database), path)
+    return publish_version(df.sparkSession, qualified(table, database), path, description)
 
 
 def table_location(spark: SparkSession, table: str) -> str:

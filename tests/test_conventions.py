@@ -2,16 +2,16 @@
 
 from __future__ import annotations
 
-from collections import Counter
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.functions.names import humanize_name, table_display_name
 from starloom.jobs import conventions as jobs
 from starloom.jobs import reports
-from starloom.plans import conventions
-from tests import brute_force_conventions as bf
+from starloom.plans import best_practices, conventions
+from tests.reference import assert_same_rows
 
 
 def _names(spark, values, fn):
@@ -27,7 +27,6 @@ def test_display_names_split_camel_case(spark):
         "CustomerKey": "Customer Key", "SalesAmount": "Sales Amount", "": "", "a": "A",
     }
     assert _names(spark, list(cases), humanize_name) == list(cases.values())
-    assert [bf.humanize(k) for k in cases] == list(cases.values())
 
 
 def test_table_display_names_drop_prefixes(spark):
@@ -75,41 +74,107 @@ def test_role_playing_dates_and_keys_without_tables(spark):
     assert marked == [("M", 1, "Time", "Date")]
 
 
+def test_fact_column_that_another_fact_refers_to_has_no_measure(spark):
+    # A visit refers to the sale's own Key column. Sales come before visits, invoices after them.
+    tables = [("M", 1, "fct_sales", None, 0, False, 0), ("M", 2, "fct_visits", None, 0, False, 1),
+              ("M", 3, "fct_invoices", None, 0, False, 2)]
+    columns = [("M", 10, 1, "Sales Key", 0, 6, None, None, False), ("M", 11, 1, "InvoicesKey", 1, 6, None, None, False),
+               ("M", 20, 2, "SalesKey", 0, 6, None, None, False), ("M", 21, 2, "Visitors", 1, 6, None, None, False),
+               ("M", 30, 3, "Key", 0, 6, None, None, False), ("M", 31, 3, "Total", 1, 8, None, None, False)]
+    t, c = _catalog(spark, tables, columns)
+    assert {(r.from_table, r.from_column, r.to_table, r.to_column) for r in conventions.infer_relationships(t, c).collect()} == {
+        ("Sales", "Sales Key", "Sales", "Sales Key"), ("Sales", "Invoices Key", "Invoices", "Key"),
+        ("Visits", "Sales Key", "Sales", "Sales Key")}
+    # The invoices' Key is hidden by the time that invoices take their turn.
+    assert {r.measure_name for r in conventions.auto_measures(t, c).collect()} == {"# Visitors", "£ Total"}
+
+
+def test_fact_column_referred_to_by_a_later_fact_keeps_its_measure(spark):
+    tables = [("M", 1, "fct_sales", None, 0, False, 0), ("M", 2, "fct_visits", None, 0, False, 1)]
+    columns = [("M", 10, 1, "Key", 0, 6, None, None, False), ("M", 20, 2, "SalesKey", 0, 6, None, None, False)]
+    t, c = _catalog(spark, tables, columns)
+    assert [(r.table_name, r.measure_name) for r in conventions.auto_measures(t, c).collect()] == [("Sales", "# Key")]
+
+
+CATALOG_JOBS = ["infer_relationships", "auto_measures", "column_visibility_and_keys", "humanize_column_names",
+                "classify_tables", "check_model_best_practices"]
+
+
 @pytest.mark.parametrize("folder", ["sf0.1", "odd"])
-def test_conventions_match_brute_force_on_whole_catalog(spark, data_root, folder):
+@pytest.mark.parametrize("name", CATALOG_JOBS)
+def test_conventions_match_reference_on_whole_catalog(spark, data_root, folder, name):
     source = f"{data_root}/{folder}"
-    tables, columns = bf.load_catalog(source)
-    edges, measures = bf.derive(tables, columns)
-    got_edges = Counter(tuple(r) for r in jobs.infer_relationships(spark, source).collect())
-    want_edges = Counter((e[0], e[6], e[7], e[8], e[9], e[5]) for e in edges)
-    assert got_edges == want_edges
-    got_measures = Counter(tuple(r) for r in jobs.auto_measures(spark, source).collect())
-    assert got_measures == Counter(m[:6] for m in measures)
-    got_flags = Counter(tuple(r) for r in jobs.column_visibility_and_keys(spark, source).collect())
-    assert got_flags == bf.flags(tables, columns, edges, measures)
-    got_names = Counter(tuple(r) for r in jobs.humanize_column_names(spark, source).collect())
-    assert got_names == Counter((c["ModelName"], c["ID"], c["ExplicitName"], bf.humanize(c["ExplicitName"]),
-                                 "None", "yyyy-mm-dd" if c["ExplicitDataType"] == 9 else None)
-                                for c in columns)
-    got_tables = Counter(tuple(r) for r in jobs.classify_tables(spark, source).collect())
-    assert got_tables == Counter((t["ModelName"], t["ID"], t["Name"], bf.table_display(t["Name"]),
-                                  t["Name"].startswith("fct")) for t in tables)
+    assert assert_same_rows(getattr(jobs, name)(spark, source), name, source) > 0
 
 
 def test_semantic_model_summary_counts_agree(spark, data_root, tmp_path):
     source = f"{data_root}/sf0.01"
-    tables, columns = bf.load_catalog(source)
-    edges, measures = bf.derive(tables, columns)
+    edges, measures = jobs.infer_relationships(spark, source).collect(), jobs.auto_measures(spark, source).collect()
     summary = {r.ModelName: r for r in jobs.derive_semantic_model(spark, source, str(tmp_path)).collect()}
-    assert set(summary) == {t["ModelName"] for t in tables}
+    tables = [r.ModelName for r in jobs.classify_tables(spark, source).collect()]
+    assert set(summary) == set(tables)
     for model, row in summary.items():
-        assert row.tables == sum(t["ModelName"] == model for t in tables)
-        assert row.relationships == sum(e[0] == model for e in edges)
-        assert row.active_relationships == sum(e[0] == model and e[5] for e in edges)
-        assert row.measures == sum(m[0] == model for m in measures)
+        assert row.tables == tables.count(model)
+        assert row.relationships == sum(e.ModelName == model for e in edges)
+        assert row.active_relationships == sum(e.ModelName == model and e.is_active for e in edges)
+        assert row.measures == sum(m.ModelName == model for m in measures)
     assert spark.table("semantic_relationships").count() == len(edges)
 
 
+def _model(table_names, column_names):
+    """A model of tables and their columns, all whole numbers, under ids in the order given."""
+    tables = [("M", i, name, None, 0, False, i) for i, name in enumerate(table_names)]
+    columns = [("M", 100 * t + c, t, name, c, 6, None, None, False)
+               for t, names in enumerate(column_names) for c, name in enumerate(names)]
+    return tables, columns
+
+
+BREACHES = {
+    "none": (["dim_date", "fct_sales"], [["DateKey", "Date"], ["DateKey"]], set()),
+    "no date table": (["dim_day", "fct_sales"], [["DayKey"], ["DayKey"]], {("MODEL_SHOULD_HAVE_A_DATE_TABLE", None)}),
+    "date table without its key": (["dim_date", "fct_sales"], [["DateKey"], ["DateKey"]],
+                                   {("MODEL_SHOULD_HAVE_A_DATE_TABLE", None)}),
+    "lonely table": (["dim_date", "fct_sales", "dim_shop"], [["DateKey", "Date"], ["DateKey"], ["ShopKey"]],
+                     {("ENSURE_TABLES_HAVE_RELATIONSHIPS", "Shop")}),
+    "chain": (["dim_date", "fct_sales", "fct_visits"], [["DateKey", "Date"], ["Key", "DateKey"], ["SalesKey"]],
+              {("SNOWFLAKE_SCHEMA_ARCHITECTURE", "Sales")}),
+    # One relationship that leads from a table to itself is no chain.
+    "self": (["dim_date", "fct_sales"], [["Date"], ["SalesKey"]], {("ENSURE_TABLES_HAVE_RELATIONSHIPS", "Date")}),
+}
+
+
+@pytest.mark.parametrize("case", BREACHES)
+def test_each_model_breaks_only_its_rule(spark, case):
+    table_names, column_names, expected = BREACHES[case]
+    t, c = _catalog(spark, *_model(table_names, column_names))
+    assert {(r.rule_id, r.table_name) for r in best_practices.breaches(t, c).collect()} == expected
+
+
+def test_tables_of_calculation_groups_need_no_relationship(spark):
+    tables, columns = _model(["dim_date", "fct_sales"], [["DateKey", "Date"], ["DateKey"]])
+    t, c = _catalog(spark, [*tables, ("M", 9, "Time Intelligence", None, 5, False, 9)], columns)
+    assert best_practices.breaches(t, c).isEmpty()
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_slices_match_reference(spark, data_root, folder):
+    source = f"{data_root}/{folder}"
+    assert assert_same_rows(jobs.slice_derived_sales_model(spark, source), "slice_derived_sales_model", source) > 0
+
+
+def test_slices_add_up_to_the_grand_total(spark, sf001):
+    total = {r.measure_name: r.value for r in jobs.evaluate_auto_measures_star(spark, sf001).collect()}
+    sums = jobs.slice_derived_sales_model(spark, sf001).groupBy("table_name", "column_name", "measure_name").agg(
+        F.sum("value").alias("value")).collect()
+    assert len(sums) == 23 * len(total)
+    assert all(r.value == total[r.measure_name] for r in sums)
+
+
+def test_slices_read_the_fact_once(spark, sf0001):
+    plan = jobs.slice_derived_sales_model(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("ReadSchema: struct<CustomerKey:bigint,ProductKey:bigint,DateKey:bigint,") == 1
+
+
 def test_star_model_by_convention(spark, sf001):
     rels = {tuple(r) for r in jobs.star_relationships(spark, sf001).collect()}
     assert rels == {("Orders", "Customer Key", "Customer", "Customer Key", True),

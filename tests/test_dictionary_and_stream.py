@@ -13,6 +13,7 @@ from starloom.jobs import conventions, dictionary
 from starloom.jobs.common import star_tables
 from starloom.jobs.streaming import fct_orders_stream
 from starloom.plans import dictionary as plans
+from starloom.plans.references import references_in, resolve_references
 from starloom.sources.raw import read_raw_sources, source_path
 from starloom.streaming.fact_stream import fixed_lookups
 from tests.reference import assert_same_rows
@@ -20,7 +21,8 @@ from tests.reference import assert_same_rows
 DICTIONARY_JOBS = ["dict_tables", "dict_columns", "dict_measures", "dict_measure_counts",
                    "slicer_check_columns", "dict_columns_for_tables", "dict_calculation_groups",
                    "dict_calculation_items", "dict_format_strings", "dict_filter_tables_to_calculation_items",
-                   "dict_filter_items_and_formats"]
+                   "dict_filter_items_and_formats", "dict_table_overview", "browse_data_dictionary",
+                   "trace_measure_references"]
 
 
 @pytest.mark.parametrize("folder", ["sf0.1", "odd"])
@@ -77,6 +79,80 @@ def test_calculation_items_and_format_strings_filter_each_other(spark):
     assert unfiltered_items.count() == 2 and unfiltered_formats.count() == 2
 
 
+def test_format_strings_choose_the_items_that_use_them(spark, data_root):
+    source = f"{data_root}/sf0.1"
+    items = {(r.ModelName, r.ID): r for r in dictionary.dict_calculation_items(spark, source).collect()}
+    formats = {(r.ModelName, r.ID): r.Format_String_Expression for r in dictionary.dict_format_strings(spark, source).collect()}
+    used = [(m, r.FormatStringDefinitionID) for (m, _), r in items.items() if (m, r.FormatStringDefinitionID) in formats]
+    wanted = formats[used[0]]
+    rows = dictionary.dict_filter_items_and_formats(spark, source, item=None, format_string=wanted).collect()
+    of = lambda table: {(r.ModelName, r.ID) for r in rows if r.dictionary_table == table}
+    assert of("Format String Definitions") == {k for k, expression in formats.items() if expression == wanted}
+    assert of("Calculation Items") == {k for k, r in items.items()
+                                       if formats.get((k[0], r.FormatStringDefinitionID)) == wanted}
+
+
+def test_references_in_expressions(spark):
+    # Made-up expressions with quoted, bare and missing table names.
+    cases = {
+        "DIVIDE([Cost], SUM('fct_sales'[Quantity]))": {(None, "Cost"), ("fct_sales", "Quantity")},
+        "SUM(fct_sales[Quantity]) + SUM(fct_sales[Quantity])": {("fct_sales", "Quantity")},
+        "SUM('Time Intelligence'[ Day ])": {("Time Intelligence", " Day ")},
+        "IF([a] = 'x', 'it''s'[b], État_2[c])": {(None, "a"), ("s", "b"), ("État_2", "c")},
+        "'a' [b] + []": {(None, "b")}, "[a][b]": {(None, "a"), (None, "b")}, "'x[y]'[z]": {("x", "y"), ("x[y]", "z")},
+        "1 + 1": set(), "": set(),
+    }
+    df = spark.createDataFrame([(e,) for e in cases], "e string")
+    for row in df.select("e", references_in("e").alias("found")).collect():
+        assert {tuple(r) for r in row.found} == cases[row.e], row.e
+
+
+def test_references_are_looked_up_in_their_own_model(spark):
+    # Two made-up models; only M has the column, and names match exactly.
+    t = spark.createDataFrame([("M", 1, "fct_sales"), ("N", 1, "fct_sales")], "ModelName string, ID bigint, Name string")
+    c = spark.createDataFrame([("M", 1, "Quantity"), ("N", 1, "quantity")],
+                              "ModelName string, TableID bigint, ExplicitName string")
+    m = spark.createDataFrame([("M", 1, "Sold", "SUM('fct_sales'[Quantity]) + [Sold]"), ("N", 1, "Units", "SUM(fct_sales[Quantity]) + [Sold]")],
+                              "ModelName string, ID bigint, Name string, Expression string")
+    found = {(r.ModelName, r.table_name, r.referenced_name): r.is_found for r in resolve_references(m, t, c).collect()}
+    assert found == {("M", "fct_sales", "Quantity"): True, ("M", None, "Sold"): True,
+                     ("N", "fct_sales", "Quantity"): False, ("N", None, "Sold"): False}
+
+
+def test_overview_counts_everything_once(spark, data_root):
+    source = f"{data_root}/odd"
+    rows = dictionary.dict_table_overview(spark, source).collect()
+    assert sum(r.Measure_Count for r in rows) == dictionary.dict_measures(spark, source).count()
+    assert sum(r.Calculation_Item_Count for r in rows) == dictionary.dict_calculation_items(spark, source).count()
+
+
+def test_browsing_never_reaches_objects_of_hidden_tables(spark):
+    # A made-up model whose second table is hidden, each with a column of its own.
+    tables = spark.createDataFrame([("M", 1, "dim_date", None, 0, False), ("M", 2, "dim_date", None, 0, True)],
+                                   "ModelName string, ID bigint, Name string, Description string, CalculationGroupID bigint, IsHidden boolean")
+    columns = spark.createDataFrame([("M", 10, 1, "Year", None, 6, None, False), ("M", 20, 2, "Secret", None, 6, None, False)],
+                                    "ModelName string, ID bigint, TableID bigint, ExplicitName string, Description string, "
+                                    "ExplicitDataType bigint, DisplayFolder string, IsHidden boolean")
+    measures = spark.createDataFrame([], "ModelName string, ID bigint, TableID bigint, Name string, Description string, "
+                                         "Expression string, FormatString string, DisplayFolder string, IsHidden boolean")
+    groups = spark.createDataFrame([("M", 5, 1, "Periods"), ("M", 6, 2, None)], "ModelName string, ID bigint, TableID bigint, Description string")
+    items = spark.createDataFrame([("M", 50, 5, None, "YTD", None, "x", -1), ("M", 60, 6, None, "QTD", None, "x", 3)],
+                                  "ModelName string, ID bigint, CalculationGroupID bigint, FormatStringDefinitionID bigint, "
+                                  "Name string, Description string, Expression string, Ordinal int")
+    found = plans.browse(plans.dict_tables(tables), plans.dict_columns(columns), plans.dict_measures(measures),
+                         plans.dict_calculation_groups(groups), plans.dict_calculation_items(items), ["dim_date"])
+    assert {(r.object_type, r.ID, r.Object_Name, r.Ordinal_Display) for r in found.collect()} == {
+        ("Column", 10, "Year", None), ("Calculation Group", 5, None, None), ("Calculation Item", 50, "YTD", "-1")}
+
+
+def test_stream_takes_no_file_beside_the_order_lines(spark, sf001, tmp_path):
+    for entry in os.listdir(sf001):
+        if entry.endswith(".parquet"):
+            os.symlink(f"{sf001}/{entry}", tmp_path / entry)
+    os.symlink(f"{sf001}/sales_order_lines.parquet", tmp_path / "sales_order_lines.parquet.bak")
+    assert _rows(fct_orders_stream(spark, str(tmp_path))) == _rows(star_tables(spark, sf001).fct_orders)
+
+
 def _source_with_lines(spark, sf001, folder, parts):
     """A source folder whose order lines are a folder that files arrive in."""
     for entry in os.listdir(sf001):
