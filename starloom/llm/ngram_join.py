@@ -7,10 +7,15 @@ is the same in both: equal fragments find all candidates. Tiny sets may have too
 few fragments for that, and are also found by single n-grams. For each candidate
 pair the overlap is then counted fragment by fragment and summed.
 
-Large groups of near copies are not expanded into all pairs. Sets that share a
-fragment are first compared with one of them; only sets that this leaves in
-different components are compared with each other. A parity sketch of each set
-bounds how alike two sets can be and rejects most pairs inside the join.
+How many sets hold a fragment decides how it is used. A set with more fragments
+of its own than sets alike may differ in is like no other and drops out. The
+others are looked up by their rarest fragments only, as many as it takes to meet
+every set alike. So a passage that many documents share makes no candidates.
+
+Large groups of near copies are not expanded into all pairs. Each set is first
+compared with one central set; only sets that this leaves in different
+components are compared with each other. A parity sketch of each set bounds how
+alike two sets can be and rejects most pairs inside the join.
 
 Two documents without words are never alike. Documents with equal sets are.
 """
@@ -37,8 +42,6 @@ _LARGE, _WIDE_BITS = 800, 4096
 #: Fragments in which the overlap of a candidate pair is counted.
 _COUNTED = 16
 _CUTS = np.arange(1, _COUNTED, dtype=np.uint64) << np.uint64(60)
-#: Most rows (of one or two numbers) that are copied to every executor; larger sides are shuffled.
-_BROADCAST_ROWS = 4_000_000
 
 
 def _keys(sums: np.ndarray, place: np.ndarray, band: int) -> np.ndarray:
@@ -53,25 +56,33 @@ class Likeness:
     words: int
     percent: int
 
-    def fragments(self, grams: np.ndarray) -> np.ndarray:
-        """Hashes of a set's first fragments; two sets alike have at least one in common."""
+    def groups(self, grams: np.ndarray) -> list[tuple[int, np.ndarray]]:
+        """A set's fragments in groups, each with how many of them a set alike has to be looked up by.
+
+        Two sets alike have a fragment in common within some group. Whatever order
+        all fragments are put in, one is among the first so many of either set.
+        """
         found = []
         size, apart = len(grams), 100 - self.percent
         for band in range(self._band(size), self._band(size * 100 / self.percent) + 1) if size else ():
             top = math.ceil(_BAND ** (band + 1))
             most = 2 * top * apart // (100 + self.percent)
-            count = most + 2 + most // 8
+            count = most + 2 + most // 2
             place = ((grams >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
             first = np.flatnonzero(np.diff(place, prepend=np.uint64(count)))
             sums = np.add.reduceat(mix(grams), first)
             # No set alike in this band differs in more n-grams than this, nor in more fragments.
-            # So the first fragment that both have follows at most so many others.
             differ = (size + min(top, size * 100 // self.percent)) * apart // (100 + self.percent)
-            found.append(_keys(sums, place[first], band)[:differ + 1])
+            found.append((differ + 1, _keys(sums, place[first], band)))
             if len(first) <= differ:
                 # All fragments might differ. Then the first n-grams, as fragments of one, have one in common.
-                found.append(_keys(mix(grams[:size * apart // 100 + 1]), np.array([count], np.uint64), band))
-        return np.concatenate(found) if found else np.zeros(0, np.uint64)
+                single = _keys(mix(grams[:size * apart // 100 + 1]), np.array([count], np.uint64), band)
+                found.append((len(single), single))
+        return found
+
+    def fragments(self, grams: np.ndarray) -> np.ndarray:
+        """Hashes of all fragments of a set; two sets alike have at least one in common."""
+        return np.concatenate([np.zeros(0, np.uint64), *[keys for _, keys in self.groups(grams)]])
 
     @staticmethod
     def _band(size: float) -> int:
@@ -98,26 +109,24 @@ def _sketch(grams: np.ndarray, size: int) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
-def _limited(df: DataFrame) -> DataFrame:
-    """A stored table of few narrow rows as a broadcast side; a larger one stays as it is."""
-    return F.broadcast(df) if df.count() <= _BROADCAST_ROWS else df
-
-
 def _measured(docs: DataFrame, like: Likeness) -> DataFrame:
     """Per document its number, set size, two set digests, sketch and fragments."""
     def measure(texts: list[str]) -> dict[str, list]:
         sets = list(shingle_sets(texts, like.words))
+        groups = [like.groups(s) for s in sets]
         sketches = np.array([_sketch(s, 64 * len(_SKETCH)) for s in sets]).reshape(-1, len(_SKETCH))
         return {"n": [len(s) for s in sets],
                 "d0": [int(mix(s).sum(dtype=np.uint64).astype(np.int64)) for s in sets],
                 "d1": [int(np.bitwise_xor.reduce(s, initial=np.uint64(0)).astype(np.int64)) for s in sets],
                 "wide": [_sketch(s, _WIDE_BITS) if len(s) > _LARGE else [] for s in sets],
-                "fragments": [like.fragments(s).view(np.int64) for s in sets],
+                "needed": [[needed for needed, _ in g] for g in groups],
+                "fragments": [[keys.view(np.int64) for _, keys in g] for g in groups],
                 **{name: sketches[:, i] for i, name in enumerate(_SKETCH)}}
 
     numbered = docs.select("doc_id", F.monotonically_increasing_id().alias("row"),
                            F.xxhash64("text").alias("text_hash"), "text")
-    schema = "n bigint, d0 bigint, d1 bigint, wide array<bigint>, fragments array<bigint>, " + ", ".join(f"{s} bigint" for s in _SKETCH)
+    schema = ("n bigint, d0 bigint, d1 bigint, wide array<bigint>, needed array<bigint>, fragments array<array<bigint>>, "
+              + ", ".join(f"{s} bigint" for s in _SKETCH))
     return stored(add_per_text(numbered, ["doc_id", "row", "text_hash"], schema, measure), "ngram-sets")
 
 
@@ -128,7 +137,7 @@ def _grams(docs: DataFrame, wanted: DataFrame, like: Likeness) -> DataFrame:
                           for s in shingle_sets(texts, like.words)]}
 
     chosen = docs.select(F.col("doc_id").alias("d"), F.xxhash64("text").alias("h"), "text").join(
-        _limited(wanted), F.col("d").eqNullSafe(F.col("doc_id")) & (F.col("h") == F.col("text_hash")))
+        wanted, F.col("d").eqNullSafe(F.col("doc_id")) & (F.col("h") == F.col("text_hash")))
     found = add_per_text(chosen, ["node"], "parts array<array<bigint>>", measure)
     # Repeated rows of the corpus give a node the same set again.
     return stored(found.select("node", F.posexplode("parts").alias("part", "grams"))
@@ -149,38 +158,50 @@ def _links(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, like: Likeness)
     return stored(shared.where(100 * F.col("both") >= like.percent * union).select("a", "b"), "ngram-links")
 
 
-def _candidates(pairs: DataFrame, nodes: DataFrame, like: Likeness) -> DataFrame:
-    """Those of the ``pairs`` (a, b) that may be alike, once each and with their sizes.
-
-    Sizes are compared first, so that few pairs carry whole sketches.
-    """
-    size = lambda name: nodes.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"))
-    sized = (pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-             .join(size("a"), "a").join(size("b"), "b").where(like.sizes_fit(F.col("n_a"), F.col("n_b"))))
-    looks = nodes.select("node", "n", *_SKETCH, "wide")
-    alike = (sized.join(looks.alias("x"), F.col("a") == F.col("x.node"))
-             .join(looks.alias("y"), (F.col("b") == F.col("y.node")) & like.possible("x", "y", _SKETCH)))
+def _may_be_alike(a: str, b: str, like: Likeness) -> Column:
+    """Whether sizes and sketches allow the sets ``a`` and ``b`` to be alike."""
     # Null, and so no objection, if only one of the two sets is large.
-    flips = F.zip_with("x.wide", "y.wide", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
+    flips = F.zip_with(f"{a}.wide", f"{b}.wide", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     differ = F.aggregate(flips, F.lit(0), lambda total, bits: total + bits)
-    fits = (100 + like.percent) * differ <= (100 - like.percent) * (F.col("n_a") + F.col("n_b"))
-    return stored(alike.where(F.coalesce(fits, F.lit(True))).select("a", "b", "n_a", "n_b"), "ngram-pairs")
+    fits = (100 + like.percent) * differ <= (100 - like.percent) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
+    return like.possible(a, b, _SKETCH) & F.coalesce(fits, F.lit(True))
+
+
+def _candidates(pairs: DataFrame, nodes: DataFrame, like: Likeness) -> DataFrame:
+    """Those of the ``pairs`` (a, b) that may be alike, once each and with their sizes."""
+    looks = nodes.select("node", "n", *_SKETCH, "wide")
+    once = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    found = (once.join(looks.alias("x"), F.col("a") == F.col("x.node"))
+             .join(looks.alias("y"), (F.col("b") == F.col("y.node")) & _may_be_alike("x", "y", like)))
+    return stored(found.select("a", "b", F.col("x.n").alias("n_a"), F.col("y.n").alias("n_b")), "ngram-pairs")
 
 
 def _shared_fragments(rows: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The fragments that different sets have in common, with each such set: fragment, node."""
-    one_each = rows.select(F.col("row").alias("node"), "fragments").join(_limited(nodes.select("node")), "node")
-    posted = one_each.select("node", F.explode("fragments").alias("fragment"))
-    common = stored(posted.groupBy("fragment").count().where("count > 1").select("fragment"), "ngram-common")
-    return stored(posted.join(_limited(common), "fragment"), "ngram-shared")
+    """The fragments to look sets up by: fragment, node, and how many sets hold the fragment.
+
+    A set takes part in a group only while its fragments that no other set has are
+    fewer than those it needs, and then with its rarest shared ones.
+    """
+    one_each = rows.select(F.col("row").alias("node"), F.arrays_zip("needed", "fragments").alias("groups")).join(
+        nodes.select("node"), "node", "left_semi")
+    groups = one_each.select("node", F.posexplode("groups").alias("place", "g")).select(
+        "node", "place", (F.col("g.needed") - F.size("g.fragments")).alias("spare"), F.col("g.fragments").alias("fragments"))
+    posted = groups.select("node", "place", "spare", F.explode("fragments").alias("fragment"))
+    common = stored(posted.groupBy("fragment").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1"), "ngram-common")
+    held = posted.join(common, "fragment").groupBy("node", "place", "spare").agg(
+        F.array_sort(F.collect_list(F.struct("sets", "fragment"))).alias("held"))
+    rarest = F.slice("held", F.lit(1), F.greatest(F.lit(0), F.col("spare") + F.size("held")).cast("int"))
+    return stored(held.select("node", F.explode(rarest).alias("f")).select("f.fragment", "node", "f.sets"), "ngram-shared")
 
 
 def _central(shared: DataFrame) -> DataFrame:
-    """For each fragment the set that shares most with others, as the text that near copies vary."""
-    sizes = shared.groupBy("fragment").agg(F.count(F.lit(1)).alias("sets"))
-    weight = shared.join(sizes, "fragment").groupBy("node").agg(F.sum("sets").alias("weight"))
-    return (shared.join(weight, "node").groupBy("fragment")
-            .agg(F.max(F.struct("weight", -F.col("node"), "node")).alias("c")).select("fragment", F.col("c.node").alias("hub")))
+    """For each set one other that shares most with all, as the text that near copies vary: a, b."""
+    weight = shared.groupBy("node").agg(F.sum("sets").alias("weight"))
+    best = F.max(F.struct("weight", -F.col("node"), "node")).alias("c")
+    weighed = shared.join(weight, "node")
+    hubs = weighed.groupBy("fragment").agg(best)
+    chosen = shared.join(hubs, "fragment").groupBy("node").agg(F.max("c").alias("c"))
+    return chosen.select(F.col("c.node").alias("a"), F.col("node").alias("b")).where("a <> b")
 
 
 def _distinct_sets(rows: DataFrame) -> DataFrame:
@@ -190,6 +211,18 @@ def _distinct_sets(rows: DataFrame) -> DataFrame:
                   .select("d0", "d1", F.col("one.row").alias("node"), "one.*").drop("row"), "ngram-nodes")
 
 
+def _meeting(placed: DataFrame, nodes: DataFrame, like: Likeness, apart: str = "true") -> DataFrame:
+    """Pairs of sets that have a fragment in common and may be alike: a, b, n_a, n_b, once each.
+
+    ``apart`` is a further condition on the two rows x and y of ``placed``.
+    """
+    posted = stored(placed.join(nodes.select("node", "n", *_SKETCH, "wide"), "node"), "ngram-open")
+    pairs = posted.alias("x").join(posted.alias("y"), F.expr(f"x.fragment = y.fragment and x.node < y.node and {apart}")
+                                   & _may_be_alike("x", "y", like))
+    return stored(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.n").alias("n_a"),
+                               F.col("y.n").alias("n_b")).distinct(), "ngram-pairs")
+
+
 def similar_sets(docs: DataFrame, like: Likeness) -> tuple[DataFrame, DataFrame]:
     """Every pair alike: the documents with their sets (doc_id, text_hash, row, node), and links (a, b) between sets.
 
@@ -198,12 +231,9 @@ def similar_sets(docs: DataFrame, like: Likeness) -> tuple[DataFrame, DataFrame]
     """
     rows = _measured(docs, like)
     nodes = _distinct_sets(rows)
-    posted = stored(_shared_fragments(rows, nodes).join(nodes.select("node", "n", *_SKETCH[:4]), "node"), "ngram-open")
-    pairs = posted.alias("x").join(posted.alias("y"), F.expr("x.fragment = y.fragment and x.node < y.node")
-                                   & like.possible("x", "y", _SKETCH[:4]))
-    pairs = pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
+    pairs = _meeting(_shared_fragments(rows, nodes), nodes, like)
     members = rows.join(nodes.select("d0", "d1", "node"), ["d0", "d1"]).where(rows.n > 0)
-    return members.select("doc_id", "text_hash", "row", "node"), _links(_candidates(pairs, nodes, like), docs, nodes, like)
+    return members.select("doc_id", "text_hash", "row", "node"), _links(pairs, docs, nodes, like)
 
 
 def similar_documents(docs: DataFrame, like: Likeness) -> DataFrame:
@@ -216,25 +246,22 @@ def similar_documents(docs: DataFrame, like: Likeness) -> DataFrame:
     nodes = _distinct_sets(rows)
     shared = _shared_fragments(rows, nodes)
 
-    # First every set is compared with a central one of each fragment.
-    stars = shared.join(_central(shared), "fragment").where("node <> hub").select(
-        F.col("hub").alias("a"), F.col("node").alias("b"))
-    links = _links(_candidates(stars, nodes, like), docs, nodes, like)
+    # First every set is compared with a central one.
+    links = _links(_candidates(_central(shared), nodes, like), docs, nodes, like)
     roots = connected_components(links)
 
     # Then with those that share a fragment and still belong to another component.
-    placed = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    placed = shared.select("fragment", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     split = (placed.groupBy("fragment").agg(F.min("root").alias("low"), F.max("root").alias("high"))
              .where("low <> high").select("fragment"))
-    open_ = stored(placed.join(split, "fragment", "left_semi")
-                   .join(nodes.select("node", "n", *_SKETCH[:4]), "node"), "ngram-open")
-    rest = open_.alias("x").join(open_.alias("y"), F.expr(
-        "x.fragment = y.fragment and x.node < y.node and x.root <> y.root") & like.possible("x", "y", _SKETCH[:4]))
-    rest = rest.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"))
-    more = _links(_candidates(rest, nodes, like), docs, nodes, like)
+    more = _links(_meeting(placed.join(split, "fragment", "left_semi"), nodes, like, "x.root <> y.root"), docs, nodes, like)
     if not more.isEmpty():
         roots = connected_components(links.unionByName(more))
+    return labelled(rows, nodes, roots)
 
+
+def labelled(rows: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """The component of every row, from the roots of the linked sets: doc_id, text_hash, row, n_shingles, component."""
     named = (nodes.select("d0", "d1", "node").join(roots, "node", "left")
              .select("d0", "d1", F.coalesce("root", "node").alias("component")))
     own = rows.select("doc_id", "text_hash", "row", F.col("n").alias("n_shingles"), "d0", "d1")
@@ -243,12 +270,17 @@ def similar_documents(docs: DataFrame, like: Likeness) -> DataFrame:
             .select("doc_id", "text_hash", "row", "n_shingles", "component"))
 
 
+def with_least_id(found: DataFrame) -> DataFrame:
+    """Documents with the smallest doc_id of their component: doc_id, n_shingles, component_id."""
+    least = found.groupBy("component").agg(F.min("doc_id").alias("component_id"))
+    return found.join(least, "component").select("doc_id", "n_shingles", "component_id")
+
+
 def similarity_report(docs: DataFrame, like: Likeness) -> DataFrame:
     """One row per document: doc_id, n_shingles, and the smallest doc_id reachable over pairs alike."""
     with only_last_table_stays(docs.sparkSession):
         found = stored(similar_documents(docs, like), "similar-documents")
-    least = found.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    return found.join(least, "component").select("doc_id", "n_shingles", "component_id")
+    return with_least_id(found)
 
 
 def drop_similar(docs: DataFrame, like: Likeness) -> DataFrame:
@@ -266,7 +298,7 @@ def drop_similar(docs: DataFrame, like: Likeness) -> DataFrame:
                                    F.count(F.lit(1)).alias("rows")).where("not again or rows > 1"), "similar-dropped")
     held = docs.select(F.struct(*docs.columns).alias("doc"), F.col("doc_id").alias("_id"),
                        F.xxhash64("text").alias("_hash"))
-    marked = held.join(_limited(changes), F.col("_id").eqNullSafe(F.col("d")) & (F.col("_hash") == F.col("h")), "left")
+    marked = held.join(changes, F.col("_id").eqNullSafe(F.col("d")) & (F.col("_hash") == F.col("h")), "left")
     result = marked.where("again is null").select("doc.*")
     if changes.where("again").isEmpty():
         return result
