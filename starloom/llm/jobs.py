@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.llm import decontaminate, license_scan, ngram_join, pii, quality_cnn, rule_forest
+from starloom.llm import decontaminate, license_scan, minhash_forest, ngram_join, pii, quality_cnn, rule_forest
 from starloom.llm import source_mixture, stratified_shards, token_records
 from starloom.llm.corpus import add_per_text, corpus_table, keep_where, labelled_sample
 from starloom.session import scratch_dir
@@ -186,3 +186,12 @@ COPIES = ngram_join.Likeness(words=3, percent=90)
 def similar_texts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups of documents that are copies of each other, directly or over others."""
     return ngram_join.similarity_report(corpus_table(spark, source_dir, "documents"), COPIES)
+
+
+#: Documents that share 80 % of their four-word shingles are near duplicates.
+NEAR_COPIES = ngram_join.Likeness(words=4, percent=80)
+
+
+def near_duplicate_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups of near-duplicate documents, and which one of each group to keep."""
+    return minhash_forest.near_duplicates(corpus_table(spark, source_dir, "documents"), NEAR_COPIES)

@@ -67,7 +67,7 @@ class Likeness:
         for band in range(self._band(size), self._band(size * 100 / self.percent) + 1) if size else ():
             top = math.ceil(_BAND ** (band + 1))
             most = 2 * top * apart // (100 + self.percent)
-            count = most + 2 + most // 2
+            count = most + 2 + most // 3
             place = ((grams >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
             first = np.flatnonzero(np.diff(place, prepend=np.uint64(count)))
             sums = np.add.reduceat(mix(grams), first)
@@ -109,6 +109,12 @@ def _sketch(grams: np.ndarray, size: int) -> np.ndarray:
     return np.packbits(bits.astype(np.uint8)).view(np.int64)
 
 
+def set_digests(sets: list[np.ndarray]) -> dict[str, list[int]]:
+    """Two numbers that tell sets apart: equal sets have them in common."""
+    return {"d0": [int(mix(s).sum(dtype=np.uint64).astype(np.int64)) for s in sets],
+            "d1": [int(np.bitwise_xor.reduce(s, initial=np.uint64(0)).astype(np.int64)) for s in sets]}
+
+
 def _measured(docs: DataFrame, like: Likeness) -> DataFrame:
     """Per document its number, set size, two set digests, sketch and fragments."""
     def measure(texts: list[str]) -> dict[str, list]:
@@ -116,8 +122,7 @@ def _measured(docs: DataFrame, like: Likeness) -> DataFrame:
         groups = [like.groups(s) for s in sets]
         sketches = np.array([_sketch(s, 64 * len(_SKETCH)) for s in sets]).reshape(-1, len(_SKETCH))
         return {"n": [len(s) for s in sets],
-                "d0": [int(mix(s).sum(dtype=np.uint64).astype(np.int64)) for s in sets],
-                "d1": [int(np.bitwise_xor.reduce(s, initial=np.uint64(0)).astype(np.int64)) for s in sets],
+                **set_digests(sets),
                 "wide": [_sketch(s, _WIDE_BITS) if len(s) > _LARGE else [] for s in sets],
                 "needed": [[needed for needed, _ in g] for g in groups],
                 "fragments": [[keys.view(np.int64) for _, keys in g] for g in groups],
@@ -144,7 +149,7 @@ def _grams(docs: DataFrame, wanted: DataFrame, like: Likeness) -> DataFrame:
                   .groupBy("node", "part").agg(F.first("grams").alias("grams")), "ngram-fragments")
 
 
-def _links(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, like: Likeness) -> DataFrame:
+def linked(pairs: DataFrame, docs: DataFrame, nodes: DataFrame, like: Likeness) -> DataFrame:
     """Those of the candidate ``pairs`` (a, b, n_a, n_b) that are alike, by their exact overlap."""
     ends = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
     wanted = stored(nodes.join(ends, "node", "left_semi").select("node", "doc_id", "text_hash"), "ngram-nodes")
@@ -167,7 +172,7 @@ def _may_be_alike(a: str, b: str, like: Likeness) -> Column:
     return like.possible(a, b, _SKETCH) & F.coalesce(fits, F.lit(True))
 
 
-def _candidates(pairs: DataFrame, nodes: DataFrame, like: Likeness) -> DataFrame:
+def possible_pairs(pairs: DataFrame, nodes: DataFrame, like: Likeness) -> DataFrame:
     """Those of the ``pairs`` (a, b) that may be alike, once each and with their sizes."""
     looks = nodes.select("node", "n", *_SKETCH, "wide")
     once = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -182,8 +187,11 @@ def _shared_fragments(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     A set takes part in a group only while its fragments that no other set has are
     fewer than those it needs, and then with its rarest shared ones.
     """
-    one_each = rows.select(F.col("row").alias("node"), F.arrays_zip("needed", "fragments").alias("groups")).join(
-        nodes.select("node"), "node", "left_semi")
+    # Copies are few or narrow, so leaving them out moves no fragments.
+    copies = stored(rows.where("n > 0").select("d0", "d1", "row").join(nodes.select("d0", "d1", "node"), ["d0", "d1"])
+                    .where("row <> node").select(F.col("row").alias("node")), "ngram-copies")
+    one_each = rows.where("n > 0").select(F.col("row").alias("node"), F.arrays_zip("needed", "fragments").alias("groups")).join(
+        copies, "node", "left_anti")
     groups = one_each.select("node", F.posexplode("groups").alias("place", "g")).select(
         "node", "place", (F.col("g.needed") - F.size("g.fragments")).alias("spare"), F.col("g.fragments").alias("fragments"))
     posted = groups.select("node", "place", "spare", F.explode("fragments").alias("fragment"))
@@ -194,7 +202,7 @@ def _shared_fragments(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     return stored(held.select("node", F.explode(rarest).alias("f")).select("f.fragment", "node", "f.sets"), "ngram-shared")
 
 
-def _central(shared: DataFrame) -> DataFrame:
+def central_pairs(shared: DataFrame) -> DataFrame:
     """For each set one other that shares most with all, as the text that near copies vary: a, b."""
     weight = shared.groupBy("node").agg(F.sum("sets").alias("weight"))
     best = F.max(F.struct("weight", -F.col("node"), "node")).alias("c")
@@ -233,7 +241,7 @@ def similar_sets(docs: DataFrame, like: Likeness) -> tuple[DataFrame, DataFrame]
     nodes = _distinct_sets(rows)
     pairs = _meeting(_shared_fragments(rows, nodes), nodes, like)
     members = rows.join(nodes.select("d0", "d1", "node"), ["d0", "d1"]).where(rows.n > 0)
-    return members.select("doc_id", "text_hash", "row", "node"), _links(pairs, docs, nodes, like)
+    return members.select("doc_id", "text_hash", "row", "node"), linked(pairs, docs, nodes, like)
 
 
 def similar_documents(docs: DataFrame, like: Likeness) -> DataFrame:
@@ -247,14 +255,14 @@ def similar_documents(docs: DataFrame, like: Likeness) -> DataFrame:
     shared = _shared_fragments(rows, nodes)
 
     # First every set is compared with a central one.
-    links = _links(_candidates(_central(shared), nodes, like), docs, nodes, like)
+    links = linked(possible_pairs(central_pairs(shared), nodes, like), docs, nodes, like)
     roots = connected_components(links)
 
     # Then with those that share a fragment and still belong to another component.
     placed = shared.select("fragment", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     split = (placed.groupBy("fragment").agg(F.min("root").alias("low"), F.max("root").alias("high"))
              .where("low <> high").select("fragment"))
-    more = _links(_meeting(placed.join(split, "fragment", "left_semi"), nodes, like, "x.root <> y.root"), docs, nodes, like)
+    more = linked(_meeting(placed.join(split, "fragment", "left_semi"), nodes, like, "x.root <> y.root"), docs, nodes, like)
     if not more.isEmpty():
         roots = connected_components(links.unionByName(more))
     return labelled(rows, nodes, roots)
