@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,8 @@ from starloom.sources.raw import read_table
 #: Lower-cases A-Z and nothing else, for bytes.translate on UTF-8 text.
 LOWER_ASCII = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
-#: Folders that this process has stored tables in.
-_STORED: list[str] = []
+#: Folders of the tables stored in the innermost block of ``only_last_table_stays``, if there is one.
+_STORED: ContextVar[list[str] | None] = ContextVar("stored", default=None)
 
 _ARROW = {"boolean": pa.bool_(), "int": pa.int32(), "bigint": pa.int64(),
           "double": pa.float64(), "string": pa.string(), "array<bigint>": pa.list_(pa.int64()),
@@ -75,20 +76,30 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     costs a re-read and never a different result.
     """
     path = scratch_dir(df.sparkSession, purpose)
+    if _STORED.get() is not None:
+        _STORED.get().append(path)
     df.write.parquet(path)
-    _STORED.append(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 @contextmanager
 def only_last_table_stays(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables that ``stored`` writes inside the block, but for the last one."""
-    first = len(_STORED)
-    yield
-    for path in _STORED[first:-1]:
-        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
-    del _STORED[first:-1]
+    """Remove the tables that ``stored`` writes inside the block, but for the last one.
+
+    After an error that one goes too. Other threads' tables are never touched.
+    """
+    outer, own, kept = _STORED.get(), [], 0
+    _STORED.set(own)
+    try:
+        yield
+        kept = 1
+    finally:
+        _STORED.set(outer)
+        for path in own[:len(own) - kept]:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+        if outer is not None:
+            outer += own[len(own) - kept:]
 
 
 def keep_where(docs: DataFrame, keep: Callable[[list[str]], list[bool]]) -> DataFrame:

@@ -21,6 +21,10 @@ from pyspark.sql import functions as F
 from starloom.llm.corpus import stored
 
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+#: Stands for a passage while others are cut; no text has these private characters in a row.
+_GAP = "\ue000\ue001\ue000"
+#: Any other character, with A-Z not lower-cased yet.
+_WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
 #: Most benchmark windows that one scan carries; a larger benchmark is scanned for in parts.
 SET_SIZE = 50_000
 _HITS = "array<struct<start:int,length:int>>"
@@ -126,18 +130,24 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, n: int) -> DataFram
 
 
 def remove_passages(docs: DataFrame, benchmark: DataFrame, n: int) -> DataFrame:
-    """All documents, with every word inside a benchmark window cut from the text."""
+    """All documents, with every word inside a benchmark window cut from the text.
+
+    A space takes the place of each passage. Its words stay wherever they don't
+    stand together.
+    """
     held = docs.select(F.struct(*docs.columns).alias("doc"), "text")
     scanned = scan(held, benchmark_windows(benchmark, n)).withColumn("places", _hit_places(F.col("hits")))
     at = F.sequence(F.lit(0), F.size("places") - 1)
     edge = lambda step: F.filter(at, lambda i: ~F.get("places", i + step).eqNullSafe(F.get("places", i) + step))
     runs = F.arrays_zip(F.transform(edge(-1), lambda i: F.get("places", i)).alias("first"),
                         F.transform(edge(1), lambda i: F.get("places", i)).alias("last"))
-    # A run of hit words as it stands in the source: any case, any separators.
-    word = r"[0-9A-Za-z\x{80}-\x{10FFFF}]"
-    pattern = lambda r: F.concat(F.lit(rf"(?i)(?<!{word})"), F.array_join(
-        F.slice("words", r["first"], r["last"] - r["first"] + 1), SEPARATORS), F.lit(rf"(?!{word})"))
-    cut = F.reduce(runs, F.col("text"), lambda text, r: F.regexp_replace(text, pattern(r), F.lit(" ")))
+    # A run of hit words as it stands in the source, in any case and with any separators. What takes its
+    # place counts as a word until all are cut, so no words meet that were apart.
+    words = F.transform("words", lambda w: F.concat(F.lit("(?i:"), w, F.lit(")")))
+    pattern = lambda r: F.concat(F.lit(rf"(?<!{_WORD})"), F.array_join(
+        F.slice(words, r["first"], r["last"] - r["first"] + 1), SEPARATORS), F.lit(rf"(?!{_WORD})"))
+    cut = F.replace(F.reduce(runs, F.col("text"), lambda text, r: F.regexp_replace(text, pattern(r), F.lit(_GAP))),
+                    F.lit(_GAP), F.lit(" "))
     text = F.when(F.size("hits") > 0, cut).otherwise(F.col("text"))
     return scanned.select("doc", text.alias("cut")).select(
         *[F.col("cut").alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns])

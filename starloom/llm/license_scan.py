@@ -196,11 +196,12 @@ class LicenseScanner:
         line = b" " + b" ".join(words) + b" "
         places, named = [], set()
         for phrase, label in self.phrases:
-            at = line.find(phrase)
+            at, seen, word = line.find(phrase), 0, 0
             while at >= 0:
-                places.append(line.count(b" ", 0, at))
+                word += line.count(b" ", seen, at)
+                places.append(word)
                 named.add(label)
-                at = line.find(phrase, at + 1)
+                seen, at = at, line.find(phrase, at + 1)
         cover = self.index.covered(words)
         labels = named | {label for label, notice in cover.items() if notice.share >= self.least_cover}
         return LicenseFindings(len(words), sorted(places), sorted(named), sorted(labels),

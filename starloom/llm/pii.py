@@ -13,7 +13,7 @@ All positions are code points, ends exclusive. A null text holds nothing.
 from __future__ import annotations
 
 import re
-from bisect import bisect_right
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterable
 from typing import NamedTuple
 
@@ -186,9 +186,12 @@ def find_disguised(text: str, plain: list[Span]) -> list[Span]:
     opened = Rewritten(text, _unbracketed(text))
     view = Rewritten(opened.text, _rewrites(opened.text))
     found = []
+    known = {kind: sorted((p.start, p.end) for p in plain if p.kind == kind) for kind in KINDS}
     for kind, start, end in find_identifiers(view.text):
         a, b = opened.source(*view.source(start, end))
-        if not any(p.kind == kind and p.start < b and a < p.end for p in plain):
+        # Plain spans of a kind don't overlap, so only the last one that begins before b can reach it.
+        before = bisect_left(known[kind], (b,)) - 1
+        if before < 0 or known[kind][before][1] <= a:
             found.append(Span(kind, a, b))
     return found
 

@@ -24,7 +24,7 @@ _BLOCK = 2048  # segments computed at a time, half a megabyte of text
 def _segments(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """All texts as rows of segment bytes, each padded with zeros, and every text's first row.
 
-    A row also holds the bytes that its last chunk shares with the next row.
+    A row also holds the bytes that its last chunk shares with the next row of its text.
     """
     data = [t.encode("utf-8", "surrogatepass") for t in texts]
     counts = np.array([max(1, -(-len(d) // _SEGMENT_BYTES)) for d in data])
@@ -32,8 +32,10 @@ def _segments(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     flat = np.zeros(first[-1] * _SEGMENT_BYTES + WIDTH, np.uint8)
     for d, at in zip(data, first):
         flat[at * _SEGMENT_BYTES:at * _SEGMENT_BYTES + len(d)] = np.frombuffer(d, np.uint8)
-    rows = np.lib.stride_tricks.sliding_window_view(flat, _SEGMENT_BYTES + WIDTH - STRIDE)[::_SEGMENT_BYTES]
-    return rows[:first[-1]], first[:-1]
+    rows = np.lib.stride_tricks.sliding_window_view(flat, _SEGMENT_BYTES + WIDTH - STRIDE)[::_SEGMENT_BYTES][:first[-1]].copy()
+    # Behind a text comes nothing, not the beginning of the next one.
+    rows[first[1:] - 1, _SEGMENT_BYTES:] = 0
+    return rows, first[:-1]
 
 
 @dataclass
@@ -75,7 +77,8 @@ class ByteConvNet:
         if not texts:
             return np.zeros(0)
         rows, first = _segments(texts)
-        logit = self._features(self._pooled(rows)[0], first) @ self.weights + self.bias
+        # Summed text by text, so rounding doesn't depend on the others either.
+        logit = (self._features(self._pooled(rows)[0], first) * self.weights).sum(axis=1) + self.bias
         return 1 / (1 + np.exp(-logit.astype(float)))
 
     def fit(self, texts: list[str], good: np.ndarray, epochs: int = 12, batch: int = 64,

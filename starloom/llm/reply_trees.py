@@ -38,6 +38,15 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"([<\[])\\(\\*)" + _CONTROL, r"$1$2$3")
 
 
+def _in_one_line(role: Column) -> Column:
+    """A role without line breaks, from which ``_as_given`` makes the role again."""
+    return F.replace(F.replace(role, F.lit("%"), F.lit("%25")), F.lit("\n"), F.lit("%0A"))
+
+
+def _as_given(role: Column) -> Column:
+    return F.replace(F.replace(role, F.lit("%0A"), F.lit("\n")), F.lit("%25"), F.lit("%"))
+
+
 def threads(conversations: DataFrame) -> DataFrame:
     """Messages of plain conversations (conv_id, turn, role, text), each answering the one before.
 
@@ -111,7 +120,7 @@ def format_conversations(messages: DataFrame, branches: int = 1) -> DataFrame:
     path = best_paths(messages, branches).withColumnsRenamed({"tree": "t", "node": "n"})
     turns = messages.join(path, F.col("tree").eqNullSafe(F.col("t")) & (F.col("node") == F.col("n")))
     segment = lambda text, loss: F.struct(text.alias("text"), loss.alias("loss"))
-    role = F.translate(escape(F.col("role")), "\n", " ")
+    role = escape(_in_one_line(F.col("role")))
     written = F.array(segment(F.concat(F.lit(_BEGIN), role, F.lit("\n")), F.lit(False)),
                       segment(escape(F.col("text")), F.col("role") == "assistant"),
                       segment(F.lit(_END), F.lit(False)))
@@ -129,7 +138,7 @@ def read_turns(formatted: Column) -> Column:
     turns = F.filter(F.split(formatted, r"<\|im_end\|>\n"), lambda t: t != "")
     body = lambda t: F.substring(t, F.lit(len(_BEGIN) + 1), F.length(t))
     return F.transform(F.transform(turns, body), lambda t: F.struct(
-        unescape(F.substring_index(t, "\n", 1)).alias("role"),
+        _as_given(unescape(F.substring_index(t, "\n", 1))).alias("role"),
         unescape(F.substring(t, F.length(F.substring_index(t, "\n", 1)) + 2, F.length(t))).alias("text")))
 
 

@@ -40,11 +40,12 @@ def assign_shards(rows: DataFrame, shards: int, source: str = "source", seed: in
 
 
 def shard_documents(docs: DataFrame, shards: int, seed: int = 17) -> DataFrame:
-    """Whole documents with their ``shard`` and ``slot``.
+    """Whole documents with their ``shard`` and ``slot``, in place of columns of these names that they had.
 
     Only row numbers and sources are ranked; the texts are stored once, numbered,
     and move once, when they are joined to their places.
     """
-    numbered = stored(docs.withColumn("_row", F.monotonically_increasing_id()), "numbered-documents")
-    placed = assign_shards(numbered.select("_row", F.col("source").alias("_from")), shards, "_from", seed)
-    return numbered.join(placed.drop("_from"), "_row").select(*docs.columns, "shard", "slot")
+    whole = F.struct(*[c for c in docs.columns if c not in ("shard", "slot")])
+    numbered = stored(docs.select(whole.alias("doc"), F.monotonically_increasing_id().alias("_row")), "numbered-documents")
+    placed = assign_shards(numbered.select("_row", F.col("doc.source").alias("_from")), shards, "_from", seed)
+    return numbered.join(placed.drop("_from"), "_row").select("doc.*", "shard", "slot")
