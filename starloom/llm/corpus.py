@@ -14,6 +14,8 @@ from pyspark.sql import types as T
 from starloom.session import scratch_dir
 from starloom.sources.raw import read_table
 
+#: Texts that a pass takes at a time, so that what it finds in them never piles up.
+_ROWS = 1000
 #: Lower-cases A-Z and nothing else, for bytes.translate on UTF-8 text.
 LOWER_ASCII = bytes(b + 32 if 65 <= b <= 90 else b for b in range(256))
 
@@ -34,7 +36,7 @@ def add_per_text(docs: DataFrame, keep: Sequence[str], schema: str,
                  measure: Callable[[list[str]], dict[str, list]]) -> DataFrame:
     """One row per row of ``docs``: the ``keep`` columns, then what ``measure`` finds in each text.
 
-    ``measure`` takes the texts of one Arrow batch (null becomes the empty text)
+    ``measure`` takes some texts at a time (null becomes the empty text)
     and returns a column of values for each name in ``schema``. Rows never leave
     their partition, so the pass needs no shuffle and holds one batch at a time.
     """
@@ -43,7 +45,7 @@ def add_per_text(docs: DataFrame, keep: Sequence[str], schema: str,
     types = {f.name: _ARROW[f.dataType.simpleString()] for f in found}
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in (whole.slice(at, _ROWS) for whole in batches for at in range(0, whole.num_rows, _ROWS)):
             texts = ["" if t is None else t for t in batch.column(batch.num_columns - 1).to_pylist()]
             values = measure(texts)
             columns = [*batch.columns[:-1], *(pa.array(values[n], t) for n, t in types.items())]

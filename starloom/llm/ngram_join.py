@@ -39,6 +39,8 @@ _BAND = 1.5
 _SKETCH = tuple(f"s{i}" for i in range(12))  # 64 parity bits each
 #: Sets larger than this also have a sketch of so many parity bits, since theirs fills up.
 _LARGE, _WIDE_BITS = 800, 4096
+#: Bits that number the groups of fragments of one set.
+_GROUP_BITS = 4
 #: Fragments in which the overlap of a candidate pair is counted.
 _COUNTED = 16
 _CUTS = np.arange(1, _COUNTED, dtype=np.uint64) << np.uint64(60)
@@ -67,7 +69,7 @@ class Likeness:
         for band in range(self._band(size), self._band(size * 100 / self.percent) + 1) if size else ():
             top = math.ceil(_BAND ** (band + 1))
             most = 2 * top * apart // (100 + self.percent)
-            count = most + 2 + most // 3
+            count = most + 2 + most // 4
             place = ((grams >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
             first = np.flatnonzero(np.diff(place, prepend=np.uint64(count)))
             sums = np.add.reduceat(mix(grams), first)
@@ -124,13 +126,13 @@ def _measured(docs: DataFrame, like: Likeness) -> DataFrame:
         return {"n": [len(s) for s in sets],
                 **set_digests(sets),
                 "wide": [_sketch(s, _WIDE_BITS) if len(s) > _LARGE else [] for s in sets],
-                "needed": [[needed for needed, _ in g] for g in groups],
+                "spare": [[needed - len(keys) for needed, keys in g] for g in groups],
                 "fragments": [[keys.view(np.int64) for _, keys in g] for g in groups],
                 **{name: sketches[:, i] for i, name in enumerate(_SKETCH)}}
 
     numbered = docs.select("doc_id", F.monotonically_increasing_id().alias("row"),
                            F.xxhash64("text").alias("text_hash"), "text")
-    schema = ("n bigint, d0 bigint, d1 bigint, wide array<bigint>, needed array<bigint>, fragments array<array<bigint>>, "
+    schema = ("n bigint, d0 bigint, d1 bigint, wide array<bigint>, spare array<bigint>, fragments array<array<bigint>>, "
               + ", ".join(f"{s} bigint" for s in _SKETCH))
     return stored(add_per_text(numbered, ["doc_id", "row", "text_hash"], schema, measure), "ngram-sets")
 
@@ -190,15 +192,16 @@ def _shared_fragments(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     # Copies are few or narrow, so leaving them out moves no fragments.
     copies = stored(rows.where("n > 0").select("d0", "d1", "row").join(nodes.select("d0", "d1", "node"), ["d0", "d1"])
                     .where("row <> node").select(F.col("row").alias("node")), "ngram-copies")
-    one_each = rows.where("n > 0").select(F.col("row").alias("node"), F.arrays_zip("needed", "fragments").alias("groups")).join(
-        copies, "node", "left_anti")
-    groups = one_each.select("node", F.posexplode("groups").alias("place", "g")).select(
-        "node", "place", (F.col("g.needed") - F.size("g.fragments")).alias("spare"), F.col("g.fragments").alias("fragments"))
-    posted = groups.select("node", "place", "spare", F.explode("fragments").alias("fragment"))
+    one_each = rows.where("n > 0").join(copies, F.col("row") == F.col("node"), "left_anti")
+    # One number names a set and one of its groups, which keeps the largest shuffle narrow.
+    own = lambda column: one_each.select("row", F.posexplode(column).alias("place", "value")).select(
+        (F.shiftleft("row", _GROUP_BITS) + F.col("place")).alias("group"), "value")
+    posted = own("fragments").select("group", F.explode("value").alias("fragment"))
     common = stored(posted.groupBy("fragment").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1"), "ngram-common")
-    held = posted.join(common, "fragment").groupBy("node", "place", "spare").agg(
+    held = posted.join(common, "fragment").groupBy("group").agg(
         F.array_sort(F.collect_list(F.struct("sets", "fragment"))).alias("held"))
-    rarest = F.slice("held", F.lit(1), F.greatest(F.lit(0), F.col("spare") + F.size("held")).cast("int"))
+    held = held.join(own("spare"), "group").withColumn("node", F.shiftright("group", _GROUP_BITS))
+    rarest = F.slice("held", F.lit(1), F.greatest(F.lit(0), F.col("value") + F.size("held")).cast("int"))
     return stored(held.select("node", F.explode(rarest).alias("f")).select("f.fragment", "node", "f.sets"), "ngram-shared")
 
 
