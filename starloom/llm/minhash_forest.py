@@ -27,12 +27,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.llm.components import connected_components
 from starloom.llm.corpus import add_per_text, only_last_table_stays, stored
-from starloom.llm.ngram_join import Likeness, central_pairs, labelled, linked, set_digests, with_least_id
+from starloom.llm.ngram_join import (SKETCH, SKETCH_SCHEMA, Likeness, central_pairs, labelled, linked, meeting_pairs,
+                                     possible_pairs, set_digests, set_sketches, with_least_id)
 from starloom.llm.shingles import mix, shingle_sets
 
 #: Trees, and values of 16 bits in each signature.
@@ -65,7 +66,7 @@ def _most_flips(percent: int) -> int:
 
 
 def _measured(docs: DataFrame, words: int) -> DataFrame:
-    """Per document its number, set size, two digests of the set, a signature per tree, regions and bits."""
+    """Per document its number, set size, two digests and sketches of the set, a signature per tree, regions and bits."""
     def measure(texts: list[str]) -> dict[str, list]:
         sets = list(shingle_sets(texts, words))
         values = mix(signatures(sets)).reshape(len(sets), TREES, DEPTH)
@@ -74,23 +75,25 @@ def _measured(docs: DataFrame, words: int) -> DataFrame:
         begins = values[:, :_REGION_TREES, :_REGION_DEPTH]
         regions = mix(begins[:, :, 0] + np.arange(_REGION_TREES, dtype=np.uint64)) + begins[:, :, 1]
         bits = np.packbits((values >> np.uint64(63)).astype(np.uint8).reshape(len(sets), -1), axis=1).view(np.int64)
-        return {"n": [len(s) for s in sets], **set_digests(sets), "high": list(halves[:, :, 0]), "low": list(halves[:, :, 1]),
-                "regions": list(regions.view(np.int64)), **{name: bits[:, i] for i, name in enumerate(_BITS)}}
+        return {"n": [len(s) for s in sets], **set_digests(sets), **set_sketches(sets),
+                "high": list(halves[:, :, 0]), "low": list(halves[:, :, 1]), "regions": list(regions.view(np.int64)),
+                **{name: bits[:, i] for i, name in enumerate(_BITS)}}
 
     numbered = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.xxhash64("text").alias("text_hash"), "text")
-    schema = ("n bigint, d0 bigint, d1 bigint, high array<bigint>, low array<bigint>, regions array<bigint>, "
+    schema = (f"n bigint, d0 bigint, d1 bigint, {SKETCH_SCHEMA}, "
+              "high array<bigint>, low array<bigint>, regions array<bigint>, "
               + ", ".join(f"{b} bigint" for b in _BITS))
     return stored(add_per_text(numbered, ["doc_id", "row", "text_hash"], schema, measure), "forest-sets")
 
 
 def _neighbours(percent: int, edges: bool):
-    """A pass over sorted rows that pairs those side by side: a, b, n_a, n_b.
+    """A pass over sorted rows that pairs those side by side: a, b.
 
     With ``edges`` it also hands over the first and the last row of its partition,
     whose other neighbours are elsewhere.
     """
     flips = _most_flips(percent)
-    pairs = ("a", "b", "n_a", "n_b")
+    pairs = ("a", "b")
 
     def batch_of(found: dict[str, np.ndarray], rows: np.ndarray) -> pa.RecordBatch:
         size = len(found["a"]) + len(rows)
@@ -114,10 +117,7 @@ def _neighbours(percent: int, edges: bool):
             small, large = np.minimum(x[:, 4], y[:, 4]), np.maximum(x[:, 4], y[:, 4])
             # Neighbours share one value of their tree's signature at least.
             near = (x[:, 0] == y[:, 0]) & (x[:, 1] >> 48 == y[:, 1] >> 48) & (differ <= flips) & (100 * small >= percent * large)
-            x, y = x[near], y[near]
-            lower = (x[:, 3] < y[:, 3])[:, None]
-            one, other = np.where(lower, x[:, 3:5], y[:, 3:5]), np.where(lower, y[:, 3:5], x[:, 3:5])
-            yield batch_of({"a": one[:, 0], "b": other[:, 0], "n_a": one[:, 1], "n_b": other[:, 1]}, first)
+            yield batch_of({"a": x[near, 3], "b": y[near, 3]}, first)
             last = rows[-1:]
         if edges and last is not None:
             yield batch_of({p: np.zeros(0, np.int64) for p in pairs}, last)
@@ -126,36 +126,27 @@ def _neighbours(percent: int, edges: bool):
 
 
 def neighbour_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Sets that stand side by side in some tree and may be alike: a, b, n_a, n_b, once each."""
+    """Sets that stand side by side in some tree and may be alike: a, b."""
     trees = sets.select(F.posexplode(F.arrays_zip("high", "low")).alias("tree", "s"), "node", "n", *_BITS)
     order = ["tree", "high", "low", "node"]
     rows = trees.select(F.col("tree").cast("bigint").alias("tree"), "s.high", "s.low", "node", "n", *_BITS)
-    pair, row = "a bigint, b bigint, n_a bigint, n_b bigint", ", ".join(f"{c} bigint" for c in _ROW)
+    pair, row = "a bigint, b bigint", ", ".join(f"{c} bigint" for c in _ROW)
     found = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order)
                    .mapInArrow(_neighbours(percent, True), f"{pair}, {row}, edge boolean"), "forest-neighbours")
     # Two rows for each partition, which meet their neighbours from the partitions beside it.
     edges = found.where("edge").select(*_ROW).coalesce(1).sortWithinPartitions(*order)
-    return (found.where("not edge").select("a", "b", "n_a", "n_b")
-            .unionByName(edges.mapInArrow(_neighbours(percent, False), pair)).where("a <> b").distinct())
-
-
-def _may_be_alike(like: Likeness) -> Column:
-    """Whether sizes and bits allow the sets x and y to be alike."""
-    flips = sum((F.bit_count(F.col(f"x.{b}").bitwiseXOR(F.col(f"y.{b}"))) for b in _BITS), F.lit(0))
-    return (flips <= _most_flips(like.percent)) & like.sizes_fit(F.col("x.n"), F.col("y.n"))
+    return (found.where("not edge").select("a", "b")
+            .unionByName(edges.mapInArrow(_neighbours(percent, False), pair)).where("a <> b"))
 
 
 def _pairs_apart(nodes: DataFrame, roots: DataFrame, like: Likeness) -> DataFrame:
     """Sets of different components that share half a signature and may be alike: a, b, n_a, n_b, once each."""
     rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    placed = rooted.select("node", "root", F.posexplode("high").alias("tree", "high"))
-    mixed = stored(placed.groupBy("tree", "high").agg(F.min("root").alias("least"), F.max("root").alias("most"))
-                   .where("least <> most").select("tree", "high"), "forest-mixed")
-    open_ = stored(placed.join(mixed, ["tree", "high"]).join(nodes.select("node", "n", *_BITS), "node"), "forest-open")
-    pairs = open_.alias("x").join(open_.alias("y"), F.expr(
-        "x.tree = y.tree and x.high = y.high and x.node < y.node and x.root <> y.root") & _may_be_alike(like))
-    return stored(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.n").alias("n_a"),
-                               F.col("y.n").alias("n_b")).distinct(), "forest-pairs")
+    placed = rooted.select("node", "root", F.posexplode("high").alias("tree", "half")).select(
+        "node", "root", F.xxhash64("tree", "half").alias("fragment"))
+    mixed = (placed.groupBy("fragment").agg(F.min("root").alias("least"), F.max("root").alias("most"))
+             .where("least <> most").select("fragment"))
+    return meeting_pairs(placed.join(stored(mixed, "forest-mixed"), "fragment"), nodes, like, "x.root <> y.root")
 
 
 def near_duplicates(docs: DataFrame, like: Likeness) -> DataFrame:
@@ -166,20 +157,14 @@ def near_duplicates(docs: DataFrame, like: Likeness) -> DataFrame:
     """
     with only_last_table_stays(docs.sparkSession):
         rows = _measured(docs, like.words)
-        one = F.min(F.struct("row", "doc_id", "text_hash", "n", "high", "low", "regions", *_BITS)).alias("one")
+        one = F.min(F.struct("row", "doc_id", "text_hash", "n", "high", "low", "regions", *_BITS, *SKETCH, "wide")).alias("one")
         nodes = stored(rows.where("n > 0").groupBy("d0", "d1").agg(one)
                        .select("d0", "d1", F.col("one.row").alias("node"), "one.*").drop("row"), "forest-nodes")
         regions = nodes.select("node", F.explode("regions").alias("fragment"))
         crowded = regions.groupBy("fragment").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
         central = central_pairs(stored(regions.join(crowded, "fragment"), "forest-regions"))
-        looks = nodes.select("node", "n", *_BITS)
-        starred = (central.join(looks.alias("x"), F.col("a") == F.col("x.node"))
-                   .join(looks.alias("y"), (F.col("b") == F.col("y.node")) & _may_be_alike(like)))
-        turned = F.col("a") > F.col("b")
-        pick = lambda x, y, name: F.when(turned, F.col(y)).otherwise(F.col(x)).alias(name)
-        starred = starred.select(pick("a", "b", "a"), pick("b", "a", "b"), pick("x.n", "y.n", "n_a"), pick("y.n", "x.n", "n_b"))
-        pairs = stored(neighbour_pairs(nodes, like.percent).unionByName(starred).distinct(), "forest-pairs")
-        links = linked(pairs, docs, nodes, like)
+        near = neighbour_pairs(nodes, like.percent).unionByName(central)
+        links = linked(possible_pairs(near, nodes, like), docs, nodes, like)
         roots = connected_components(links)
         more = linked(_pairs_apart(nodes, roots, like), docs, nodes, like)
         if not more.isEmpty():

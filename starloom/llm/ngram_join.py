@@ -36,7 +36,7 @@ from starloom.llm.shingles import mix, shingle_sets
 
 #: Sizes are banded by this factor, and sets of one band are cut at the same places.
 _BAND = 1.5
-_SKETCH = tuple(f"s{i}" for i in range(12))  # 64 parity bits each
+SKETCH = tuple(f"s{i}" for i in range(12))  # 64 parity bits each
 #: Sets larger than this also have a sketch of so many parity bits, since theirs fills up.
 _LARGE, _WIDE_BITS = 800, 4096
 #: Bits that number the groups of fragments of one set.
@@ -117,23 +117,30 @@ def set_digests(sets: list[np.ndarray]) -> dict[str, list[int]]:
             "d1": [int(np.bitwise_xor.reduce(s, initial=np.uint64(0)).astype(np.int64)) for s in sets]}
 
 
+#: Columns of ``set_sketches``.
+SKETCH_SCHEMA = "wide array<bigint>, " + ", ".join(f"{s} bigint" for s in SKETCH)
+
+
+def set_sketches(sets: list[np.ndarray]) -> dict[str, list]:
+    """Parity bits of each set, by which most pairs that aren't alike can be told."""
+    found = np.array([_sketch(s, 64 * len(SKETCH)) for s in sets]).reshape(-1, len(SKETCH))
+    return {"wide": [_sketch(s, _WIDE_BITS) if len(s) > _LARGE else [] for s in sets],
+            **{name: found[:, i] for i, name in enumerate(SKETCH)}}
+
+
 def _measured(docs: DataFrame, like: Likeness) -> DataFrame:
     """Per document its number, set size, two set digests, sketch and fragments."""
     def measure(texts: list[str]) -> dict[str, list]:
         sets = list(shingle_sets(texts, like.words))
         groups = [like.groups(s) for s in sets]
-        sketches = np.array([_sketch(s, 64 * len(_SKETCH)) for s in sets]).reshape(-1, len(_SKETCH))
         return {"n": [len(s) for s in sets],
-                **set_digests(sets),
-                "wide": [_sketch(s, _WIDE_BITS) if len(s) > _LARGE else [] for s in sets],
+                **set_digests(sets), **set_sketches(sets),
                 "spare": [[needed - len(keys) for needed, keys in g] for g in groups],
-                "fragments": [[keys.view(np.int64) for _, keys in g] for g in groups],
-                **{name: sketches[:, i] for i, name in enumerate(_SKETCH)}}
+                "fragments": [[keys.view(np.int64) for _, keys in g] for g in groups]}
 
     numbered = docs.select("doc_id", F.monotonically_increasing_id().alias("row"),
                            F.xxhash64("text").alias("text_hash"), "text")
-    schema = ("n bigint, d0 bigint, d1 bigint, wide array<bigint>, spare array<bigint>, fragments array<array<bigint>>, "
-              + ", ".join(f"{s} bigint" for s in _SKETCH))
+    schema = f"n bigint, d0 bigint, d1 bigint, {SKETCH_SCHEMA}, spare array<bigint>, fragments array<array<bigint>>"
     return stored(add_per_text(numbered, ["doc_id", "row", "text_hash"], schema, measure), "ngram-sets")
 
 
@@ -171,12 +178,12 @@ def _may_be_alike(a: str, b: str, like: Likeness) -> Column:
     flips = F.zip_with(f"{a}.wide", f"{b}.wide", lambda x, y: F.bit_count(x.bitwiseXOR(y)))
     differ = F.aggregate(flips, F.lit(0), lambda total, bits: total + bits)
     fits = (100 + like.percent) * differ <= (100 - like.percent) * (F.col(f"{a}.n") + F.col(f"{b}.n"))
-    return like.possible(a, b, _SKETCH) & F.coalesce(fits, F.lit(True))
+    return like.possible(a, b, SKETCH) & F.coalesce(fits, F.lit(True))
 
 
 def possible_pairs(pairs: DataFrame, nodes: DataFrame, like: Likeness) -> DataFrame:
     """Those of the ``pairs`` (a, b) that may be alike, once each and with their sizes."""
-    looks = nodes.select("node", "n", *_SKETCH, "wide")
+    looks = nodes.select("node", "n", *SKETCH, "wide")
     once = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     found = (once.join(looks.alias("x"), F.col("a") == F.col("x.node"))
              .join(looks.alias("y"), (F.col("b") == F.col("y.node")) & _may_be_alike("x", "y", like)))
@@ -217,17 +224,17 @@ def central_pairs(shared: DataFrame) -> DataFrame:
 
 def _distinct_sets(rows: DataFrame) -> DataFrame:
     """Each different set once, as the first of its rows."""
-    one = F.min(F.struct("row", "doc_id", "text_hash", "n", *_SKETCH, "wide")).alias("one")
+    one = F.min(F.struct("row", "doc_id", "text_hash", "n", *SKETCH, "wide")).alias("one")
     return stored(rows.where("n > 0").groupBy("d0", "d1").agg(one)
                   .select("d0", "d1", F.col("one.row").alias("node"), "one.*").drop("row"), "ngram-nodes")
 
 
-def _meeting(placed: DataFrame, nodes: DataFrame, like: Likeness, apart: str = "true") -> DataFrame:
+def meeting_pairs(placed: DataFrame, nodes: DataFrame, like: Likeness, apart: str = "true") -> DataFrame:
     """Pairs of sets that have a fragment in common and may be alike: a, b, n_a, n_b, once each.
 
     ``apart`` is a further condition on the two rows x and y of ``placed``.
     """
-    posted = stored(placed.join(nodes.select("node", "n", *_SKETCH, "wide"), "node"), "ngram-open")
+    posted = stored(placed.join(nodes.select("node", "n", *SKETCH, "wide"), "node"), "ngram-open")
     pairs = posted.alias("x").join(posted.alias("y"), F.expr(f"x.fragment = y.fragment and x.node < y.node and {apart}")
                                    & _may_be_alike("x", "y", like))
     return stored(pairs.select(F.col("x.node").alias("a"), F.col("y.node").alias("b"), F.col("x.n").alias("n_a"),
@@ -242,7 +249,7 @@ def similar_sets(docs: DataFrame, like: Likeness) -> tuple[DataFrame, DataFrame]
     """
     rows = _measured(docs, like)
     nodes = _distinct_sets(rows)
-    pairs = _meeting(_shared_fragments(rows, nodes), nodes, like)
+    pairs = meeting_pairs(_shared_fragments(rows, nodes), nodes, like)
     members = rows.join(nodes.select("d0", "d1", "node"), ["d0", "d1"]).where(rows.n > 0)
     return members.select("doc_id", "text_hash", "row", "node"), linked(pairs, docs, nodes, like)
 
@@ -265,7 +272,7 @@ def similar_documents(docs: DataFrame, like: Likeness) -> DataFrame:
     placed = shared.select("fragment", "node").join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     split = (placed.groupBy("fragment").agg(F.min("root").alias("low"), F.max("root").alias("high"))
              .where("low <> high").select("fragment"))
-    more = linked(_meeting(placed.join(split, "fragment", "left_semi"), nodes, like, "x.root <> y.root"), docs, nodes, like)
+    more = linked(meeting_pairs(placed.join(split, "fragment", "left_semi"), nodes, like, "x.root <> y.root"), docs, nodes, like)
     if not more.isEmpty():
         roots = connected_components(links.unionByName(more))
     return labelled(rows, nodes, roots)
