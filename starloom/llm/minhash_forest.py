@@ -43,6 +43,8 @@ _REGION_TREES, _REGION_DEPTH = 8, 2
 #: One bit of every hash function, to compare two sets by.
 _BITS = tuple(f"b{i}" for i in range(TREES * DEPTH // 64))
 _SEEDS = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
+#: Shingles hashed at a time.
+_CACHED = 1 << 14
 _ROW = ("tree", "high", "low", "node", "n", *_BITS)
 
 
@@ -50,11 +52,15 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     """The smallest value of each hash function over each set; a row per set. Empty sets have the largest value."""
     found = np.full((len(sets), len(_SEEDS)), np.iinfo(np.uint64).max, np.uint64)
     filled = np.flatnonzero([len(s) for s in sets])
-    if len(filled):
-        grams = np.concatenate([sets[i] for i in filled])
-        starts = np.cumsum([0, *[len(sets[i]) for i in filled[:-1]]])
+    ends = np.cumsum([len(sets[i]) for i in filled])
+    # Some sets at a time, so that their values stay in the processor's cache.
+    for rows in np.split(filled, np.flatnonzero(np.diff(ends // _CACHED)) + 1) if len(filled) else ():
+        grams = np.concatenate([sets[i] for i in rows])
+        starts = np.cumsum([0, *[len(sets[i]) for i in rows[:-1]]])
+        values = np.empty_like(grams)
         for i, seed in enumerate(_SEEDS):
-            found[filled, i] = np.minimum.reduceat((grams ^ (seed >> np.uint64(7))) * seed, starts)
+            np.multiply(np.bitwise_xor(grams, seed >> np.uint64(7), out=values), seed, out=values)
+            found[rows, i] = np.minimum.reduceat(values, starts)
     return found
 
 
