@@ -54,19 +54,20 @@ def add_per_text(docs: DataFrame, keep: Sequence[str], schema: str,
     return docs.select(*[F.col(c) for c in keep], F.col("text").alias("_text")).mapInArrow(run, out)
 
 
+def one_label_each(labels: DataFrame) -> DataFrame:
+    """doc_id and quality of every labelled document; an id labelled both ways counts as bad."""
+    return labels.where(F.col("quality").isNotNull()).groupBy("doc_id").agg(F.min("quality").alias("quality"))
+
+
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int,
                     where=None) -> DataFrame:
     """At most ``max_rows`` documents with a quality label: doc_id, text, quality.
 
     The rows are those whose hashed ids come first, so the same tables always
-    give the same sample. An id labelled both ways counts as bad. ``where``
-    restricts the labels before the sample is taken.
+    give the same sample. ``where`` restricts the labels before the sample is taken.
     """
-    known = labels.where(F.col("quality").isNotNull())
-    if where is not None:
-        known = known.where(where)
-    chosen = (known.groupBy("doc_id").agg(F.min("quality").alias("quality"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows))
+    known = labels if where is None else labels.where(where)
+    chosen = one_label_each(known).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
     return (docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
             .orderBy(F.xxhash64("doc_id"), "doc_id", "text").limit(max_rows))
 

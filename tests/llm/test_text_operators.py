@@ -9,6 +9,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starloom.llm import jobs, pii
 from starloom.llm.license_scan import LicenseScanner, TemplateIndex, split_words
@@ -134,6 +135,19 @@ def test_classifier_and_forest_tell_junk_from_prose():
     assert RuleJudge.fit(rows[:0], good[:0]).keeps(rows).all()
 
 
+def test_the_forest_learns_from_every_label(spark, tmp_path):
+    # Made-up documents. The few bad ones come last by hashed id, behind thousands of good ones.
+    rng = random.Random(6)
+    prose = {bad: [_prose(rng, bad)[:200] for _ in range(40)] for bad in (False, True)}
+    ids = [r.id for r in spark.range(6100).orderBy(F.xxhash64("id")).collect()]
+    junk = set(ids[-60:])
+    rows = [(i, prose[i in junk][i % 40], int(i not in junk)) for i in ids]
+    made = spark.createDataFrame(rows, "doc_id bigint, text string, quality int")
+    made.select("doc_id", "text").write.parquet(f"{tmp_path}/documents.parquet")
+    made.select("doc_id", "quality").write.parquet(f"{tmp_path}/labels.parquet")
+    assert {r.doc_id for r in jobs.rule_verdicts(spark, str(tmp_path)).where("not kept").collect()} == junk
+
+
 def test_held_out_documents_are_scored_well(spark, data_root):
     labels = {r.doc_id: r.quality for r in spark.read.parquet(f"{data_root}/sf0.1/labels.parquet").collect()}
     rows = [r for r in jobs.quality_scores(spark, f"{data_root}/sf0.1").collect() if r.held_out and r.doc_id in labels]
