@@ -6,7 +6,7 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starloom.jobs.common import star_tables
+from starloom.jobs.common import dimension_tables
 from starloom.sources.builds import source_fingerprint
 from starloom.sources.raw import REQUIRED_COLUMNS, read_raw_sources, source_path
 from starloom.sources.storage import warehouse_root
@@ -38,5 +38,5 @@ def fct_orders_stream(spark: SparkSession, source_dir: str, folder: str | None =
     lines = f"{name[:-1]}[{name[-1]}]"
     folders = StreamFolders.under(folder) if folder else _current_run(spark, source_dir, lines)
     raw = read_raw_sources(spark, source_dir)
-    star = star_tables(spark, source_dir)
-    return run_fact_stream(spark, lines, raw.orders, star.dim_customer, star.dim_product, folders)
+    dims = dimension_tables(spark, source_dir)
+    return run_fact_stream(spark, lines, raw.orders, dims["dim_customer"], dims["dim_product"], folders)

@@ -182,6 +182,15 @@ def _rows(df):
     return Counter(tuple(r) for r in df.collect())
 
 
+def test_stream_job_builds_no_second_fact(spark, sf001, tmp_path, monkeypatch):
+    for _ in _source_with_lines(spark, sf001, tmp_path, 1):
+        pass
+    with monkeypatch.context() as patch:
+        patch.setattr("starloom.jobs.common.build_fct_orders", None)
+        got = _rows(fct_orders_stream(spark, str(tmp_path)))
+    assert got == _rows(star_tables(spark, str(tmp_path)).fct_orders)
+
+
 def test_stream_job_sees_orders_placed_later(spark, sf001, tmp_path):
     source, orders = str(tmp_path), tmp_path / "sales_orders.parquet"
     arriving = _source_with_lines(spark, sf001, tmp_path, 2)
