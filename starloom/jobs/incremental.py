@@ -13,7 +13,8 @@ from starloom.sources.raw import read_table
 from starloom.sources.storage import exists, warehouse_root
 from starloom.sources.upserts import StoredFact
 
-_TABLES = ("sales_order_lines", "sales_orders")
+_TABLES = {"sales_order_lines": ["OrderLineID", "OrderID", "StockItemID", "Quantity", "UnitPrice", "LastEditedWhen"],
+           "sales_orders": ["OrderID", "CustomerID", "OrderDate", "LastEditedWhen"]}
 FACT_COLUMNS = ["OrderLineID", "OrderID", "CustomerID", "StockItemID", "DateKey", "Quantity", "SalesAmount"]
 
 
@@ -29,7 +30,7 @@ def refresh_fct_orders_incremental(spark: SparkSession, source_dir: str,
     The fact lies in ``folder``. Without one it has a folder of its own for each
     state of the source files, so changed files lead to a new load.
     """
-    lines, orders = (read_table(spark, source_dir, t) for t in _TABLES)
+    lines, orders = (read_table(spark, source_dir, t).select(*columns) for t, columns in _TABLES.items())
     if folder is None:
         state = source_fingerprint(spark, source_dir, _TABLES)
         folder = f"{warehouse_root(spark)}/fct_orders_incremental/{state}-{loaded_until:%Y%m%dT%H%M%S}"
@@ -45,9 +46,9 @@ def refresh_fct_orders_incremental(spark: SparkSession, source_dir: str,
     if waiting:
         # One pass deals the edits out by month, so a batch reads its own files only.
         arrived = f"{folder}/arrived/{uuid.uuid4().hex}"
-        for table, rows, key in ((_TABLES[0], lines, "OrderLineID"), (_TABLES[1], orders, "OrderID")):
+        for table, rows in zip(_TABLES, (lines, orders)):
             later = rows.where(edited >= moment).withColumn("month", month).where(F.col("month").isin(waiting))
-            later.repartitionByRange("month", key).write.partitionBy("month").parquet(f"{arrived}/{table}")
+            later.repartitionByRange("month", _TABLES[table][0]).write.partitionBy("month").parquet(f"{arrived}/{table}")
     for name in waiting:
         fact.take(name, *(spark.read.schema(rows.schema).parquet(f"{arrived}/{table}/month={name}")
                           if exists(spark, f"{arrived}/{table}/month={name}") else rows.limit(0)

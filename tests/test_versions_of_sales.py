@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from starloom.jobs import build, clean, history, incremental, reports
 from starloom.operators.history import join_as_of, validity_spans
 from starloom.operators.versions import COPY, SUPERSEDED, split_versions
+from starloom.operators import joins
 from starloom.sources.upserts import StoredFact
 from tests.reference import assert_same_rows
 
@@ -105,6 +106,20 @@ def test_parts_without_changes_are_not_rewritten(spark, tmp_path):
     assert fact.rows().where("CustomerID = 8").count() == 10
 
 
+def test_a_batch_writes_only_the_rows_it_changes(spark, tmp_path):
+    _taken(spark, tmp_path, [("a", [_line(i, i // 10, 1, 1) for i in range(30)], []),
+                             ("b", [_line(5, 0, 2, 2)], [(2, 8, date(2023, 1, 1), datetime(2024, 1, 2))])])
+    # All 30 lines at first, then line 5 and the ten lines of order 2.
+    assert spark.read.parquet(*[str(p) for p in tmp_path.glob("batches/*/fact/part=*")]).count() == 30 + 1 + 10
+
+
+def test_many_keys_are_matched_in_slices(spark, monkeypatch):
+    monkeypatch.setattr(joins, "SENT_KEYS", 7)
+    keys = spark.range(0, 60, 3).union(spark.range(0, 60, 3))
+    found = joins.keep_few(spark.range(50).union(spark.range(5)), keys, "id")
+    assert sorted(r.id for r in found.collect()) == sorted([*range(0, 50, 3), 0, 3])
+
+
 def test_repeated_refresh_takes_no_batch_again(spark, sf0001, tmp_path):
     until = datetime(2026, 9, 1)
     first = incremental.refresh_fct_orders_incremental(spark, sf0001, until, str(tmp_path))
