@@ -69,3 +69,9 @@ def test_measure_query_never_shuffles_fact_rows_when_dimensions_broadcast(spark,
     assert "SortMergeJoin" not in plan and "NestedLoopJoin" not in plan
     # The fact is aggregated to its key grain before any dimension attribute is joined.
     assert plan.count("HashAggregate") >= 4
+
+
+def test_matrix_counts_customers_without_copying_their_rows(spark, sf0001, capsys):
+    # A distinct count would copy every customer's months for each of the eight kinds of totals.
+    reports.sales_matrix_with_subtotals(spark, sf0001).explain(True)
+    assert "distinct" not in capsys.readouterr().out.lower()
