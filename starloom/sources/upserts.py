@@ -85,20 +85,19 @@ class StoredFact:
                       ).write.parquet(f"{target}/orders")
         changed = self.spark.read.schema(_ORDERS).parquet(f"{target}/orders")
         known = self.spark.read.schema(_ORDERS).parquet(*[f"{e.path}/orders" for e in log], f"{target}/orders")
-        rows = latest(lines.select("OrderLineID", edited.alias("LineEdited"), "OrderID", "StockItemID",
-                                   F.col("Quantity").cast("bigint").alias("Quantity"), sales_amount()),
-                      ["OrderLineID"], "LineEdited")
+        rows = lines.select("OrderLineID", edited.alias("LineEdited"), "OrderID", "StockItemID",
+                            F.col("Quantity").cast("bigint").alias("Quantity"), sales_amount())
         if log:
             # Only orders of this batch and of its lines can change anything.
             ids = changed.select("OrderID")
             known = keep_few(known, ids.union(lines.select("OrderID")), "OrderID")
-            moved = keep_few(self._versions(log), ids, "OrderID").select(*rows.columns)
-            rows = latest(rows.unionByName(moved), ["OrderLineID"], "LineEdited")
+            rows = rows.unionByName(keep_few(self._versions(log), ids, "OrderID").select(*rows.columns))
 
         found = latest(known, ["OrderID"], "OrderEdited").drop("OrderEdited")
         part = F.floor(F.col("OrderLineID") / width).cast("bigint")
-        whole = lookup_join(rows, found, ["OrderID"]).withColumns({"Taken": F.lit(len(log)), "part": part})
-        whole.repartition("part").write.partitionBy("part").parquet(f"{target}/fact")
+        # All versions of a line meet in its part, so one shuffle serves both the choice and the files.
+        whole = lookup_join(rows, found, ["OrderID"]).withColumns({"Taken": F.lit(len(log)), "part": part}).repartition("part")
+        latest(whole, ["part", "OrderLineID"], "LineEdited").write.partitionBy("part").parquet(f"{target}/fact")
 
         written = self.spark.read.schema(f"{_FACT}, part bigint").parquet(f"{target}/fact")
         entry = {"number": len(log), "batch": batch, "path": target, "lines_per_part": width,
