@@ -40,12 +40,11 @@ from starloom.llm.shingles import mix, shingle_sets
 TREES, DEPTH = 32, 8
 #: Trees whose regions choose the central sets, and how many values the sets of a region share.
 _REGION_TREES, _REGION_DEPTH = 8, 2
-#: One bit of every hash function, to compare two sets by.
-_BITS = tuple(f"b{i}" for i in range(TREES * DEPTH // 64))
 _SEEDS = mix(np.arange(1, TREES * DEPTH + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)) | np.uint64(1)
 #: Shingles hashed at a time.
 _CACHED = 1 << 14
-_ROW = ("tree", "high", "low", "node", "n", *_BITS)
+_ROW = ("tree", "high", "low", "node")
+_PAIR = ("a", "b", "fragment")
 
 
 def signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -64,15 +63,8 @@ def signatures(sets: list[np.ndarray]) -> np.ndarray:
     return found
 
 
-def _most_flips(percent: int) -> int:
-    """Bits of two sets so much alike that differ at most, but for one pair in many millions."""
-    share = (100 - percent) / 200
-    size = TREES * DEPTH
-    return int(size * share + 6 * (size * share * (1 - share)) ** 0.5)
-
-
 def _measured(docs: DataFrame, words: int) -> DataFrame:
-    """Per document its number, set size, two digests and sketches of the set, a signature per tree, regions and bits."""
+    """Per document its number, set size, two digests and sketches of the set, a signature per tree and regions."""
     def measure(texts: list[str]) -> dict[str, list]:
         sets = list(shingle_sets(texts, words))
         values = mix(signatures(sets)).reshape(len(sets), TREES, DEPTH)
@@ -80,79 +72,73 @@ def _measured(docs: DataFrame, words: int) -> DataFrame:
         halves = np.bitwise_or.reduce(short << np.array([48, 32, 16, 0], np.uint64), axis=3).view(np.int64)
         begins = values[:, :_REGION_TREES, :_REGION_DEPTH]
         regions = mix(begins[:, :, 0] + np.arange(_REGION_TREES, dtype=np.uint64)) + begins[:, :, 1]
-        bits = np.packbits((values >> np.uint64(63)).astype(np.uint8).reshape(len(sets), -1), axis=1).view(np.int64)
         return {"n": [len(s) for s in sets], **set_digests(sets), **set_sketches(sets),
-                "high": list(halves[:, :, 0]), "low": list(halves[:, :, 1]), "regions": list(regions.view(np.int64)),
-                **{name: bits[:, i] for i, name in enumerate(_BITS)}}
+                "high": list(halves[:, :, 0]), "low": list(halves[:, :, 1]), "regions": list(regions.view(np.int64))}
 
     numbered = docs.select("doc_id", F.monotonically_increasing_id().alias("row"), F.xxhash64("text").alias("text_hash"), "text")
     schema = (f"n bigint, d0 bigint, d1 bigint, {SKETCH_SCHEMA}, "
-              "high array<bigint>, low array<bigint>, regions array<bigint>, "
-              + ", ".join(f"{b} bigint" for b in _BITS))
+              "high array<bigint>, low array<bigint>, regions array<bigint>")
     return stored(add_per_text(numbered, ["doc_id", "row", "text_hash"], schema, measure), "forest-sets")
 
 
-def _neighbours(percent: int, edges: bool):
-    """A pass over sorted rows that pairs those side by side: a, b.
+def _batch(names: tuple[str, ...], columns: dict[str, np.ndarray | pa.Array]) -> pa.RecordBatch:
+    """Rows of numbers, null in the columns that aren't given."""
+    size = len(next(iter(columns.values())))
+    return pa.RecordBatch.from_arrays([pa.array(columns[n]) if n in columns else pa.nulls(size, pa.int64())
+                                       for n in names], names=names)
+
 
-    With ``edges`` it also hands over the first and the last row of its partition,
-    whose other neighbours are elsewhere.
+def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pair sorted rows that stand side by side: a, b and, if half their signature is the same, its number.
+
+    The first and the last row of the partition follow as they are, since their other
+    neighbours are elsewhere.
+    """
+    names, last = (*_PAIR, *_ROW), None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        rows = np.column_stack([c.to_numpy() for c in batch.columns])
+        if last is None:
+            yield _batch(names, {n: rows[:1, i] for i, n in enumerate(_ROW)})
+        else:
+            rows = np.vstack([last, rows])
+        # Sets alike have most values in common, others hardly more than those that made them neighbours.
+        common = ((rows[:-1, 1:3] ^ rows[1:, 1:3]).view(np.uint16) == 0).sum(axis=1)
+        near = np.flatnonzero((rows[:-1, 0] == rows[1:, 0]) & (common >= DEPTH // 2))
+        x, y = rows[near], rows[near + 1]
+        half = mix(x[:, 1].view(np.uint64) + _SEEDS[x[:, 0]]).view(np.int64)
+        yield _batch(names, {"a": x[:, 3], "b": y[:, 3], "fragment": pa.array(half, mask=x[:, 1] != y[:, 1])})
+        last = rows[-1:]
+    if last is not None:
+        yield _batch(names, {n: last[:, i] for i, n in enumerate(_ROW)})
+
+
+def neighbour_pairs(sets: DataFrame) -> DataFrame:
+    """Sets that stand side by side in some tree and share half of its values: a, b, fragment.
+
+    ``fragment`` numbers the first half of their signature if it is the same, and is
+    null otherwise. All sets with the same half stand in a row, so these pairs name each of them.
     """
-    flips = _most_flips(percent)
-    pairs = ("a", "b")
-
-    def batch_of(found: dict[str, np.ndarray], rows: np.ndarray) -> pa.RecordBatch:
-        size = len(found["a"]) + len(rows)
-        gap = lambda values, before: pa.array(np.concatenate([np.zeros(before, np.int64), values, np.zeros(size - before - len(values), np.int64)]))
-        columns = [gap(found[p], 0) for p in pairs]
-        if edges:
-            columns += [gap(rows[:, i], len(found["a"])) for i in range(len(_ROW))]
-            columns.append(pa.array(np.arange(size) >= len(found["a"])))
-        return pa.RecordBatch.from_arrays(columns, names=[*pairs, *([*_ROW, "edge"] if edges else [])])
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = None
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            rows = np.column_stack([c.to_numpy() for c in batch.columns])
-            first = rows[:1] if last is None else rows[:0]
-            rows = rows if last is None else np.vstack([last, rows])
-            x, y = rows[:-1], rows[1:]
-            differ = np.bitwise_count(x[:, 5:] ^ y[:, 5:]).sum(axis=1)
-            small, large = np.minimum(x[:, 4], y[:, 4]), np.maximum(x[:, 4], y[:, 4])
-            # Neighbours share one value of their tree's signature at least.
-            near = (x[:, 0] == y[:, 0]) & (x[:, 1] >> 48 == y[:, 1] >> 48) & (differ <= flips) & (100 * small >= percent * large)
-            yield batch_of({"a": x[near, 3], "b": y[near, 3]}, first)
-            last = rows[-1:]
-        if edges and last is not None:
-            yield batch_of({p: np.zeros(0, np.int64) for p in pairs}, last)
-
-    return run
-
-
-def neighbour_pairs(sets: DataFrame, percent: int) -> DataFrame:
-    """Sets that stand side by side in some tree and may be alike: a, b."""
-    trees = sets.select(F.posexplode(F.arrays_zip("high", "low")).alias("tree", "s"), "node", "n", *_BITS)
-    order = ["tree", "high", "low", "node"]
-    rows = trees.select(F.col("tree").cast("bigint").alias("tree"), "s.high", "s.low", "node", "n", *_BITS)
-    pair, row = "a bigint, b bigint", ", ".join(f"{c} bigint" for c in _ROW)
-    found = stored(rows.repartitionByRange(*order).sortWithinPartitions(*order)
-                   .mapInArrow(_neighbours(percent, True), f"{pair}, {row}, edge boolean"), "forest-neighbours")
+    order = list(_ROW)
+    trees = sets.select(F.posexplode(F.arrays_zip("high", "low")).alias("tree", "s"), "node")
+    rows = trees.select(F.col("tree").cast("bigint").alias("tree"), "s.high", "s.low", "node")
+    schema = ", ".join(f"{c} bigint" for c in (*_PAIR, *_ROW))
+    paired = lambda sorted_rows: sorted_rows.mapInArrow(_neighbours, schema)
+    found = stored(paired(rows.repartitionByRange(*order).sortWithinPartitions(*order)), "forest-neighbours")
     # Two rows for each partition, which meet their neighbours from the partitions beside it.
-    edges = found.where("edge").select(*_ROW).coalesce(1).sortWithinPartitions(*order)
-    return (found.where("not edge").select("a", "b")
-            .unionByName(edges.mapInArrow(_neighbours(percent, False), pair)).where("a <> b"))
+    edges = found.where("tree is not null").select(*order).coalesce(1).sortWithinPartitions(*order)
+    return found.unionByName(paired(edges)).where("a <> b").select(*_PAIR)
 
 
-def _pairs_apart(nodes: DataFrame, roots: DataFrame, like: Likeness) -> DataFrame:
+def _pairs_apart(near: DataFrame, nodes: DataFrame, roots: DataFrame, like: Likeness) -> DataFrame:
     """Sets of different components that share half a signature and may be alike: a, b, n_a, n_b, once each."""
-    rooted = nodes.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    placed = rooted.select("node", "root", F.posexplode("high").alias("tree", "half")).select(
-        "node", "root", F.xxhash64("tree", "half").alias("fragment"))
-    mixed = (placed.groupBy("fragment").agg(F.min("root").alias("least"), F.max("root").alias("most"))
+    halves = near.where("fragment is not null")
+    placed = halves.select("fragment", F.col("a").alias("node")).union(halves.select("fragment", "b")).distinct()
+    rooted = stored(placed.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node")), "forest-halves")
+    mixed = (rooted.groupBy("fragment").agg(F.min("root").alias("least"), F.max("root").alias("most"))
              .where("least <> most").select("fragment"))
-    return meeting_pairs(placed.join(stored(mixed, "forest-mixed"), "fragment"), nodes, like, "x.root <> y.root")
+    return meeting_pairs(rooted.join(mixed, "fragment"), nodes, like, "x.root <> y.root")
 
 
 def near_duplicates(docs: DataFrame, like: Likeness) -> DataFrame:
@@ -163,16 +149,16 @@ def near_duplicates(docs: DataFrame, like: Likeness) -> DataFrame:
     """
     with only_last_table_stays(docs.sparkSession):
         rows = _measured(docs, like.words)
-        one = F.min(F.struct("row", "doc_id", "text_hash", "n", "high", "low", "regions", *_BITS, *SKETCH, "wide")).alias("one")
+        one = F.min(F.struct("row", "doc_id", "text_hash", "n", "high", "low", "regions", *SKETCH, "wide")).alias("one")
         nodes = stored(rows.where("n > 0").groupBy("d0", "d1").agg(one)
                        .select("d0", "d1", F.col("one.row").alias("node"), "one.*").drop("row"), "forest-nodes")
         regions = nodes.select("node", F.explode("regions").alias("fragment"))
         crowded = regions.groupBy("fragment").agg(F.count(F.lit(1)).alias("sets")).where("sets > 1")
         central = central_pairs(stored(regions.join(crowded, "fragment"), "forest-regions"))
-        near = neighbour_pairs(nodes, like.percent).unionByName(central)
-        links = linked(possible_pairs(near, nodes, like), docs, nodes, like)
+        near = neighbour_pairs(nodes)
+        links = linked(possible_pairs(near.select("a", "b").unionByName(central), nodes, like), docs, nodes, like)
         roots = connected_components(links)
-        more = linked(_pairs_apart(nodes, roots, like), docs, nodes, like)
+        more = linked(_pairs_apart(near, nodes, roots, like), docs, nodes, like)
         if not more.isEmpty():
             roots = connected_components(links.unionByName(more))
         found = stored(labelled(rows, nodes, roots), "near-duplicates")

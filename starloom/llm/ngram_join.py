@@ -44,6 +44,8 @@ _GROUP_BITS = 4
 #: Fragments in which the overlap of a candidate pair is counted.
 _COUNTED = 16
 _CUTS = np.arange(1, _COUNTED, dtype=np.uint64) << np.uint64(60)
+#: Most rows of the table of marks, with 64 marks each.
+_MARK_ROWS = 1 << 18
 
 
 def _keys(sums: np.ndarray, place: np.ndarray, band: int) -> np.ndarray:
@@ -144,13 +146,30 @@ def _measured(docs: DataFrame, like: Likeness) -> DataFrame:
     return stored(add_per_text(numbered, ["doc_id", "row", "text_hash"], schema, measure), "ngram-sets")
 
 
+def likely_among(rows: DataFrame, wanted: DataFrame, key: Column) -> DataFrame:
+    """All ``rows`` whose ``key``, a hash, is that of a row of ``wanted``, and few others.
+
+    The wanted hashes leave marks in a table of bounded size that every task gets.
+    So a join that follows moves few of the rows it has no use for, however wide they are.
+    """
+    place = F.pmod(key, F.lit(_MARK_ROWS))
+    # The upper bits of the hash, which the place doesn't depend on.
+    bit = F.shiftrightunsigned(key, 58).cast("int")
+    marks = (wanted.select(place.alias("_place"), bit.alias("_bit"))
+             .groupBy("_place").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_marks")))
+    return (rows.join(F.broadcast(marks), (place == F.col("_place")) & (F.getbit("_marks", bit) == 1))
+            .select(*rows.columns))
+
+
 def _grams(docs: DataFrame, wanted: DataFrame, like: Likeness) -> DataFrame:
     """The sets of the ``wanted`` nodes (node, doc_id, text_hash), cut into fragments: node, part, grams."""
     def measure(texts: list[str]) -> dict[str, list]:
         return {"parts": [[part.view(np.int64) for part in np.split(s, np.searchsorted(s, _CUTS))]
                           for s in shingle_sets(texts, like.words)]}
 
-    chosen = docs.select(F.col("doc_id").alias("d"), F.xxhash64("text").alias("h"), "text").join(
+    held = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
+    chosen = likely_among(held, wanted, F.xxhash64("doc_id", "text_hash")).select(
+        F.col("doc_id").alias("d"), F.col("text_hash").alias("h"), "text").join(
         wanted, F.col("d").eqNullSafe(F.col("doc_id")) & (F.col("h") == F.col("text_hash")))
     found = add_per_text(chosen, ["node"], "parts array<array<bigint>>", measure)
     # Repeated rows of the corpus give a node the same set again.

@@ -1,10 +1,11 @@
 from __future__ import annotations
 
 import random
+from collections import defaultdict
 
 import numpy as np
 
-from starloom.llm.minhash_forest import near_duplicates, signatures
+from starloom.llm.minhash_forest import near_duplicates, neighbour_pairs, signatures
 from starloom.llm.ngram_join import Likeness, similarity_report
 from tests.llm.test_ngram_join import brute_force, varied
 
@@ -34,5 +35,18 @@ def test_signatures_agree_as_often_as_sets_are_alike():
     assert abs((a == b).mean() - 0.8) < 0.1 and (none == np.iinfo(np.uint64).max).all()
 
 
+def test_neighbours_name_every_set_that_shares_half_a_signature(spark):
+    # Signatures made up for the test, few enough to repeat across partitions.
+    sets = [(i, [i * 7 % 13, i % 5], [i % 3, i % 2]) for i in range(400)]
+    found, halves = defaultdict(set), defaultdict(set)
+    for i, high, _ in sets:
+        for tree, half in enumerate(high):
+            halves[tree, half].add(i)
+    pairs = neighbour_pairs(spark.createDataFrame(sets, "node bigint, high array<bigint>, low array<bigint>"))
+    for a, b, fragment in pairs.where("fragment is not null").collect():
+        found[fragment] |= {a, b}
+    assert sorted(map(sorted, found.values())) == sorted(map(sorted, halves.values()))
+
+
 def test_empty_table(documents_of):
     assert near_duplicates(documents_of(), LIKE).count() == 0

@@ -5,8 +5,9 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from starloom.llm.ngram_join import Likeness, drop_similar, similar_sets, similarity_report
+from starloom.llm.ngram_join import Likeness, drop_similar, likely_among, similar_sets, similarity_report
 from starloom.llm.shingles import shingle_sets
 
 
@@ -105,6 +106,12 @@ def test_links_are_all_pairs_alike(documents_of):
                              if i < j and a and b and 100 * len(a & b) >= like.percent * len(a | b)]
 
 
+def test_all_wanted_rows_and_few_others_reach_the_join(spark):
+    rows = spark.range(20_000).withColumn("text_hash", F.xxhash64("id"))
+    found = [r.id for r in likely_among(rows, rows.where("id % 100 = 0"), F.col("text_hash")).collect()]
+    assert set(found) >= set(range(0, 20_000, 100)) and len(found) < 250
+
+
 def test_one_document_of_each_group_stays(documents_of):
     like = Likeness(5, 80)
     texts = varied(1, 20) + ["another text of its own that nobody copies", None, "", ""]
